@@ -38,8 +38,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for stored tables and stream state.
 
     Uses ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only a
-    local-mode session without one gets a fresh private folder, which is then also
-    set as its checkpoint folder.
+    local-mode session without either gets a fresh private folder, which then becomes
+    its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -50,8 +50,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
     root = tempfile.mkdtemp(prefix="starhouse-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
