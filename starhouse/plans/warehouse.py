@@ -53,7 +53,7 @@ class Warehouse:
         return f"`{self.database}`.`{table}`"
 
     def exists(self, spec: TableSpec) -> bool:
-        return self.spark.catalog.tableExists(spec.name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{spec.name}")
 
     def create(self, spec: TableSpec) -> None:
         """Create an empty table unless it exists."""
