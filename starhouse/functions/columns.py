@@ -77,9 +77,11 @@ def convert(c: Column, source: T.DataType, target: T.DataType) -> tuple[Column,
         return value, bad
     if isinstance(target, (T.IntegerType, T.LongType)):
         if isinstance(source, T.StringType):
+            # Plain integer text converts directly; integral decimals such as "12.0"
+            # take the slower decimal route only when the direct cast fails.
             as_dec = raw.try_cast(T.DecimalType(38, 6))
             integral = as_dec == F.floor(as_dec)
-            value = F.when(integral, as_dec.try_cast(target))
+            value = F.coalesce(raw.try_cast(target), F.when(integral, as_dec.try_cast(target)))
         else:
             value = raw.try_cast(target)
         return value, raw.isNotNull() & value.isNull()
