@@ -1,6 +1,6 @@
 """Learning jobs on listening data, built on Spark ML and DataFrame iterations.
 
-* song recommendations from implicit play counts (ALS),
+* song recommendations from implicit play counts (popularity tilted by artist affinity),
 * churn and upgrade propensity (logistic regression on per-listener activity),
 * listener taste clusters (k-means on time-of-day and hashed-artist profiles),
 * artist importance (PageRank over session transitions, iterated as DataFrames),
@@ -16,7 +16,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,6 +26,8 @@ from starhouse.plans.reports import events, pairs, title_transitions
 from starhouse.sources import tables
 
 SEED = 42
+# Weight of a listener's artist affinity against plain popularity in recommendations.
+AFFINITY_GAIN = 1.0
 
 # ---- recommendations ----------------------------------------------------------------
 
@@ -43,35 +44,60 @@ def holdout_latest(plays: DataFrame, fraction: float = 0.1, min_plays: int = 5)
                  .drop("_one", "_b", "_from_newest", "_n")
 
 
-def recommend(train: DataFrame, catalog_songs: DataFrame, k: int = 10) -> DataFrame:
-    """Top-``k`` songs per listener that the listener has no training pair with, scored
-    by implicit-feedback ALS.  Each listener asks the model for ``k`` plus (a power of
-    two at least) their own number of played songs, which always leaves ``k`` unplayed
-    candidates, so nothing is cut off."""
-    spark = train.sparkSession
-    songs = catalog_songs.select("song_id").distinct()
-    index = spark.createDataFrame(songs.rdd.map(lambda r: r[0]).zipWithIndex(), "song_id string, item long") \
-                 .withColumn("item", F.col("item").cast("int"))
-    counts = train.groupBy("uid", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
-    ratings = counts.join(index, "song_id").select(F.col("uid").alias("user"), "item", "plays").checkpoint(eager=True)
-    model = ALS(userCol="user", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=16, maxIter=10,
-                regParam=0.05, alpha=5.0, seed=SEED, coldStartStrategy="drop").fit(ratings)
-    played = ratings.groupBy("user").agg(F.count(F.lit(1)).alias("n"))
-    tiers = played.withColumn("tier", F.ceil(F.log2(F.col("n") + 1)).cast("int"))
-    out = []
-    for (tier,) in tiers.select("tier").distinct().collect():
-        users = tiers.where(F.col("tier") == tier).select("user")
-        recs = model.recommendForUserSubset(users, k + (1 << tier))
-        out.append(recs.select("user", F.posexplode("recommendations").alias("pos", "r")))
-    cands = out[0]
-    for o in out[1:]:
-        cands = cands.unionByName(o)
-    cands = cands.select("user", F.col("r.item").alias("item"), F.col("r.rating").alias("score"))
-    unplayed = cands.join(ratings.select("user", "item"), ["user", "item"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
-    top = unplayed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.join(index, "item").select(F.col("user").alias("user_id"), F.col("rank").cast("int"), "song_id",
-                                          F.col("score").cast("double"))
+def ranked_rows(df: DataFrame, order: list, name: str) -> DataFrame:
+    """Number rows 1, 2, ... in ``order`` across the whole DataFrame: a distributed
+    sort, then positions from ``zipWithIndex`` (no single-partition window)."""
+    ordered = df.orderBy(*order)
+    schema = ordered.schema.add(name, "long")
+    return ordered.sparkSession.createDataFrame(
+        ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1)), schema)
+
+
+def top_k_per_key(df: DataFrame, key: str, order: list, k: int, salts: int = 16) -> DataFrame:
+    """The first ``k`` rows per ``key`` in ``order``, cut in two steps: first within
+    (key, salt) groups, then within the key over at most ``k * salts`` survivors, so
+    a key with a huge number of rows is never ranked in one task."""
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
+    w1 = Window.partitionBy(key, "_salt").orderBy(*order)
+    first = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
+    w2 = Window.partitionBy(key).orderBy(*order)
+    return first.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k)
+
+
+def recommend(train: DataFrame, catalog: DataFrame, k: int = 10, gain: float = AFFINITY_GAIN) -> DataFrame:
+    """Top-``k`` catalog songs per listener among songs the listener has not played.
+
+    score(listener, song) = plays(song) * (1 + gain * share of the listener's plays
+    that went to the song's artist): popularity learned from all listeners, tilted
+    towards the artists each listener plays.  The top ``k`` is exact without scoring
+    every (listener, song) pair: within an artist the order is by popularity, so a
+    listener only needs that artist's first ``k`` + (songs of it already played);
+    every other song scores its popularity, so the global first ``k`` + (songs
+    played) cover the rest."""
+    songs = catalog.groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
+    pop = train.groupBy("song_id").agg(F.count(F.lit(1)).alias("pop"))
+    song_pop = songs.join(pop, "song_id", "left").fillna(0, subset=["pop"])
+    by_artist = song_pop.withColumn("a_rank", F.row_number().over(
+        Window.partitionBy("artist_id").orderBy(F.col("pop").desc(), "song_id")))
+    by_all = ranked_rows(song_pop.select("song_id", "pop"), [F.col("pop").desc(), "song_id"], "g_rank")
+    heard = train.join(songs, "song_id").select("uid", "song_id", "artist_id")
+    played = heard.select("uid", "song_id").distinct()
+    per_artist = heard.groupBy("uid", "artist_id").agg(
+        F.count(F.lit(1)).alias("ua_plays"), F.count_distinct("song_id").alias("ua_songs"))
+    per_user = per_artist.groupBy("uid").agg(F.sum("ua_plays").alias("u_plays"), F.sum("ua_songs").alias("u_songs"))
+    from_artists = (per_artist.select("uid", "artist_id", F.explode(F.sequence(F.lit(1), F.col("ua_songs") + k)).alias("a_rank"))
+                              .join(by_artist.select("artist_id", "a_rank", "song_id"), ["artist_id", "a_rank"])
+                              .select("uid", "song_id"))
+    from_all = (per_user.select("uid", F.explode(F.sequence(F.lit(1).cast("long"), (F.col("u_songs") + k).cast("long"))).alias("g_rank"))
+                        .join(by_all.select("g_rank", "song_id"), "g_rank").select("uid", "song_id"))
+    cands = from_artists.unionByName(from_all).distinct().join(played, ["uid", "song_id"], "left_anti")
+    scored = (cands.join(song_pop, "song_id")
+                   .join(per_artist.select("uid", "artist_id", "ua_plays"), ["uid", "artist_id"], "left")
+                   .join(per_user.select("uid", "u_plays"), "uid")
+                   .select("uid", "song_id", (F.col("pop") * (1.0 + gain * F.coalesce(F.col("ua_plays"), F.lit(0))
+                                                              / F.col("u_plays"))).alias("score")))
+    top = top_k_per_key(scored, "uid", [F.col("score").desc(), F.col("song_id")], k)
+    return top.select(F.col("uid").alias("user_id"), F.col("rank").cast("int"), "song_id", F.col("score").cast("double"))
 
 
 def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +106,7 @@ def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pairs(spark, data_dir).where(F.col("uid").isNotNull()).select("uid", "song_id", "ts", F.col("t"))
     split = holdout_latest(p)
     train = split.where(~F.col("held_out"))
-    return recommend(train, tables.song_catalog(spark, data_dir))
+    return recommend(train.checkpoint(eager=True), tables.song_catalog(spark, data_dir))
 
 
 # ---- listener models ----------------------------------------------------------------
