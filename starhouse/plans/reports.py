@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starhouse.functions.columns import (
     epoch_millis, hour_of, is_play, month_of, platform_of, region_of, upper_key, weekday_of, year_of,
 )
+from starhouse.operators.cooccurrence import shared_members
 from starhouse.operators.sequences import previous_values, running_count, time_bucket
 from starhouse.plans import star
 from starhouse.sources import tables
@@ -319,3 +320,13 @@ def cancelled_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancels.join(act, "uid", "left").select(
         F.col("uid").alias("user_id"), epoch_millis(F.col("cancel_ms")).alias("cancel_time"), "level",
         F.coalesce("days_active", F.lit(0)).alias("days_active"), F.coalesce("plays", F.lit(0)).alias("plays"))
+
+
+def artist_listener_overlap(spark: SparkSession, data_dir: str, min_listeners: int = 20,
+                            min_shared: int = 5) -> DataFrame:
+    """Audience overlap of every pair of artists with at least ``min_listeners``
+    listeners that share at least ``min_shared``: shared listeners and Jaccard index."""
+    p = pairs(spark, data_dir).select("artist_id", "uid")
+    s = shared_members(p, "artist_id", "uid", min_listeners, min_shared)
+    return s.select(F.col("item_a").alias("artist_a"), F.col("item_b").alias("artist_b"), "shared",
+                    (F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).alias("jaccard"))

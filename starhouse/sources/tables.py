@@ -16,7 +16,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    """A Parquet input table.  An input split into fewer scan partitions than the
+    session has cores (one small file, one row group) is spread round-robin so its
+    per-row work runs on every core; inputs of many files are left as scanned, so no
+    shuffle is added at scale.  Filters and column pruning still reach the scan."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,3 +123,25 @@ def test_time_range_reads_sorted_files_with_pushed_range(spark, sf0001, tmp_path
 def test_no_python_in_plans(spark, sf0001, name):
     plan = _plan(JOBS[name](spark, sf0001))
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+@pytest.mark.parametrize("block, chunk", [(2048, 4096), (3, 4)])
+def test_shared_members_equal_brute_force(spark, block, chunk):
+    from starhouse.operators.cooccurrence import shared_members
+    rnd = random.Random(3)
+    rows = [(f"a{rnd.randint(0, 11)}", rnd.randint(0, 40)) for _ in range(400)]
+    rows += [(f"a{i}", 999) for i in range(12)]                 # one member with every item
+    rows += [(None, 5), ("a1", None)]
+    df = spark.createDataFrame(rows, "item string, m int")
+    got = {(r.item_a, r.item_b): (r.shared, r.n_a, r.n_b)
+           for r in shared_members(df, "item", "m", 3, 2, block_items=block, chunk_members=chunk).collect()}
+    sets = {}
+    for i, m in rows:
+        if i is not None and m is not None:
+            sets.setdefault(i, set()).add(m)
+    want = {}
+    for a in sets:
+        for b in sets:
+            if a < b and len(sets[a]) >= 3 and len(sets[b]) >= 3 and len(sets[a] & sets[b]) >= 2:
+                want[(a, b)] = (len(sets[a] & sets[b]), len(sets[a]), len(sets[b]))
+    assert got == want
