@@ -17,35 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starhouse.operators.relational import with_positions
+
 PARTIAL_SCHEMA = "a long, b long, shared long"
 
 
 def _dense_index(df: DataFrame, col: str, name: str) -> DataFrame:
     """Distinct values of ``col`` numbered 0, 1, ... in ascending (binary) order."""
-    values = df.select(col).distinct().orderBy(col)
-    schema = values.schema.add(name, "long")
-    return values.sparkSession.createDataFrame(values.rdd.zipWithIndex().map(lambda p: (p[0][0], p[1])), schema)
-
-
-def _block_gram(rows: pd.DataFrame) -> pd.DataFrame:
-    """Partial counts of one (member chunk, item block pair) group."""
-    bi, bj = int(rows["bi"].iloc[0]), int(rows["bj"].iloc[0])
-    members, m_pos = np.unique(rows["m"].to_numpy(), return_inverse=True)
-    items = rows["item"].to_numpy()
-    left = rows["blk"].to_numpy() == bi
-    right = rows["blk"].to_numpy() == bj
-    li, l_pos = np.unique(items[left], return_inverse=True)
-    ri, r_pos = np.unique(items[right], return_inverse=True)
-    x = np.zeros((len(members), len(li)), dtype=np.float32)
-    y = np.zeros((len(members), len(ri)), dtype=np.float32)
-    x[m_pos[left], l_pos] = 1.0
-    y[m_pos[right], r_pos] = 1.0
-    gram = x.T @ y
-    a_idx, b_idx = np.nonzero(gram)
-    a, b = li[a_idx], ri[b_idx]
-    keep = a < b
-    return pd.DataFrame({"a": a[keep].astype(np.int64), "b": b[keep].astype(np.int64),
-                         "shared": gram[a_idx[keep], b_idx[keep]].astype(np.int64)})
+    numbered = with_positions(df.select(col).distinct(), [col], "_pos")
+    return numbered.select(col, (F.col("_pos") - 1).alias(name))
 
 
 def shared_members(pairs: DataFrame, item: str, member: str, min_members: int = 1, min_shared: int = 1,
@@ -65,6 +45,27 @@ def shared_members(pairs: DataFrame, item: str, member: str, min_members: int =
     other = F.explode(F.sequence(F.lit(0).cast("long"), n_blocks.cast("long"))).alias("other")
     fanned = rows.select("*", other).select(
         "m", "item", "chunk", "blk", F.least("blk", "other").alias("bi"), F.greatest("blk", "other").alias("bj"))
+    # Defined here so that it is shipped to Python workers by value.
+    def _block_gram(rows: pd.DataFrame) -> pd.DataFrame:
+        """Partial counts of one (member chunk, item block pair) group."""
+        bi, bj = int(rows["bi"].iloc[0]), int(rows["bj"].iloc[0])
+        members, m_pos = np.unique(rows["m"].to_numpy(), return_inverse=True)
+        items = rows["item"].to_numpy()
+        left = rows["blk"].to_numpy() == bi
+        right = rows["blk"].to_numpy() == bj
+        li, l_pos = np.unique(items[left], return_inverse=True)
+        ri, r_pos = np.unique(items[right], return_inverse=True)
+        x = np.zeros((len(members), len(li)), dtype=np.float32)
+        y = np.zeros((len(members), len(ri)), dtype=np.float32)
+        x[m_pos[left], l_pos] = 1.0
+        y[m_pos[right], r_pos] = 1.0
+        gram = x.T @ y
+        a_idx, b_idx = np.nonzero(gram)
+        a, b = li[a_idx], ri[b_idx]
+        keep = a < b
+        return pd.DataFrame({"a": a[keep].astype(np.int64), "b": b[keep].astype(np.int64),
+                             "shared": gram[a_idx[keep], b_idx[keep]].astype(np.int64)})
+
     partial = fanned.groupBy("chunk", "bi", "bj").applyInPandas(_block_gram, PARTIAL_SCHEMA)
     totals = partial.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
     named = items.select("item", "i", "n")

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.columns import is_play, upper_key
@@ -75,3 +75,20 @@ def with_surrogate_ids(df: DataFrame, name: str, offset: Column | int = 0) -> Da
 
 def count_value(df: DataFrame, c: str) -> Column:
     return F.count(F.col(c))
+
+
+def with_positions(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
+    """Number rows 1, 2, ... in ``order`` over the whole DataFrame, on the JVM.
+
+    After a distributed (range-partitioned) sort, a row's position is the number of
+    rows in earlier partitions plus its place in its own partition.  The sorted rows
+    are checkpointed so that both uses see the same partitions; the offsets table has
+    one row per partition, which bounds its broadcast."""
+    sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright(F.col("_mid"), 33)
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = sorted_rows.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_p", F.coalesce(before, F.lit(0)).alias("_off"))
+    joined = sorted_rows.join(F.broadcast(offsets), part == F.col("_p"))
+    return joined.select(*df.columns, (F.col("_off") + local + 1).alias(name))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.columns import epoch_millis, hour_of, is_play, upper_key
+from starhouse.operators.relational import with_positions
 from starhouse.operators.sequences import previous_values, running_count, time_bucket
 from starhouse.plans.reports import events, pairs, title_transitions
 from starhouse.sources import tables
@@ -44,15 +45,6 @@ def holdout_latest(plays: DataFrame, fraction: float = 0.1, min_plays: int = 5)
                  .drop("_one", "_b", "_from_newest", "_n")
 
 
-def ranked_rows(df: DataFrame, order: list, name: str) -> DataFrame:
-    """Number rows 1, 2, ... in ``order`` across the whole DataFrame: a distributed
-    sort, then positions from ``zipWithIndex`` (no single-partition window)."""
-    ordered = df.orderBy(*order)
-    schema = ordered.schema.add(name, "long")
-    return ordered.sparkSession.createDataFrame(
-        ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1)), schema)
-
-
 def top_k_per_key(df: DataFrame, key: str, order: list, k: int, salts: int = 16) -> DataFrame:
     """The first ``k`` rows per ``key`` in ``order``, cut in two steps: first within
     (key, salt) groups, then within the key over at most ``k * salts`` survivors, so
@@ -77,9 +69,12 @@ def recommend(train: DataFrame, catalog: DataFrame, k: int = 10, gain: float = A
     songs = catalog.groupBy("song_id").agg(F.min("artist_id").alias("artist_id"))
     pop = train.groupBy("song_id").agg(F.count(F.lit(1)).alias("pop"))
     song_pop = songs.join(pop, "song_id", "left").fillna(0, subset=["pop"])
-    by_artist = song_pop.withColumn("a_rank", F.row_number().over(
-        Window.partitionBy("artist_id").orderBy(F.col("pop").desc(), "song_id")))
-    by_all = ranked_rows(song_pop.select("song_id", "pop"), [F.col("pop").desc(), "song_id"], "g_rank")
+    # Rank within artist = global position in (artist, popularity) order minus the
+    # artist's first position: a distributed sort, never one artist's songs in one task.
+    placed = with_positions(song_pop, ["artist_id", F.col("pop").desc(), "song_id"], "_pos")
+    starts = placed.groupBy("artist_id").agg(F.min("_pos").alias("_first"))
+    by_artist = placed.join(starts, "artist_id").withColumn("a_rank", F.col("_pos") - F.col("_first") + 1)
+    by_all = with_positions(song_pop.select("song_id", "pop"), [F.col("pop").desc(), "song_id"], "g_rank")
     heard = train.join(songs, "song_id").select("uid", "song_id", "artist_id")
     played = heard.select("uid", "song_id").distinct()
     per_artist = heard.groupBy("uid", "artist_id").agg(

@@ -186,8 +186,12 @@ def monthly_song_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pairs(spark, data_dir)
     agg = p.groupBy(year_of(F.col("t")).alias("year"), month_of(F.col("t")).alias("month"), "song_id") \
            .agg(F.count(F.lit(1)).alias("plays"))
+    # A dense rank is the position of a song's play count among the month's distinct
+    # counts, so only those few distinct values are ordered, never all songs of a month.
+    levels = agg.select("year", "month", "plays").distinct()
     w = Window.partitionBy("year", "month").orderBy(F.col("plays").desc())
-    return agg.select("year", "month", "song_id", "plays", F.dense_rank().over(w).alias("rank"))
+    ranks = levels.withColumn("rank", F.row_number().over(w))
+    return agg.join(ranks, ["year", "month", "plays"]).select("year", "month", "song_id", "plays", "rank")
 
 
 def title_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

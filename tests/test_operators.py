@@ -145,3 +145,32 @@ def test_shared_members_equal_brute_force(spark, block, chunk):
             if a < b and len(sets[a]) >= 3 and len(sets[b]) >= 3 and len(sets[a] & sets[b]) >= 2:
                 want[(a, b)] = (len(sets[a] & sets[b]), len(sets[a]), len(sets[b]))
     assert got == want
+
+
+def test_positions_equal_a_global_row_number(spark, keyed):
+    from starhouse.operators.relational import with_positions
+    df = keyed.repartition(7)
+    got = with_positions(df, [F.col("ts").desc(), "k", "item", "level"], "pos")
+    w = Window.orderBy(F.col("ts").desc(), "k", "item", "level")
+    want = df.withColumn("pos", F.row_number().over(w))
+    cols = ["k", "ts", "item", "level", "pos"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
+
+
+def test_python_helpers_reach_workers_without_the_package(tmp_path):
+    import subprocess
+    import sys
+    from pathlib import Path
+    repo = str(Path(__file__).resolve().parents[1])
+    code = f"""
+import sys
+sys.path.insert(0, {repo!r})
+from starhouse.session import local_session
+from starhouse.operators.cooccurrence import shared_members
+spark = local_session(cores=2)
+df = spark.createDataFrame([("a", 1), ("b", 1), ("a", 2), ("b", 2)], "item string, m int")
+print(shared_members(df, "item", "m").collect()[0].shared)
+"""
+    env = {k: v for k, v in __import__("os").environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
+    assert out.stdout.strip().splitlines()[-1] == "2", out.stderr[-2000:]
