@@ -57,3 +57,22 @@ def running_count(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     offsets = per_bucket.select(*keys, bucket, F.coalesce(F.sum("_n").over(w_b), F.lit(0)).alias("_offset"))
     return (inner.join(offsets, list(keys) + [bucket], "left")
                  .withColumn(name, F.col("_run") + F.col("_offset")).drop("_run", "_offset"))
+
+
+def last_value_before(df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str],
+                      present: str, bucket: str) -> DataFrame:
+    """Add ``last_<c>`` for each of ``cols``: the values of the latest earlier row (in
+    ``order`` within ``keys``) on which ``present`` holds, NULL if there is none.
+
+    Runs inside (key, bucket) windows; rows whose latest such row lies in an earlier
+    bucket take it from a per-bucket table scanned with its own window."""
+    sort_cols = list(order)
+    packed = F.when(F.col(present), F.struct(*[F.col(c) for c in sort_cols], *[F.col(c).alias(f"v_{c}") for c in cols]))
+    w_in = Window.partitionBy(*keys, bucket).orderBy(*sort_cols).rowsBetween(Window.unboundedPreceding, -1)
+    inner = df.withColumn("_pk", packed).withColumn("_in", F.last("_pk", ignorenulls=True).over(w_in))
+    per_bucket = df.withColumn("_pk", packed).groupBy(*keys, bucket).agg(F.max("_pk").alias("_bl"))
+    w_b = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, bucket, F.last("_bl", ignorenulls=True).over(w_b).alias("_carry"))
+    out = inner.join(carry, list(keys) + [bucket], "left")
+    chosen = F.coalesce(F.col("_in"), F.col("_carry"))
+    return out.select(*df.columns, *[chosen.getField(f"v_{c}").alias(f"last_{c}") for c in cols])

@@ -14,11 +14,12 @@ from starhouse.functions.columns import (
     epoch_millis, hour_of, is_play, month_of, platform_of, region_of, upper_key, weekday_of, year_of,
 )
 from starhouse.operators.cooccurrence import shared_members
-from starhouse.operators.sequences import previous_values, running_count, time_bucket
+from starhouse.operators.sequences import last_value_before, previous_values, running_count, time_bucket
 from starhouse.plans import star
 from starhouse.sources import tables
 
 GAP_MS = 30 * 60 * 1000
+PLAY_PAGE_LIST = ("NextSong",)
 
 
 def events(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
@@ -334,3 +335,42 @@ def artist_listener_overlap(spark: SparkSession, data_dir: str, min_listeners: i
     s = shared_members(p, "artist_id", "uid", min_listeners, min_shared)
     return s.select(F.col("item_a").alias("artist_a"), F.col("item_b").alias("artist_b"), "shared",
                     (F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))).alias("jaccard"))
+
+
+FEEDBACK_PAGES = ("ThumbsUp", "ThumbsDown", "AddToPlaylist")
+
+
+def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listener feedback per song.  Thumbs and playlist events carry no song, so each
+    is credited to the latest earlier play with a title in the same app session
+    (identical rows once).  Per (title, artist), both upper-cased: plays, thumbs up,
+    thumbs down, playlist additions and approval = up / (up + down)."""
+    a = tables.activity_log(spark, data_dir).distinct()
+    e = (a.where(F.col("page").isin(*(PLAY_PAGE_LIST + FEEDBACK_PAGES)))
+          .select("sessionId", "ts", "itemInSession", "page",
+                  upper_key(F.col("song")).alias("title"), upper_key(F.col("artist")).alias("artist_key"))
+          .withColumn("is_play", is_play(F.col("page")) & F.col("title").isNotNull())
+          .withColumn("_bucket", time_bucket(epoch_millis(F.col("ts")))))
+    credited = last_value_before(e, ["sessionId"], ["ts", "itemInSession"], ["title", "artist_key"], "is_play", "_bucket")
+    plays = e.where("is_play").groupBy("title", "artist_key").agg(F.count(F.lit(1)).alias("plays"))
+    fb = (credited.where(F.col("page").isin(*FEEDBACK_PAGES) & F.col("last_title").isNotNull())
+                  .groupBy(F.col("last_title").alias("title"), F.col("last_artist_key").alias("artist_key"))
+                  .agg(F.count(F.when(F.col("page") == "ThumbsUp", 1)).alias("thumbs_up"),
+                       F.count(F.when(F.col("page") == "ThumbsDown", 1)).alias("thumbs_down"),
+                       F.count(F.when(F.col("page") == "AddToPlaylist", 1)).alias("playlist_adds")))
+    j = plays.join(fb, ["title", "artist_key"], "full").fillna(0, subset=["plays", "thumbs_up", "thumbs_down", "playlist_adds"])
+    votes = F.col("thumbs_up") + F.col("thumbs_down")
+    return j.select("title", F.col("artist_key").alias("artist"), "plays", "thumbs_up", "thumbs_down", "playlist_adds",
+                    F.when(votes > 0, F.col("thumbs_up") / votes).alias("approval"))
+
+
+def ad_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts shown per day and level, against plays: how heavily each tier hears ads."""
+    e = events(spark, data_dir, ["page", "ts", "userId", "level"])
+    agg = e.groupBy("day", "level").agg(
+        F.count(F.when(F.col("page") == "Advert", 1)).alias("adverts"),
+        F.count(F.when(F.col("play"), 1)).alias("plays"),
+        F.count_distinct(F.when(F.col("page") == "Advert", _listener_text())).alias("listeners_with_adverts"))
+    return agg.where((F.col("adverts") > 0) | (F.col("plays") > 0)).select(
+        "day", "level", "adverts", "plays", "listeners_with_adverts",
+        F.when(F.col("plays") > 0, 100.0 * F.col("adverts") / F.col("plays")).alias("adverts_per_100_plays"))

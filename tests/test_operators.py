@@ -174,3 +174,13 @@ print(shared_members(df, "item", "m").collect()[0].shared)
     env = {k: v for k, v in __import__("os").environ.items() if k != "PYTHONPATH"}
     out = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=300)
     assert out.stdout.strip().splitlines()[-1] == "2", out.stderr[-2000:]
+
+
+def test_last_value_before_equals_a_plain_window(spark, keyed):
+    from starhouse.operators.sequences import last_value_before
+    df = keyed.withColumn("present", F.col("item") == 0).dropDuplicates(["k", "ts", "item"])
+    got = last_value_before(df, ["k"], ["ts", "item"], ["level"], "present", "b")
+    w = Window.partitionBy("k").orderBy("ts", "item").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("last_level", F.last(F.when(F.col("present"), F.col("level")), ignorenulls=True).over(w))
+    cols = ["k", "ts", "item", "last_level"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
