@@ -76,3 +76,18 @@ def last_value_before(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     out = inner.join(carry, list(keys) + [bucket], "left")
     chosen = F.coalesce(F.col("_in"), F.col("_carry"))
     return out.select(*df.columns, *[chosen.getField(f"v_{c}").alias(f"last_{c}") for c in cols])
+
+
+def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], col: str,
+                       bucket: str, name: str) -> DataFrame:
+    """Add ``name``: the largest ``col`` over all earlier rows in ``order`` within
+    ``keys`` (NULL on a key's first row), segmented over buckets like the scans above."""
+    w_in = Window.partitionBy(*keys, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inner = df.withColumn("_inmax", F.max(col).over(w_in))
+    per_bucket = df.groupBy(*keys, bucket).agg(F.max(col).alias("_bmax"))
+    w_b = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.select(*keys, bucket, F.max("_bmax").over(w_b).alias("_carry"))
+    out = inner.join(carry, list(keys) + [bucket], "left")
+    best = F.when(F.col("_inmax").isNull(), F.col("_carry")).when(F.col("_carry").isNull(), F.col("_inmax")) \
+            .otherwise(F.greatest("_inmax", "_carry"))
+    return out.select(*df.columns, best.alias(name))

@@ -9,10 +9,11 @@ at any time; stateful ones keep event-time state for eight days of lateness.  Th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.columns import epoch_millis, is_play
+from starhouse.operators.sequences import running_count, running_max_before, time_bucket
 from starhouse.plans import star
 from starhouse.plans.reports import gap_sessions
 from starhouse.schemas import ACTIVITY_LOG, LOG_LINES, SONGPLAYS, STG_EVENTS
@@ -188,12 +189,15 @@ def run_sessions(events: DataFrame, root: str, gap_ms: int = GAP_MS) -> BatchSin
 
 def merge_fragments(rows: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Sessions from fragments: a listener's fragments, in start order, belong to one
-    session while each starts less than ``gap_ms`` after the latest end so far."""
-    w = Window.partitionBy("user_id").orderBy("session_start", "session_end")
-    prior_end = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    limit = F.timestamp_add("MILLISECOND", F.lit(gap_ms), prior_end)
-    marked = rows.withColumn("_new", prior_end.isNull() | (F.col("session_start") >= limit))
-    islands = marked.withColumn("_island", F.sum(F.col("_new").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    session while each starts less than ``gap_ms`` after the latest end so far.  The
+    running end and the session numbering are segmented scans over days, so a
+    listener with very many fragments is never ordered in one task."""
+    order = [F.col("session_start"), F.col("session_end")]
+    b = rows.withColumn("_day", time_bucket(F.col("session_start"), 86_400))
+    prior = running_max_before(b, ["user_id"], order, "session_end", "_day", "_prior_end")
+    limit = F.timestamp_add("MILLISECOND", F.lit(gap_ms), F.col("_prior_end"))
+    marked = prior.withColumn("_new", F.col("_prior_end").isNull() | (F.col("session_start") >= limit))
+    islands = running_count(marked, ["user_id"], order + [F.col("_new").desc()], "_new", "_day", "_island")
     return islands.groupBy("user_id", "_island").agg(
         F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
         F.sum("events").cast("bigint").alias("events"), F.sum("plays").cast("bigint").alias("plays")).drop("_island")
