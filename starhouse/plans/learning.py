@@ -106,6 +106,12 @@ def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- listener models ----------------------------------------------------------------
 
+def in_test_split(key, share: float = 0.2, seed: int = SEED):
+    """A fixed random split: the key's seeded hash puts about ``share`` of keys in the
+    test set, the same on every run and for any partitioning."""
+    return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(10_000)) < F.lit(int(share * 10_000))
+
+
 FEATURE_PAGES = ["NextSong", "ThumbsUp", "ThumbsDown", "AddToPlaylist", "Advert", "Error", "Help",
                  "Settings", "Upgrade", "Downgrade", "SubmitDowngrade", "Home", "Logout", "Follow"]
 
@@ -144,7 +150,7 @@ def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     listeners = e.select("uid").distinct().join(first_cancel, "uid", "left") \
                  .select("uid", F.col("_c").isNotNull().cast("int").alias("label"))
     feats = listeners.join(listener_features(usable), "uid", "left") \
-                     .withColumn("in_test", F.rand(SEED) >= 0.8).checkpoint(eager=True)
+                     .withColumn("in_test", in_test_split(F.col("uid"))).checkpoint(eager=True)
     scored = fit_probabilities(feats)
     return scored.select(F.col("uid").alias("user_id"), "label", "probability", "in_test")
 
@@ -160,7 +166,7 @@ def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = (e.select("uid").distinct().join(first_up, "uid", "left")
                   .select("uid", F.col("_u").isNotNull().cast("int").alias("label"))
                   .join(listener_features(usable), "uid", "left")
-                  .withColumn("in_test", F.rand(SEED) >= 0.8).checkpoint(eager=True))
+                  .withColumn("in_test", in_test_split(F.col("uid"))).checkpoint(eager=True))
     scored = fit_probabilities(labelled, [c for c in FEATURES if c != "paid_share"])
     return scored.join(current, "uid").where(F.col("current_level") == "free").select(
         F.col("uid").alias("user_id"), "label", F.col("probability").alias("upgrade_probability"))

@@ -106,7 +106,8 @@ def judge_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
     staged = stage_checked(raw, STG_EVENTS, keep=("src_file", "line_no", "line", "_not_json", "_no_ts"))
     reason = (F.when(F.col("_not_json"), "not_json").when(F.col("_no_ts"), "missing_ts")
                .when(F.col("_bad_value"), "bad_value").when(F.col("_too_long"), "too_long"))
-    return staged.withColumn("reason", reason)
+    # The raw text is kept only where it is needed: on rejected lines.
+    return staged.withColumn("reason", reason).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
 def judge_song_docs(docs: DataFrame) -> DataFrame:
@@ -117,7 +118,7 @@ def judge_song_docs(docs: DataFrame) -> DataFrame:
     staged = stage_checked(raw, STG_SONGS, keep=("src_file", "body", "_not_json"))
     reason = (F.when(F.col("_not_json"), "not_json").when(F.col("song_id").isNull(), "missing_song_id")
                .when(F.col("_bad_value"), "bad_value").when(F.col("_too_long"), "too_long"))
-    return staged.withColumn("reason", reason)
+    return staged.withColumn("reason", reason).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
 def accepted_lines(judged: DataFrame) -> DataFrame:
