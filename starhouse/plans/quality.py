@@ -53,7 +53,7 @@ def warehouse_etl_run(spark: SparkSession, data_dir: str, database: str | None =
     wh = Warehouse.open(spark, database)
     wh.reset()
     star.load_staging(wh, tables.activity_log(spark, data_dir), tables.song_catalog(spark, data_dir))
-    star.populate(wh)
+    star.populate(wh, counts=False)
     report = reconcile(star_checks(*(wh.read(s) for s in (STG_EVENTS, STG_SONGS, USERS, ARTISTS, SONGS, TIME, SONGPLAYS))))
     return spark.createDataFrame(report.collect(), report.schema)
 

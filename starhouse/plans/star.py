@@ -142,14 +142,15 @@ def load_staging(wh: Warehouse, activity: DataFrame, catalog: DataFrame) -> None
     wh.append(stage_songs(catalog), STG_SONGS)
 
 
-def populate(wh: Warehouse) -> list[tuple[str, int]]:
+def populate(wh: Warehouse, counts: bool = True) -> list[tuple[str, int]]:
     """Append users, artists, time, songs and songplays from staging, in that order.
 
     Each append commits on its own; the first failure stops the job and leaves the
-    tables written before it.  Returns (table, rows after the load) per table.
+    tables written before it.  Returns (table, rows after the load) per table, or an
+    empty list without ``counts``.
     """
     events, songs = wh.read(STG_EVENTS), wh.read(STG_SONGS)
-    counts = []
+    result = []
     for spec in STAR_ORDER:
         if spec is SONGPLAYS:
             stored = wh.max_value(SONGPLAYS, "songplay_id") if wh.exists(SONGPLAYS) else None
@@ -157,8 +158,9 @@ def populate(wh: Warehouse) -> list[tuple[str, int]]:
         else:
             df = BUILDERS[spec.name](events, songs)
         wh.append(df, spec)
-        counts.append((spec.name, wh.count(spec)))
-    return counts
+        if counts:
+            result.append((spec.name, wh.count(spec)))
+    return result
 
 
 def _store(spark: SparkSession, df: DataFrame, spec: TableSpec) -> DataFrame:
