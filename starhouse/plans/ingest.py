@@ -71,37 +71,37 @@ def song_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
                                 STG_SONGS)
 
 
-def _judged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jf.judge_log_lines(tables.log_lines(spark, data_dir), _paths(spark, data_dir))
+def _assessed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jf.assess_log_lines(tables.log_lines(spark, data_dir), _paths(spark, data_dir))
 
 
 def log_files_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load log lines one by one: accepted lines to staging (with file and line number),
     the others to a quarantine table."""
     wh = Warehouse.open(spark)
-    judged = _judged_lines(spark, data_dir).checkpoint(eager=True)
-    wh.append(jf.accepted_lines(judged), STG_EVENTS_LINES)
-    wh.append(jf.rejected_lines(judged), LOG_QUARANTINE)
+    assessed = _assessed_lines(spark, data_dir).checkpoint(eager=True)
+    wh.append(jf.accepted_lines(assessed), STG_EVENTS_LINES)
+    wh.append(jf.rejected_lines(assessed), LOG_QUARANTINE)
     return wh.read(STG_EVENTS_LINES)
 
 
 def song_files_validated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load song documents one by one: accepted to staging (with file), others aside."""
     wh = Warehouse.open(spark)
-    judged = jf.judge_song_docs(tables.song_docs(spark, data_dir)).checkpoint(eager=True)
-    wh.append(jf.accepted_docs(judged), STG_SONGS_FILES)
-    wh.append(jf.rejected_docs(judged), SONG_QUARANTINE)
+    assessed = jf.assess_song_docs(tables.song_docs(spark, data_dir)).checkpoint(eager=True)
+    wh.append(jf.accepted_docs(assessed), STG_SONGS_FILES)
+    wh.append(jf.rejected_docs(assessed), SONG_QUARANTINE)
     return wh.read(STG_SONGS_FILES)
 
 
 def log_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw log line that cannot be loaded, with the first rule it breaks."""
-    return jf.rejected_lines(_judged_lines(spark, data_dir))
+    return jf.rejected_lines(_assessed_lines(spark, data_dir))
 
 
 def song_doc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw song document that cannot be loaded, with the first rule it breaks."""
-    return jf.rejected_docs(jf.judge_song_docs(tables.song_docs(spark, data_dir)))
+    return jf.rejected_docs(jf.assess_song_docs(tables.song_docs(spark, data_dir)))
 
 
 def incremental_log_load(spark: SparkSession, data_dir: str) -> DataFrame:

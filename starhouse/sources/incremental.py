@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.schemas import STG_EVENTS
-from starhouse.sources.json_files import accepted_lines, judge_log_lines, rejected_lines
+from starhouse.sources.json_files import accepted_lines, assess_log_lines, rejected_lines
 
 LEDGER_SCHEMA = "src_file string, arrived timestamp, batch_id bigint, attempt string"
 
@@ -60,10 +60,10 @@ class LogFileLoader:
         files = self.spark.read.parquet(files_path)
         if files.isEmpty():
             return 0
-        judged = judge_log_lines(lines.join(files.select("src_file"), "src_file", "left_semi"), self.paths)
-        judged = judged.checkpoint(eager=True)
-        accepted_lines(judged).write.parquet(f"{self.root}/staging/{folder}")
-        rejected_lines(judged).write.parquet(f"{self.root}/quarantine/{folder}")
+        assessed = assess_log_lines(lines.join(files.select("src_file"), "src_file", "left_semi"), self.paths)
+        assessed = assessed.checkpoint(eager=True)
+        accepted_lines(assessed).write.parquet(f"{self.root}/staging/{folder}")
+        rejected_lines(assessed).write.parquet(f"{self.root}/quarantine/{folder}")
         if not commit:
             return 0
         files.select("src_file", "arrived", F.lit(batch_id).cast("bigint").alias("batch_id"),

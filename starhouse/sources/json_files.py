@@ -1,5 +1,5 @@
 """Loading raw JSON: app-log lines through an ordered path list, song documents by
-key name, strict (all or nothing) or judged per line / per file.
+key name, strict (all or nothing) or assessed per line / per file.
 
 Each text is parsed once into a VARIANT (``try_parse_json``) and every column is
 extracted from it with ``try_variant_get``; conversions then follow the staging rules
@@ -95,7 +95,7 @@ def read_text_folder(spark: SparkSession, folder: str, whole_files: bool = False
     return df.select(F.col("_metadata.file_path").alias("src_file"), F.col("value").alias("line"))
 
 
-def judge_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
+def assess_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
     """Every non-blank log line with its staging values and ``reason``: NULL when
     accepted, else the first rule it breaks (not_json, missing_ts, bad_value, too_long)."""
     paths = path_list(None, paths)
@@ -110,7 +110,7 @@ def judge_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
     return staged.withColumn("reason", reason).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
-def judge_song_docs(docs: DataFrame) -> DataFrame:
+def assess_song_docs(docs: DataFrame) -> DataFrame:
     """Every non-empty song document with its staging values and ``reason``."""
     rows = docs.where(~is_blank(F.col("body"))).select("src_file", "body", parsed(F.col("body")).alias("_v"))
     raw = rows.select("src_file", "body", F.col("_v").isNull().alias("_not_json"),
@@ -121,20 +121,20 @@ def judge_song_docs(docs: DataFrame) -> DataFrame:
     return staged.withColumn("reason", reason).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
 
 
-def accepted_lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).select("src_file", "line_no", *STG_EVENTS.columns)
+def accepted_lines(assessed: DataFrame) -> DataFrame:
+    return assessed.where(F.col("reason").isNull()).select("src_file", "line_no", *STG_EVENTS.columns)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select("src_file", "line_no", "reason", "line")
+def rejected_lines(assessed: DataFrame) -> DataFrame:
+    return assessed.where(F.col("reason").isNotNull()).select("src_file", "line_no", "reason", "line")
 
 
-def accepted_docs(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).select("src_file", *STG_SONGS.columns)
+def accepted_docs(assessed: DataFrame) -> DataFrame:
+    return assessed.where(F.col("reason").isNull()).select("src_file", *STG_SONGS.columns)
 
 
-def rejected_docs(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).select("src_file", "reason", "body")
+def rejected_docs(assessed: DataFrame) -> DataFrame:
+    return assessed.where(F.col("reason").isNotNull()).select("src_file", "reason", "body")
 
 
 def event_delays(lines: DataFrame) -> DataFrame:
@@ -158,6 +158,6 @@ def top_level_keys(docs: DataFrame) -> DataFrame:
 
 __all__ = [
     "is_blank", "parsed", "path_list", "load_log_lines", "load_song_docs", "read_text_folder",
-    "judge_log_lines", "judge_song_docs", "accepted_lines", "rejected_lines", "accepted_docs",
+    "assess_log_lines", "assess_song_docs", "accepted_lines", "rejected_lines", "accepted_docs",
     "rejected_docs", "event_delays", "top_level_keys", "QUARANTINE_REASONS", "too_wide", "TEXT_BYTES",
 ]

@@ -66,12 +66,12 @@ QUARANTINE = "src_file string, line_no bigint, reason string, line string"
 
 
 def run_log_ingest(lines: DataFrame, paths: list[str], root: str) -> BatchSink:
-    """Judge streamed log lines; accepted ones go to ``staging``, others to ``quarantine``."""
+    """Assess streamed log lines; accepted ones go to ``staging``, others to ``quarantine``."""
     sink = BatchSink(f"{root}/out")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        judged = jf.judge_log_lines(batch, paths).checkpoint(eager=True)
-        sink.write({"staging": jf.accepted_lines(judged), "quarantine": jf.rejected_lines(judged)}, batch_id)
+        assessed = jf.assess_log_lines(batch, paths).checkpoint(eager=True)
+        sink.write({"staging": jf.accepted_lines(assessed), "quarantine": jf.rejected_lines(assessed)}, batch_id)
 
     _run(lines.writeStream.foreachBatch(each), f"{root}/checkpoint")
     return sink

@@ -66,11 +66,11 @@ def test_quarantine_reasons_in_rule_order(spark):
     lines = [good_event(), "", "  \t", '{"ts": 1', json.dumps({"page": "Home"}), good_event(ts=None),
              good_event(ts=""), good_event(ts="abc"), good_event(userId="u123"), good_event(userAgent="x" * 300),
              good_event(gender="XY"), good_event(userId="u1", userAgent="x" * 300)]
-    judged = jf.judge_log_lines(lines_df(spark, lines), PATHS)
-    rej = {r.line_no: r.reason for r in jf.rejected_lines(judged).collect()}
+    assessed = jf.assess_log_lines(lines_df(spark, lines), PATHS)
+    rej = {r.line_no: r.reason for r in jf.rejected_lines(assessed).collect()}
     assert rej == {4: "not_json", 5: "missing_ts", 6: "missing_ts", 7: "missing_ts", 8: "bad_value",
                    9: "bad_value", 10: "too_long", 12: "bad_value"}
-    acc = sorted(r.line_no for r in jf.accepted_lines(judged).collect())
+    acc = sorted(r.line_no for r in jf.accepted_lines(assessed).collect())
     assert acc == [1, 11]
 
 
@@ -97,11 +97,11 @@ def test_song_docs_by_key_name(spark):
 
 def test_song_quarantine(spark):
     bodies = [song_doc(), "{", json.dumps({"title": "x"}), song_doc(year="old"), song_doc(artist_location="x" * 257), ""]
-    judged = jf.judge_song_docs(docs_df(spark, bodies))
-    rej = {r.src_file: r.reason for r in jf.rejected_docs(judged).collect()}
+    assessed = jf.assess_song_docs(docs_df(spark, bodies))
+    rej = {r.src_file: r.reason for r in jf.rejected_docs(assessed).collect()}
     assert rej == {"song-meta/1.json": "not_json", "song-meta/2.json": "missing_song_id",
                    "song-meta/3.json": "bad_value", "song-meta/4.json": "too_long"}
-    assert [r.src_file for r in jf.accepted_docs(judged).collect()] == ["song-meta/0.json"]
+    assert [r.src_file for r in jf.accepted_docs(assessed).collect()] == ["song-meta/0.json"]
 
 
 def test_key_drift(spark):
