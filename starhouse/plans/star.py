@@ -109,6 +109,17 @@ def build_songplays(events: DataFrame, songs: DataFrame, id_offset: Column | int
     return with_ids.select(*_guard(SONGPLAYS, {c: F.col(c) for c in SONGPLAYS.columns}))
 
 
+# Rows of the songplays fact without their ids, in DuckDB SQL over the input tables.
+SONGPLAY_ROWS_SQL = """
+SELECT make_timestamp(a.ts * 1000) AS start_time, CAST(NULLIF(a.userId, '') AS INTEGER) AS user_id, a.level,
+       s.song_id, s.artist_id, CAST(a.sessionId AS INTEGER) AS session_id, a.location, a.userAgent AS user_agent
+FROM activity_log a JOIN song_catalog s
+  ON upper(replace(a.song, 'ß', 'ss')) = upper(replace(s.title, 'ß', 'ss'))
+ AND CAST(CAST(a.length AS VARCHAR) AS DECIMAL(18,5)) = CAST(CAST(s.duration AS VARCHAR) AS DECIMAL(18,5))
+WHERE a.page = 'NextSong'
+"""
+
+
 BUILDERS = {
     "users": lambda ev, so: build_users(ev),
     "artists": lambda ev, so: build_artists(so),
