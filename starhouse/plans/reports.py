@@ -16,6 +16,7 @@ from starhouse.functions.columns import (
 from starhouse.operators.cooccurrence import shared_members
 from starhouse.operators.sequences import last_value_before, previous_values, running_count, time_bucket
 from starhouse.plans import star
+from starhouse.schemas import PLAY_PAGE
 from starhouse.sources import tables
 
 GAP_MS = 30 * 60 * 1000
@@ -31,7 +32,7 @@ def events(spark: SparkSession, data_dir: str, columns: list[str] | None = None)
     return a.select("*",
                     F.nullif(F.col("userId"), F.lit("")).try_cast("int").alias("uid"),
                     epoch_millis(F.col("ts")).alias("t")) \
-            .withColumn("day", F.to_date("t")).withColumn("play", F.coalesce(is_play(F.col("page")), F.lit(False)))
+            .withColumn("day", F.to_date("t")).withColumn("play", F.col("page").eqNullSafe(F.lit(PLAY_PAGE)))
 
 
 def _listener_text(c: str = "userId") -> Column:

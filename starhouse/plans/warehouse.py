@@ -81,9 +81,14 @@ class Warehouse:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
     def append(self, df: DataFrame, spec: TableSpec) -> None:
-        """Append rows (creating the table if needed).  All or nothing."""
+        """Append rows (creating the table if needed).  All or nothing.  Tables with a
+        sort key but no bucketing get each written file sorted on it (a local sort), so
+        the files' min/max statistics let key-range reads skip row groups."""
         self.create(spec)
-        self.conform(df, spec).write.insertInto(self.name(spec))
+        rows = self.conform(df, spec)
+        if spec.sort_by and not spec.bucket_by:
+            rows = rows.sortWithinPartitions(*spec.sort_by)
+        rows.write.insertInto(self.name(spec))
 
     def overwrite(self, df: DataFrame, spec: TableSpec) -> None:
         self.create(spec)

@@ -184,3 +184,10 @@ def test_last_value_before_equals_a_plain_window(spark, keyed):
     want = df.withColumn("last_level", F.last(F.when(F.col("present"), F.col("level")), ignorenulls=True).over(w))
     cols = ["k", "ts", "item", "last_level"]
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
+
+
+@pytest.mark.parametrize("name", ["plays_by_hour", "plays_by_level", "monthly_active_users", "approx_top_titles"])
+def test_report_filters_reach_the_scan(spark, sf0001, name):
+    plan = formatted(JOBS[name](spark, sf0001))
+    scans = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
+    assert any("page,NextSong" in line for line in scans), scans
