@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 from starhouse.schemas import NARROW_DECIMAL, PLAY_PAGE, STAGING_DECIMAL
 
 __all__ = [
-    "epoch", "epoch_millis", "to_staging_decimal", "narrow_decimal", "convert", "strict",
+    "epoch", "epoch_millis", "narrow_decimal", "convert", "strict",
     "too_wide", "fit_width", "require", "upper_key", "hour_of", "day_of", "week_of",
-    "month_of", "year_of", "weekday_of", "listener_id", "is_play", "text_key", "region_of",
-    "platform_of", "PLATFORMS", "millis_of", "format_ts",
+    "month_of", "year_of", "weekday_of", "is_play", "region_of",
+    "platform_of", "PLATFORMS", "format_ts",
 ]
 
 
@@ -32,20 +32,12 @@ def epoch_millis(c: Column) -> Column:
     return F.timestamp_add("MILLISECOND", c, epoch())
 
 
-def millis_of(ts: Column) -> Column:
-    """Inverse of :func:`epoch_millis`: epoch milliseconds of a zone-less timestamp."""
-    return F.timestamp_diff("MILLISECOND", epoch(), ts)
-
 
 def format_ts(ts: Column) -> Column:
     """Text form of a timestamp used in audit reports."""
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS")
 
 
-def to_staging_decimal(c: Column) -> Column:
-    """DECIMAL(18,5), rounding surplus digits half away from zero."""
-    return c.cast(STAGING_DECIMAL)
-
 
 def narrow_decimal(c: Column) -> Column:
     """Narrow a staging decimal to a whole number, half away from zero."""
@@ -143,18 +135,11 @@ def weekday_of(ts: Column) -> Column:
     return F.dayofweek(ts) - 1
 
 
-def listener_id(user_id_text: Column) -> Column:
-    """Listener id as INT; empty text is a logged-out visitor (NULL)."""
-    return F.nullif(user_id_text, F.lit("")).cast(T.IntegerType())
-
 
 def is_play(page: Column) -> Column:
     return page == F.lit(PLAY_PAGE)
 
 
-def text_key(c: Column) -> Column:
-    return F.upper(c)
-
 
 def region_of(location: Column) -> Column:
     """Text after the last ', ' of a location, trimmed; the whole trimmed text without one."""

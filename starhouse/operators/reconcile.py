@@ -14,9 +14,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-REPORT_SCHEMA = "test string, source bigint, target bigint, diff bigint"
-
-
 @dataclass(frozen=True)
 class Check:
     """``source`` and ``target`` are (DataFrame, aggregate) pairs giving one number each."""

@@ -73,9 +73,6 @@ def with_surrogate_ids(df: DataFrame, name: str, offset: Column | int = 0) -> Da
     return df.select((F.monotonically_increasing_id() + off.cast("bigint")).alias(name), "*")
 
 
-def count_value(df: DataFrame, c: str) -> Column:
-    return F.count(F.col(c))
-
 
 def with_positions(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` over the whole DataFrame, on the JVM.

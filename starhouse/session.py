@@ -8,7 +8,6 @@ left it unset.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,7 +60,3 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def local_path(path: str) -> str:
     """File-system path of a ``file:`` URI (local tools only)."""
     return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local_fs(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or os.path.isabs(path)

@@ -15,14 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starhouse.functions.columns import convert, epoch_millis, fit_width, strict, too_wide
-from starhouse.schemas import STG_EVENTS, STG_SONGS, TEXT_BYTES, TableSpec
+from starhouse.functions.columns import convert, epoch_millis, fit_width, strict
+from starhouse.schemas import STG_EVENTS, STG_SONGS, TableSpec
 from starhouse.sources.staging import stage_checked
 
-QUARANTINE_REASONS = ("not_json", "missing_ts", "bad_value", "too_long")
-SONG_QUARANTINE_REASONS = ("not_json", "missing_song_id", "bad_value", "too_long")
-
-
 def is_blank(text: Column) -> Column:
     """Empty after removing leading and trailing white space."""
     return F.regexp_replace(text, r"^\s+|\s+$", "") == ""
@@ -159,5 +155,5 @@ def top_level_keys(docs: DataFrame) -> DataFrame:
 __all__ = [
     "is_blank", "parsed", "path_list", "load_log_lines", "load_song_docs", "read_text_folder",
     "assess_log_lines", "assess_song_docs", "accepted_lines", "rejected_lines", "accepted_docs",
-    "rejected_docs", "event_delays", "top_level_keys", "QUARANTINE_REASONS", "too_wide", "TEXT_BYTES",
+    "rejected_docs", "event_delays", "top_level_keys",
 ]
