@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starhouse.schemas import NARROW_DECIMAL, PLAY_PAGE, STAGING_DECIMAL
+from starhouse.schemas import NARROW_DECIMAL, PLAY_PAGE
 
 __all__ = [
     "epoch", "epoch_millis", "narrow_decimal", "convert", "strict",
