@@ -21,10 +21,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     per-row work runs on every core; inputs of many files are left as scanned, so no
     shuffle is added at scale.  Filters and column pruning still reach the scan."""
     df = spark.read.parquet(table_path(data_dir, name))
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (remote clients) keep the scan as is
+        return df
+    return df.repartition(cores) if scanned < cores else df
 
 
 def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:
