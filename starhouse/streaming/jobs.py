@@ -92,17 +92,19 @@ SONGPLAYS_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SONGP
 
 def run_songplays(events: DataFrame, songs: DataFrame, root: str) -> BatchSink:
     """Match streamed plays against a fixed catalog (staged) and append songplays,
-    numbering each batch above the ids already committed."""
+    numbering each batch above the ids already committed (a high-water mark kept
+    with each commit, so no batch rescans the sink)."""
     sink = BatchSink(f"{root}/out")
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if sink.is_committed(spark, batch_id):
             return
-        stored = sink.max_value(spark, "songplays", SONGPLAYS_DDL, "songplay_id")
+        stored = sink.high_water(spark)
         plays = stage_events(batch.where(is_play(F.col("page"))).drop("t", "et"))
-        fact = star.build_songplays(plays, songs, 0 if stored is None else stored + 1)
-        sink.write({"songplays": fact}, batch_id)
+        fact = star.build_songplays(plays, songs, 0 if stored is None else stored + 1).checkpoint(eager=True)
+        high = fact.agg(F.max("songplay_id")).first()[0]
+        sink.write({"songplays": fact}, batch_id, high=stored if high is None else high)
 
     _run(events.writeStream.foreachBatch(each), f"{root}/checkpoint")
     return sink

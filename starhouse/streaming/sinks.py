@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMITS_SCHEMA = "batch_id bigint, attempt string"
+COMMITS_SCHEMA = "batch_id bigint, attempt string, high bigint"
 
 
 def _missing(e: Exception) -> bool:
@@ -37,15 +37,16 @@ class BatchSink:
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
         return not self._commits(spark).where(F.col("batch_id") == batch_id).isEmpty()
 
-    def write(self, outputs: dict[str, DataFrame], batch_id: int) -> None:
-        """Write one micro-batch's outputs, once."""
+    def write(self, outputs: dict[str, DataFrame], batch_id: int, high: int | None = None) -> None:
+        """Write one micro-batch's outputs, once.  ``high`` is an optional high-water
+        mark (such as the largest id written) kept with the commit."""
         spark = next(iter(outputs.values())).sparkSession
         if self.is_committed(spark, batch_id):
             return
         attempt = uuid.uuid4().hex
         for name, df in outputs.items():
             df.write.parquet(f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}")
-        spark.createDataFrame([(batch_id, attempt)], COMMITS_SCHEMA).coalesce(1) \
+        spark.createDataFrame([(batch_id, attempt, high)], COMMITS_SCHEMA).coalesce(1) \
              .write.mode("append").parquet(f"{self.root}/_commits")
 
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
@@ -61,5 +62,6 @@ class BatchSink:
         data = data.withColumn("batch_id", F.col("batch_id").cast("bigint")).withColumn("attempt", F.col("attempt").cast("string"))
         return data.join(done, ["batch_id", "attempt"], "left_semi").select(*cols, "batch_id")
 
-    def max_value(self, spark: SparkSession, name: str, schema: str, column: str):
-        return self.read(spark, name, schema).agg(F.max(column)).first()[0]
+    def high_water(self, spark: SparkSession) -> int | None:
+        """The largest high-water mark of committed batches (reads only the commits)."""
+        return self._commits(spark).agg(F.max("high")).first()[0]
