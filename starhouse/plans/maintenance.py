@@ -41,9 +41,8 @@ def _batches(spark: SparkSession, data_dir: str, plays_only: bool = False) -> tu
 
 
 def append_songplays(wh: Warehouse, events: DataFrame, songs: DataFrame) -> None:
-    """Append the songplays of a batch, numbering above the stored maximum id."""
-    stored = wh.max_value(SONGPLAYS, "songplay_id") if wh.exists(SONGPLAYS) else None
-    wh.append(star.build_songplays(events, songs, 0 if stored is None else stored + 1), SONGPLAYS)
+    """Append the songplays of a batch, numbering above every id handed out before."""
+    wh.append_with_ids(lambda start: star.build_songplays(events, songs, start), SONGPLAYS, "songplay_id")
 
 
 def upsert_users(wh: Warehouse, events: DataFrame) -> None:

@@ -164,11 +164,9 @@ def populate(wh: Warehouse, counts: bool = True) -> list[tuple[str, int]]:
     result = []
     for spec in STAR_ORDER:
         if spec is SONGPLAYS:
-            stored = wh.max_value(SONGPLAYS, "songplay_id") if wh.exists(SONGPLAYS) else None
-            df = build_songplays(events, songs, 0 if stored is None else stored + 1)
+            wh.append_with_ids(lambda start: build_songplays(events, songs, start), SONGPLAYS, "songplay_id")
         else:
-            df = BUILDERS[spec.name](events, songs)
-        wh.append(df, spec)
+            wh.append(BUILDERS[spec.name](events, songs), spec)
         if counts:
             result.append((spec.name, wh.count(spec)))
     return result

@@ -12,13 +12,19 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starhouse.schemas import ALL_TABLES, STAGING_TABLES, STAR_TABLES, SONGPLAYS, TableSpec
 from starhouse.session import checkpoint_root
 
+# Id ranges handed out per table: the largest id reserved by each append.
+ID_MARKS = TableSpec("_id_high_water", T.StructType([T.StructField("table_name", T.StringType()),
+                                                     T.StructField("high", T.LongType())]))
+
 # Drop order: staging, then the fact before the dimensions it refers to.
 DROP_ORDER = STAGING_TABLES + (SONGPLAYS,) + tuple(t for t in STAR_TABLES if t is not SONGPLAYS)
 # Create order: staging, dimensions, then the fact.
@@ -72,6 +78,8 @@ class Warehouse:
         for spec in DROP_ORDER:
             if spec in specs:
                 self.drop(spec)
+        if SONGPLAYS in specs:
+            self.drop(ID_MARKS)
         for spec in CREATE_ORDER:
             if spec in specs:
                 self.create(spec)
@@ -104,6 +112,26 @@ class Warehouse:
         """Largest stored value of a column (a one-row aggregate)."""
         return self.read(spec).agg(F.max(column)).first()[0]
 
+    def next_id(self, spec: TableSpec, column: str) -> int:
+        """First id not yet handed out for ``spec``: one above the largest reserved id,
+        or above the largest stored one for a table loaded without reservations."""
+        high = None
+        if self.exists(ID_MARKS):
+            high = self.read(ID_MARKS).where(F.col("table_name") == spec.name).agg(F.max("high")).first()[0]
+        if high is None and self.exists(spec):
+            high = self.max_value(spec, column)
+        return 0 if high is None else high + 1
+
+    def append_with_ids(self, build: Callable[[int], DataFrame], spec: TableSpec, column: str) -> None:
+        """Append rows numbered from :meth:`next_id`.  The id range is reserved before
+        the rows are committed, so a failure in between leaves a gap, never a reuse;
+        later appends read only the small reservation table, not the stored ids."""
+        rows = build(self.next_id(spec, column)).checkpoint(eager=True)
+        high = rows.agg(F.max(column)).first()[0]
+        if high is not None:
+            self.append(self.spark.createDataFrame([(spec.name, high)], ID_MARKS.schema), ID_MARKS)
+        self.append(rows, spec)
+
 
 def write_sorted(df: DataFrame, path: str, key: str, partitions: int | None = None) -> None:
     """Store rows range-partitioned and sorted on ``key``, so each file covers a narrow
