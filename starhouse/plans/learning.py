@@ -117,17 +117,20 @@ FEATURE_PAGES = ["NextSong", "ThumbsUp", "ThumbsDown", "AddToPlaylist", "Advert"
 
 
 def listener_features(e: DataFrame) -> DataFrame:
-    """Per listener activity profile: volume, span, sessions and page mix."""
+    """Per listener activity profile: volume, first and last activity, span, sessions
+    and page mix."""
     aggs = [F.count(F.lit(1)).alias("events"), F.count_distinct("day").alias("days"),
             F.count_distinct("sessionId").alias("sessions"),
             ((F.max("ts") - F.min("ts")) / 86_400_000.0).alias("span_days"),
+            (F.min("ts") / 86_400_000.0).alias("first_day"), (F.max("ts") / 86_400_000.0).alias("last_day"),
             F.avg((F.col("level") == "paid").cast("double")).alias("paid_share")]
     aggs += [F.avg((F.col("page") == p).cast("double")).alias(f"share_{p}") for p in FEATURE_PAGES]
     f = e.groupBy("uid").agg(*aggs)
     return f.withColumn("events_per_day", F.col("events") / F.greatest(F.col("days"), F.lit(1)))
 
 
-FEATURES = ["events", "days", "sessions", "span_days", "paid_share", "events_per_day"] + [f"share_{p}" for p in FEATURE_PAGES]
+FEATURES = ["events", "days", "sessions", "span_days", "first_day", "last_day", "paid_share",
+            "events_per_day"] + [f"share_{p}" for p in FEATURE_PAGES]
 
 
 def fit_probabilities(labelled: DataFrame, features: list[str] = FEATURES) -> DataFrame:
