@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import PySparkException
 
-from fixtures import EVENTS, SONGS, event, events_df, song, songs_df, write_inputs
+from fixtures import EVENTS, event, events_df, songs_df, write_inputs
 from starhouse.operators.reconcile import reconcile, star_checks
 from starhouse.plans import star
 from starhouse.plans.warehouse import Warehouse

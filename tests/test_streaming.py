@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from fixtures import EVENT_COLS, SONGS, event, songs_df
+from fixtures import EVENT_COLS, event, songs_df
 from starhouse.functions.columns import epoch_millis, is_play
 from starhouse.plans import star
 from starhouse.plans.reports import gap_sessions
