@@ -115,8 +115,11 @@ def songplays_partitioned_export(spark: SparkSession, data_dir: str) -> DataFram
     return back.select(*SONGPLAYS.columns, F.col("year").cast("int"), F.col("month").cast("int"))
 
 
-# Layout used for co-located joins: both sides bucketed and sorted on song_id.
-SONGPLAYS_BY_SONG = dataclasses.replace(SONGPLAYS, name="songplays_by_song", sort_by=("song_id",))
+# Layout used for co-located joins: both sides bucketed and sorted on song_id.  The main
+# fact is not stored this way: a bucketed write sends each bucket through one task, so a
+# song with a large share of all plays would make that task write its whole share.
+SONGPLAYS_BY_SONG = dataclasses.replace(SONGPLAYS, name="songplays_by_song", bucket_by=("song_id",),
+                                        sort_by=("song_id",))
 SONGS_BY_SONG = dataclasses.replace(SONGS, name="songs_by_song")
 
 

@@ -3,9 +3,9 @@
 Tables are Parquet catalog tables created from their :class:`TableSpec`.  Appends are
 positional ``insertInto`` writes with every column cast to its declared type, so a
 job that fails while writing leaves the table as it was (Spark commits files only
-when the whole job succeeds).  Star tables with a bucketing key are stored bucketed
-and sorted, so joins on that key need no shuffle; ``sort_by`` orders rows inside
-files, so range filters skip row groups.
+when the whole job succeeds).  Tables with a bucketing key are stored bucketed and
+sorted, so joins on that key need no shuffle; ``sort_by`` orders rows inside files,
+so range filters skip row groups.
 """
 
 from __future__ import annotations

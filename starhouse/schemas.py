@@ -79,7 +79,6 @@ SONGPLAYS = TableSpec(
     ]),
     required=("songplay_id", "start_time", "user_id", "level", "song_id", "artist_id"),
     key=("songplay_id",),
-    bucket_by=("song_id",),
     sort_by=("start_time",),
 )
 
