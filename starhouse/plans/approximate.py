@@ -52,11 +52,12 @@ def approx_session_length_quantiles(spark: SparkSession, data_dir: str) -> DataF
 
 def approx_top_titles(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """Titles with at least ``min_share`` of all plays.  Per-title counts are combined
-    map-side like a word count; the play total is one scalar aggregate."""
+    map-side like a word count and checkpointed; the play total is then summed from
+    those counts, so the plays are scanned once."""
     p = (tables.activity_log(spark, data_dir).where(is_play(F.col("page")) & F.col("song").isNotNull())
          .select(upper_key(F.col("song")).alias("title")))
-    total = p.count()
-    counts = p.groupBy("title").agg(F.count(F.lit(1)).cast("double").alias("plays_est"))
+    counts = p.groupBy("title").agg(F.count(F.lit(1)).cast("double").alias("plays_est")).checkpoint(eager=True)
+    total = counts.agg(F.sum("plays_est")).first()[0] or 0.0
     return counts.where(F.col("plays_est") >= F.lit(min_share * total)).select(
         "title", "plays_est", (F.col("plays_est") / F.lit(float(max(total, 1)))).alias("share_est"))
 
