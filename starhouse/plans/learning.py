@@ -226,23 +226,27 @@ def artist_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
              max_iter: int = 200) -> DataFrame:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly, iterated
-    as DataFrame joins until the L1 change is below ``tol``.  Lineage is cut with
-    ``checkpoint()`` every iteration, so long runs stay cheap to plan and recover."""
+    as DataFrame joins until the L1 change is below ``tol``.  Each iteration writes its
+    ranks with ``checkpoint()``, which keeps every plan one step deep and recoverable,
+    and runs one aggregate for its change and the next dangling mass."""
     n = nodes.count()
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")) \
                  .checkpoint(eager=True)
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint(eager=True)
-    dangling_nodes = nodes.join(out_w.select(F.col("src").alias("node")), "node", "left_anti")
+    flags = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("has_out")), "node", "left") \
+                 .select("node", F.col("has_out").isNull().alias("dangling")).checkpoint(eager=True)
+    ranks = flags.select("node", F.lit(1.0 / n).alias("rank"), "dangling").checkpoint(eager=True)
+    dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
-        dangling = ranks.join(dangling_nodes, "node").agg(F.sum("rank")).first()[0] or 0.0
-        contrib = links.join(ranks.withColumnRenamed("node", "src"), "src") \
+        contrib = links.join(ranks.select(F.col("node").alias("src"), "rank"), "src") \
                        .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = nodes.join(contrib, "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")).checkpoint(eager=True)
-        delta = new.join(ranks.withColumnRenamed("rank", "old"), "node") \
-                   .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
+        new = flags.join(contrib, "node", "left").select(
+            "node", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"), "dangling")
+        new = new.checkpoint(eager=True)
+        delta, dangling = new.join(ranks.select("node", F.col("rank").alias("old")), "node").agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum(F.when(F.col("dangling"), F.col("rank")))).first()
+        dangling = dangling or 0.0
         ranks = new
         if delta < tol:
             break
