@@ -1,6 +1,6 @@
 """Ingest jobs: raw app-log lines and song documents into staging.
 
-* bulk loads that accept everything or nothing (the warehouse's copy semantics),
+* bulk loads that accept everything or nothing,
 * validated loads that keep good lines / files and quarantine the rest with a reason,
 * an incremental, restartable load of newly landed log files,
 * arrival-delay and key-drift reports on the raw inputs.
