@@ -51,6 +51,17 @@ def line_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
     return reader.parquet(folder)
 
 
+def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    """(folder, file pattern) to stream an input table from: a table stored as one file is
+    streamed from its folder with a name filter, a table stored as a folder of part
+    files from that folder."""
+    path = tables.table_path(data_dir, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return data_dir, f"{name}.parquet"
+    return path, "*.parquet"
+
+
 def _run(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -81,7 +92,7 @@ def streaming_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream a folder's log lines into staging and quarantine sinks; returns staging."""
     root = fresh_folder(spark, "log_ingest")
     paths = jf.path_list(None, tables.log_jsonpaths(spark, data_dir))
-    sink = run_log_ingest(line_stream(spark, data_dir, "log_lines.parquet"), paths, root)
+    sink = run_log_ingest(line_stream(spark, *table_source(spark, data_dir, tables.LOG_LINES)), paths, root)
     return sink.read(spark, "staging", STAGED_LINES).drop("batch_id")
 
 
@@ -113,7 +124,7 @@ def run_songplays(events: DataFrame, songs: DataFrame, root: str) -> BatchSink:
 def streaming_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songplays built from a folder's app events read as a stream."""
     root = fresh_folder(spark, "songplays_stream")
-    sink = run_songplays(event_stream(spark, data_dir, "activity_log.parquet"), star.staged_songs(spark, data_dir), root)
+    sink = run_songplays(event_stream(spark, *table_source(spark, data_dir, tables.ACTIVITY_LOG)), star.staged_songs(spark, data_dir), root)
     return sink.read(spark, "songplays", SONGPLAYS_DDL).drop("batch_id")
 
 
@@ -152,7 +163,7 @@ def window_totals(sink: BatchSink, spark: SparkSession) -> DataFrame:
 def streaming_plays_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays and listeners per five-minute window of app events read as a stream."""
     root = fresh_folder(spark, "plays_per_window")
-    events = event_stream(spark, data_dir, "activity_log.parquet").where(is_play(F.col("page")))
+    events = event_stream(spark, *table_source(spark, data_dir, tables.ACTIVITY_LOG)).where(is_play(F.col("page")))
     totals = window_totals(run_window_counts(events, root, "5 minutes"), spark)
     return totals.select("window_start", "window_end", F.col("rows").cast("bigint").alias("plays"), "listeners")
 
@@ -160,7 +171,7 @@ def streaming_plays_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_active_users_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active listeners and their events per UTC hour, from a stream."""
     root = fresh_folder(spark, "active_hourly")
-    events = event_stream(spark, data_dir, "activity_log.parquet").where(F.col("userId") != "")
+    events = event_stream(spark, *table_source(spark, data_dir, tables.ACTIVITY_LOG)).where(F.col("userId") != "")
     totals = window_totals(run_window_counts(events, root, "1 hour"), spark)
     return totals.select(F.col("window_start").alias("hour_start"), F.col("listeners").alias("active"),
                          F.col("rows").cast("bigint").alias("events"))
@@ -208,7 +219,7 @@ def merge_fragments(rows: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
 def streaming_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listener sessions with a 30-minute idle gap from app events read as a stream."""
     root = fresh_folder(spark, "sessions_stream")
-    sink = run_sessions(event_stream(spark, data_dir, "activity_log.parquet"), root)
+    sink = run_sessions(event_stream(spark, *table_source(spark, data_dir, tables.ACTIVITY_LOG)), root)
     return merge_fragments(sink.read(spark, "sessions", SESSION_ROWS))
 
 
@@ -227,5 +238,5 @@ def run_dedup(events: DataFrame, root: str) -> str:
 def streaming_event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct app event once, from a folder's events read as a stream."""
     root = fresh_folder(spark, "dedup_stream")
-    out = run_dedup(event_stream(spark, data_dir, "activity_log.parquet"), root)
+    out = run_dedup(event_stream(spark, *table_source(spark, data_dir, tables.ACTIVITY_LOG)), root)
     return spark.read.schema(ACTIVITY_LOG).parquet(out)
