@@ -27,7 +27,7 @@ _MODULES = {
               "song_transitions", "plays_by_region", "plays_by_platform", "new_vs_returning_daily",
               "registration_cohort_retention", "listening_seconds_daily", "artist_month_rollup",
               "page_daily_counts", "error_rate_daily", "guest_activity_daily", "favorite_artist",
-              "cancelled_listeners", "artist_listener_overlap", "song_feedback", "ad_load_daily"],
+              "cancelled_listeners", "artist_listener_overlap", "song_feedback", "ad_load_daily", "top_songs_by_region"],
     ingest: ["log_files_load", "song_files_load", "log_files_validated_load", "song_files_validated_load",
              "log_line_quarantine", "song_doc_quarantine", "incremental_log_load", "late_event_report",
              "song_doc_key_drift"],

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.columns import epoch_millis, hour_of, is_play, upper_key
-from starhouse.operators.relational import with_positions
+from starhouse.operators.relational import top_k_per_key, with_positions
 from starhouse.operators.sequences import previous_values, running_count, time_bucket
 from starhouse.plans.reports import events, pairs, title_transitions
 from starhouse.sources import tables
@@ -45,17 +45,6 @@ def holdout_latest(plays: DataFrame, fraction: float = 0.1, min_plays: int = 5)
                  .drop("_one", "_b", "_from_newest", "_n")
 
 
-def top_k_per_key(df: DataFrame, key: str, order: list, k: int, salts: int = 16) -> DataFrame:
-    """The first ``k`` rows per ``key`` in ``order``, cut in two steps: first within
-    (key, salt) groups, then within the key over at most ``k * salts`` survivors, so
-    a key with a huge number of rows is never ranked in one task."""
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*df.columns), F.lit(salts)))
-    w1 = Window.partitionBy(key, "_salt").orderBy(*order)
-    first = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
-    w2 = Window.partitionBy(key).orderBy(*order)
-    return first.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k)
-
-
 def recommend(train: DataFrame, catalog: DataFrame, k: int = 10, gain: float = AFFINITY_GAIN) -> DataFrame:
     """Top-``k`` catalog songs per listener among songs the listener has not played.
 

@@ -14,6 +14,7 @@ from starhouse.functions.columns import (
     epoch_millis, hour_of, is_play, month_of, platform_of, region_of, upper_key, weekday_of, year_of,
 )
 from starhouse.operators.cooccurrence import shared_members
+from starhouse.operators.relational import top_k_per_key
 from starhouse.operators.sequences import last_value_before, previous_values, running_count, time_bucket
 from starhouse.plans import star
 from starhouse.schemas import PLAY_PAGE
@@ -375,3 +376,13 @@ def ad_load_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.where((F.col("adverts") > 0) | (F.col("plays") > 0)).select(
         "day", "level", "adverts", "plays", "listeners_with_adverts",
         F.when(F.col("plays") > 0, 100.0 * F.col("adverts") / F.col("plays")).alias("adverts_per_100_plays"))
+
+
+def top_songs_by_region(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` most played catalog songs in each listener region (matched plays; ties
+    to the smaller song id).  Regions are few and large, so the per-region cut is a
+    two-stage salted top-k rather than one window per region."""
+    p = pairs(spark, data_dir).select("song_id", region_of(F.col("location")).alias("region"))
+    counts = p.groupBy("region", "song_id").agg(F.count(F.lit(1)).alias("plays"))
+    top = top_k_per_key(counts, "region", [F.col("plays").desc(), F.col("song_id")], k)
+    return top.select("region", F.col("rank").cast("int"), "song_id", "plays")
