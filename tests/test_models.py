@@ -13,9 +13,12 @@ from starhouse.plans.reports import pairs
 from starhouse.sources import tables
 
 
-def test_listener_estimates_within_bounds(spark, sf001):
-    est = approximate.approx_listeners_per_song(spark, sf001)
-    exact = pairs(spark, sf001).groupBy("song_id").agg(F.count_distinct("uid").alias("n"), F.count(F.lit(1)).alias("p"))
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_listener_estimates_within_bounds(spark, sf):
+    from conftest import data_dir
+    folder = data_dir(sf)
+    est = approximate.approx_listeners_per_song(spark, folder)
+    exact = pairs(spark, folder).groupBy("song_id").agg(F.count_distinct("uid").alias("n"), F.count(F.lit(1)).alias("p"))
     for r in est.join(exact, "song_id").collect():
         assert r.plays == r.p
         bound = 1 if r.n <= 100 else 0.05 * r.n
