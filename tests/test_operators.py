@@ -186,7 +186,7 @@ def test_last_value_before_equals_a_plain_window(spark, keyed):
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
 
 
-@pytest.mark.parametrize("name", ["plays_by_hour", "plays_by_level", "monthly_active_users", "approx_top_titles"])
+@pytest.mark.parametrize("name", ["plays_by_hour", "plays_by_level", "monthly_active_users", "listening_seconds_daily"])
 def test_report_filters_reach_the_scan(spark, sf0001, name):
     plan = formatted(JOBS[name](spark, sf0001))
     scans = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
