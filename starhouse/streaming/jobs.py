@@ -113,9 +113,8 @@ def run_songplays(events: DataFrame, songs: DataFrame, root: str) -> BatchSink:
             return
         stored = sink.high_water(spark)
         plays = stage_events(batch.where(is_play(F.col("page"))).drop("t", "et"))
-        fact = star.build_songplays(plays, songs, 0 if stored is None else stored + 1).checkpoint(eager=True)
-        high = fact.agg(F.max("songplay_id")).first()[0]
-        sink.write({"songplays": fact}, batch_id, high=stored if high is None else high)
+        fact = star.build_songplays(plays, songs, 0 if stored is None else stored + 1)
+        sink.write({"songplays": fact}, batch_id, high_from=("songplays", "songplay_id"), high_default=stored)
 
     _run(events.writeStream.foreachBatch(each), f"{root}/checkpoint")
     return sink
