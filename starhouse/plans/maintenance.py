@@ -120,7 +120,7 @@ def songplays_partitioned_export(spark: SparkSession, data_dir: str) -> DataFram
 # song with a large share of all plays would make that task write its whole share.
 SONGPLAYS_BY_SONG = dataclasses.replace(SONGPLAYS, name="songplays_by_song", bucket_by=("song_id",),
                                         sort_by=("song_id",))
-SONGS_BY_SONG = dataclasses.replace(SONGS, name="songs_by_song")
+SONGS_BY_SONG = dataclasses.replace(SONGS, name="songs_by_song", bucket_by=("song_id",))
 
 
 def co_located_song_join(songplays: DataFrame, songs: DataFrame) -> DataFrame:

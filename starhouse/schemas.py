@@ -96,7 +96,6 @@ SONGS = TableSpec(
     _struct([("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", NARROW_DECIMAL)]),
     required=("song_id",),
     key=("song_id",),
-    bucket_by=("song_id",),
     sort_by=("song_id",),
 )
 
