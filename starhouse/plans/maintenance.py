@@ -18,11 +18,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starhouse.functions.columns import month_of, year_of
+from starhouse.operators.relational import latest_per_key
 from starhouse.plans import star
 from starhouse.plans.warehouse import Warehouse, write_sorted
-from starhouse.schemas import PLAY_PAGE, SONGPLAYS, SONGS, TIME, USERS
+from starhouse.schemas import PLAY_PAGE, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 from starhouse.session import fresh_folder
 from starhouse.sources import tables
 from starhouse.sources.staging import stage_events
@@ -45,16 +47,36 @@ def append_songplays(wh: Warehouse, events: DataFrame, songs: DataFrame) -> None
     wh.append_with_ids(lambda start: star.build_songplays(events, songs, start), SONGPLAYS, "songplay_id")
 
 
+# Time of each listener's newest play behind the users table, so merges can tell which
+# of two plays is newer (the users table itself keeps no time).
+USERS_LAST_PLAY = TableSpec("users_last_play", T.StructType([
+    T.StructField("user_id", T.IntegerType()), T.StructField("last_play", T.TimestampNTZType())]))
+
+
 def upsert_users(wh: Warehouse, events: DataFrame) -> None:
-    """Merge a newer batch of events into ``users``: listeners with a play in the batch
-    take the attributes of their newest batch play; everybody else is kept."""
-    newer = star.build_users(events)
+    """Merge a batch of events into ``users``: a listener takes the attributes of their
+    newest play in the batch only when that play is newer than the one behind their
+    stored row (or they are new); nobody is deleted.  A users table stored without
+    play times is treated as older than any batch."""
+    plays = star.plays(events)
+    latest = latest_per_key(plays, ["userId"], [F.col("ts")], ["ts", "firstName", "lastName", "gender", "level"])
+    batch = star.build_users(events).join(
+        latest.select(F.col("userId").alias("user_id"), F.col("ts").alias("last_play")), "user_id")
     if not wh.exists(USERS):
-        wh.append(newer, USERS)
+        wh.append(batch, USERS)
+        wh.append(batch, USERS_LAST_PLAY)
         return
-    kept = wh.read(USERS).join(newer.select("user_id"), "user_id", "left_anti")
-    merged = kept.unionByName(newer).checkpoint(eager=True)
-    wh.overwrite(merged, USERS)
+    stored_times = wh.read(USERS_LAST_PLAY) if wh.exists(USERS_LAST_PLAY) else \
+        wh.spark.createDataFrame([], USERS_LAST_PLAY.schema)
+    newer = (batch.join(stored_times.withColumnRenamed("last_play", "_stored"), "user_id", "left")
+                  .where(F.col("_stored").isNull() | (F.col("last_play") > F.col("_stored")))
+                  .drop("_stored")).checkpoint(eager=True)
+    users = wh.read(USERS).join(newer.select("user_id"), "user_id", "left_anti") \
+              .unionByName(newer.select(*USERS.columns)).checkpoint(eager=True)
+    times = stored_times.join(newer.select("user_id"), "user_id", "left_anti") \
+                        .unionByName(newer.select(*USERS_LAST_PLAY.columns)).checkpoint(eager=True)
+    wh.overwrite(users, USERS)
+    wh.overwrite(times, USERS_LAST_PLAY)
 
 
 def merge_time(wh: Warehouse, events: DataFrame) -> None:
@@ -76,7 +98,8 @@ def songplays_incremental_append(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """users built from the early batch, then the later batch merged in by user_id."""
+    """users built from the early batch, then the later batch merged in by user_id
+    (a listener's row is replaced only by a newer play)."""
     wh = Warehouse.open(spark)
     first, second = _batches(spark, data_dir, plays_only=True)
     upsert_users(wh, first)

@@ -60,3 +60,17 @@ def test_time_range_equals_filter(spark, sf001):
     assert rows and all(lo <= r.start_time < hi for r in rows)
     want = [r for r in fact_rows(spark, sf001) if lo <= r[0] < hi]
     assert len(rows) == len(want)
+
+
+def test_users_merge_keeps_newer_rows_whatever_the_batch_order(spark):
+    from fixtures import event, events_df
+    from starhouse.plans.warehouse import Warehouse
+    from starhouse.schemas import USERS
+    from starhouse.sources.staging import stage_events
+    early = [event(1000, "1", "free", "NextSong", "a", 1.0), event(1000, "2", "free", "NextSong", "a", 1.0)]
+    late = [event(5000, "1", "paid", "NextSong", "a", 1.0), event(6000, "3", "paid", "NextSong", "a", 1.0)]
+    for order in ([early, late], [late, early]):
+        wh = Warehouse.open(spark)
+        for batch in order:
+            maintenance.upsert_users(wh, stage_events(events_df(spark, batch)))
+        assert sorted((r.user_id, r.level) for r in wh.read(USERS).collect()) == [(1, "paid"), (2, "free"), (3, "paid")]
