@@ -84,13 +84,22 @@ def load_song_docs(docs: DataFrame) -> DataFrame:
 def read_text_folder(spark: SparkSession, folder: str, whole_files: bool = False) -> DataFrame:
     """All text under ``folder`` (nested folders included): one row per line, or one
     row per file with ``whole_files``; columns ``src_file`` and ``line``."""
-    reader = spark.read.option("recursiveFileLookup", "true")
-    if whole_files:
-        reader = reader.option("wholetext", "true")
-    df = reader.text(folder)
+    df = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=whole_files)
     return df.select(F.col("_metadata.file_path").alias("src_file"), F.col("value").alias("line"))
 
 
+def load_log_folder(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
+    """stg_events rows from every JSON-lines file under ``folder`` (all or nothing)."""
+    return load_log_lines(read_text_folder(spark, folder), paths)
+
+
+def load_song_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """stg_songs rows from every song document under ``folder``, one document per file,
+    on one line or several (all or nothing)."""
+    docs = read_text_folder(spark, folder, whole_files=True).withColumnRenamed("line", "body")
+    return load_song_docs(docs)
+
+
 def assess_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
     """Every non-blank log line with its staging values and ``reason``: NULL when
     accepted, else the first rule it breaks (not_json, missing_ts, bad_value, too_long)."""
@@ -154,6 +163,7 @@ def top_level_keys(docs: DataFrame) -> DataFrame:
 
 __all__ = [
     "is_blank", "parsed", "path_list", "load_log_lines", "load_song_docs", "read_text_folder",
+    "load_log_folder", "load_song_folder",
     "assess_log_lines", "assess_song_docs", "accepted_lines", "rejected_lines", "accepted_docs",
     "rejected_docs", "event_delays", "top_level_keys",
 ]

@@ -137,3 +137,19 @@ def test_incremental_loader_survives_stops(spark, tmp_path):
     assert staged.count() == 15
     assert staged.select("src_file", "line_no").distinct().count() == 15
     assert [(r.line_no, r.reason) for r in loader.quarantined().collect()] == [(4, "not_json")]
+
+
+def test_song_folder_reads_nested_multiline_documents(spark, tmp_path):
+    (tmp_path / "A" / "B").mkdir(parents=True)
+    (tmp_path / "A" / "one.json").write_text(song_doc())                      # spread over several lines
+    (tmp_path / "A" / "B" / "two.json").write_text(song_doc(song_id="SO2").replace("\n", ""))
+    (tmp_path / "A" / "B" / "empty.json").write_text("  \n")
+    rows = jf.load_song_folder(spark, str(tmp_path)).collect()
+    assert sorted(r.song_id for r in rows) == ["SO1", "SO2"]
+
+
+def test_log_folder_fails_as_a_whole(spark, tmp_path):
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / "a.jsonl").write_text(good_event() + "\n" + good_event(userId="u1") + "\n")
+    with pytest.raises(PySparkException):
+        jf.load_log_folder(spark, str(tmp_path), PATHS).collect()
