@@ -1,9 +1,8 @@
 -- users: attributes of each listener's newest play (ties: greatest attributes)
-SELECT user_id, first_name, last_name, gender, level FROM (
-  SELECT CAST(NULLIF(userId, '') AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name,
-         gender, level,
-         row_number() OVER (PARTITION BY CAST(NULLIF(userId, '') AS INTEGER)
-                            ORDER BY ts DESC, firstName DESC NULLS LAST, lastName DESC NULLS LAST,
-                                     gender DESC NULLS LAST, level DESC NULLS LAST) AS rn
-  FROM activity_log WHERE page = 'NextSong')
-WHERE rn = 1
+SELECT CAST(NULLIF(userId, '') AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name,
+       gender, level
+FROM activity_log
+WHERE page = 'NextSong'
+QUALIFY row_number() OVER (PARTITION BY CAST(NULLIF(userId, '') AS INTEGER)
+                           ORDER BY ts DESC, firstName DESC NULLS LAST, lastName DESC NULLS LAST,
+                                    gender DESC NULLS LAST, level DESC NULLS LAST) = 1
