@@ -69,7 +69,8 @@ def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songplays rows whose user, song, artist or start time is missing from its dimension."""
     f = star_frames(spark, data_dir)
-    fact = f["songplays"]
+    # Materialised once: its ids are fixed for all four checks, and it is built once.
+    fact = f["songplays"].checkpoint(eager=True)
     parts = [
         orphans(fact, "user_id", f["users"], "user_id", "songplay_id"),
         orphans(fact, "song_id", f["songs"], "song_id", "songplay_id"),
