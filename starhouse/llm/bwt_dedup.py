@@ -267,17 +267,25 @@ def shared_anchors(blocks: DataFrame, cells: int) -> DataFrame:
             anchor, number = anchor[order], number[order]
             distinct, at = np.unique(anchor, return_index=True)
             several = number[at] != number[np.append(at[1:], len(anchor)) - 1] if len(at) else np.zeros(0, bool)
-            cell, low = mixed(distinct) % np.uint64(cells), distinct.astype(np.uint32)
-            out = [(int(c), row["block"], np.sort(low[(cell == c) & ~several]).tobytes(), np.sort(low[(cell == c) & several]).tobytes())
-                   for c in np.unique(cell)]
+            cell, low = (mixed(distinct) % np.uint64(cells)).astype(np.int64), distinct.astype(np.uint32)
+            order = np.lexsort((low, cell))
+            numbers, starts = np.unique(cell[order], return_index=True)
+            out = [(c, row["block"], x[~y].tobytes(), x[y].tobytes()) for c, x, y in zip(
+                numbers.tolist(), np.split(low[order], starts[1:]), np.split(several[order], starts[1:]))]
             yield as_batch(out, ["cell", "block", "once", "shared"], [pa.int32(), pa.int64(), pa.binary(), pa.binary()])
 
     def common(group: pa.Table) -> pa.Table:
         rows = [(r["block"], np.frombuffer(r["once"], np.uint32), np.frombuffer(r["shared"], np.uint32)) for r in group.to_pylist()]
         every, found = np.unique(np.concatenate([x for _, *both in rows for x in both]), return_counts=True)
         several = np.union1d(every[found > 1], np.concatenate([x for _, _, x in rows]))
+
+        def chosen(anchors: np.ndarray) -> np.ndarray:
+            """Looked up one by one, so that the work does not grow with blocks times anchors."""
+            at = np.minimum(np.searchsorted(several, anchors), len(several) - 1)
+            return anchors[several[at] == anchors] if len(several) else anchors[:0]
+
         return pa.table({"block": pa.array([b for b, _, _ in rows], pa.int64()), "anchors": pa.array(
-            [np.intersect1d(np.concatenate([x, y]), several).tobytes() for _, x, y in rows], pa.binary())})
+            [chosen(np.concatenate([x, y])).tobytes() for _, x, y in rows], pa.binary())})
 
     found = blocks.mapInArrow(hashes, ANCHORS).groupBy("cell").applyInArrow(common, "block long, anchors binary")
     return stored(found.groupBy("block").agg(F.collect_list("anchors").alias("anchors")), "shared-anchors")
