@@ -11,6 +11,7 @@ import json
 import os
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,10 @@ from starhouse.llm.tables import corpus_table
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LATIN_WORDS = regex.compile(WORDS).findall
 #: Texts are encoded together until they have this many words, which bounds a task's memory.
-WORDS_AT_ONCE = 1_000_000
+WORDS_AT_ONCE = 200_000
+#: Words that the tokenizer encodes in one call, and words after which a table is started anew.
+ENCODED_AT_ONCE = 10_000
+TABLE_WORDS = 300_000
 
 
 class WordTable:
@@ -55,12 +59,14 @@ class WordTable:
         return [w for part in self.around.split(text) for w in ([part] if part in self.special else self.split(part))]
 
     def encode_new(self) -> None:
-        new = list(self.numbers)[len(self.starts) - 1:]
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32, lengths.sum())])
-            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+        ids, lengths = [self.ids], []
+        new = islice(self.numbers, len(self.starts) - 1, None)
+        while words := list(islice(new, ENCODED_AT_ONCE)):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+            lengths += map(len, found)
+        self.ids = np.concatenate(ids)
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths, dtype=np.int64)])
 
     def encode(self, texts: list[str]) -> pa.Array:
         """A list of ids per text."""
@@ -88,12 +94,12 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def slices(texts: list[str]) -> Iterator[list[str]]:
+def slices(texts: pa.Array) -> Iterator[list[str]]:
     """Runs of texts of about WORDS_AT_ONCE words (counted as four characters each)."""
     held, size = [], 0
-    for t in texts:
-        held.append(t)
-        size += len(t) // 4
+    for text in texts:
+        held.append(text.as_py() or "")
+        size += len(held[-1]) // 4
         if size >= WORDS_AT_ONCE:
             yield held
             held, size = [], 0
@@ -110,8 +116,11 @@ def encode(text: Column, definition: str) -> Column:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         tokenizer = load_tokenizer(definition)
         for batch in batches:
-            table = WordTable(tokenizer)
-            parts = [table.encode(texts) for texts in slices([t or "" for t in batch.to_pylist()])]
+            table, parts = WordTable(tokenizer), []
+            for texts in slices(batch):
+                parts.append(table.encode(texts))
+                if len(table.numbers) > TABLE_WORDS:
+                    table = WordTable(tokenizer)
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return ids(text.cast("string"))
