@@ -1,7 +1,7 @@
 """URL filters: rules first, then a naive Bayes classifier over the words of a URL.
 
-Host names run words together, as in ``cheappills``.  The unigram counts of all URL parts
-tell how to split them: Viterbi picks the split with the most likely words.  A multinomial
+Host names run words together, as in ``cheappills``.  How many hosts use each URL part tells
+how to split them: Viterbi picks the split with the most likely words.  A multinomial
 naive Bayes model then scores the words of host and path.  It is trained on the same URLs,
 where those that hold one of a few telling words serve as examples of unwanted ones.
 
@@ -69,12 +69,16 @@ def url_parts(host: Column, path: Column) -> Column:
 
 
 def segmented(parts: DataFrame) -> DataFrame:
-    """For rows of (part, n), how often each distinct URL part occurs: (part, words), its most likely split."""
+    """For rows of (part, n), how many hosts use each URL part: (part, words), its most likely split.
+
+    What only one host uses may be a name without words of its own, so it counts as unknown,
+    the less likely the longer it is."""
     total = parts.agg(F.sum("n")).first()[0] or 1
     inside = F.flatten(F.transform(F.sequence(F.lit(0), F.length("part") - 1), lambda i: F.transform(
         F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("part") - i)),
         lambda n: F.struct(i.alias("at"), F.substring("part", i + 1, n).alias("word")))))
-    words = parts.select(F.col("part").alias("word"), F.log(F.col("n") / total).alias("score"))
+    words = parts.select(F.col("part").alias("word"), F.when(F.col("n") > 1, F.log(F.col("n") / total)).otherwise(
+        math.log(10 / total) - F.length("part") * math.log(10)).alias("score"))
     found = (parts.select("part", F.explode(inside).alias("x")).select("part", "x.*").join(words, "word")
              .groupBy("part").agg(F.collect_list(F.struct("at", "word", "score")).alias("found")))
 
@@ -87,7 +91,7 @@ def segmented(parts: DataFrame) -> DataFrame:
 
 
 def viterbi(part: str, found: list[dict]) -> list[str]:
-    """The split of ``part`` into known words with the highest sum of scores; the part itself is no longer than it is known."""
+    """The split of ``part`` into known words with the highest sum of scores."""
     best: dict[int, tuple[float, tuple[str, ...]]] = {0: (0.0, ())}
     for x in sorted(found, key=lambda x: (x["at"], x["word"])):
         if x["at"] in best:
@@ -99,10 +103,11 @@ def viterbi(part: str, found: list[dict]) -> list[str]:
 
 
 def part_scores(urls: DataFrame, unwanted: Sequence[str] = UNWANTED) -> tuple[DataFrame, float]:
-    """Naive Bayes over URLs of (key, parts): (part, score), the log odds of unwanted to wanted that a part adds,
+    """Naive Bayes over URLs of (key, host, parts): (part, score), the log odds of unwanted to wanted that a part adds,
     and the log odds before any part is seen."""
     exploded = urls.select("key", F.explode("parts").alias("part"))
-    words = stored(segmented(exploded.groupBy("part").agg(F.count(F.lit(1)).alias("n"))), "url-words")
+    used = urls.select("host", F.explode("parts").alias("part")).distinct()
+    words = stored(segmented(used.groupBy("part").agg(F.count(F.lit(1)).alias("n"))), "url-words")
     telling = words.select("part", F.arrays_overlap("words", F.array(*map(F.lit, unwanted))).alias("told"))
     marked = exploded.join(telling, "part").groupBy("key").agg(F.max("told").alias("bad"), F.collect_list("part").alias("parts"))
     by_class = stored(marked.select(F.explode("parts").alias("part"), "bad").groupBy("part").agg(
