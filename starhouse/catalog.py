@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.plans import approximate, ingest, learning, maintenance, quality, reports, star
+from starhouse.plans import approximate, ingest, learning, maintenance, quality, raw_etl, reports, star
 from starhouse.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -28,6 +28,7 @@ _MODULES = {
               "registration_cohort_retention", "listening_seconds_daily", "artist_month_rollup",
               "page_daily_counts", "error_rate_daily", "guest_activity_daily", "favorite_artist",
               "cancelled_listeners", "artist_listener_overlap", "song_feedback", "ad_load_daily", "top_songs_by_region"],
+    raw_etl: ["raw_files_etl_run"],
     ingest: ["log_files_load", "song_files_load", "log_files_validated_load", "song_files_validated_load",
              "log_line_quarantine", "song_doc_quarantine", "incremental_log_load", "late_event_report",
              "song_doc_key_drift"],

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from starhouse.schemas import NARROW_DECIMAL, PLAY_PAGE
 
 __all__ = [
-    "epoch", "epoch_millis", "narrow_decimal", "convert", "strict",
+    "epoch", "epoch_millis", "valid_millis", "narrow_decimal", "convert", "strict",
     "too_wide", "fit_width", "require", "upper_key", "hour_of", "day_of", "week_of",
     "month_of", "year_of", "weekday_of", "is_play", "region_of",
     "platform_of", "PLATFORMS", "format_ts",
@@ -33,6 +33,11 @@ def epoch_millis(c: Column) -> Column:
 
 
 
+def valid_millis(ms: Column) -> Column:
+    """Epoch milliseconds of the years 1 to 9999; NULL beyond them."""
+    return F.when(ms.between(-62_135_596_800_000, 253_402_300_799_999), ms)
+
+
 def format_ts(ts: Column) -> Column:
     """Text form of a timestamp used in audit reports."""
     return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSS")
@@ -61,9 +66,9 @@ def convert(c: Column, source: T.DataType, target: T.DataType) -> tuple[Column,
     raw = _blank_to_null(c, source)
     if isinstance(target, T.TimestampNTZType):
         if isinstance(source, (T.LongType, T.IntegerType)):
-            ms = raw.cast(T.LongType())
+            ms = valid_millis(raw.cast(T.LongType()))
         else:
-            ms = raw.try_cast(T.DecimalType(38, 6)).try_cast(T.LongType())
+            ms = valid_millis(raw.try_cast(T.DecimalType(38, 6)).try_cast(T.LongType()))
         value = F.when(ms.isNotNull(), epoch_millis(ms))
         bad = raw.isNotNull() & ms.isNull()
         return value, bad
@@ -142,9 +147,9 @@ def is_play(page: Column) -> Column:
 
 
 def region_of(location: Column) -> Column:
-    """Text after the last ', ' of a location, trimmed; the whole trimmed text without one."""
+    """Text after the last ', ' of a location, without white space around it; the whole text without one."""
     last = F.substring_index(location, ", ", -1)
-    return F.trim(last)
+    return F.regexp_replace(last, r"^\s+|\s+$", "")
 
 
 # Device platforms read from the user agent: substring searched (case-sensitive, in this

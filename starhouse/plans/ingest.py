@@ -23,11 +23,11 @@ from starhouse.sources.incremental import LogFileLoader
 
 # Staging tables of the validated loads carry where each row came from.
 STG_EVENTS_LINES = TableSpec(
-    "stg_events_lines",
+    "stg_events",
     T.StructType([T.StructField("src_file", T.StringType()), T.StructField("line_no", T.LongType())]
                  + STG_EVENTS.schema.fields))
 STG_SONGS_FILES = TableSpec(
-    "stg_songs_files", T.StructType([T.StructField("src_file", T.StringType())] + STG_SONGS.schema.fields))
+    "stg_songs", T.StructType([T.StructField("src_file", T.StringType())] + STG_SONGS.schema.fields))
 LOG_QUARANTINE = TableSpec(
     "log_line_quarantine",
     T.StructType([T.StructField("src_file", T.StringType()), T.StructField("line_no", T.LongType()),
@@ -49,7 +49,9 @@ def _load_all_or_nothing(wh: Warehouse, rows: DataFrame, spec: TableSpec) -> Dat
     wh.create(spec)
     try:
         wh.append(rows, spec)
-    except Exception as e:  # the whole load was rejected; nothing was committed
+    except Exception as e:
+        if "USER_RAISED_EXCEPTION" not in str(e):  # not a check of the load itself, but a real failure
+            raise
         log.warning("load into %s rejected, table unchanged: %s", spec.name, str(e).splitlines()[0])
     return wh.read(spec)
 

@@ -53,7 +53,7 @@ class LogFileLoader:
         if max_files is not None:
             batch = batch.limit(max_files)
         last = self.ledger().agg(F.max("batch_id")).first()[0]
-        batch_id, attempt = (last or 0) + 1, uuid.uuid4().hex
+        batch_id, attempt = (last or 0) + 1, f"a{uuid.uuid4().hex}"
         folder = f"batch_id={batch_id}/attempt={attempt}"
         files_path = f"{self.root}/work/{folder}"
         batch.write.parquet(files_path)

@@ -4,9 +4,8 @@ key name, strict (all or nothing) or assessed per line / per file.
 Each text is parsed once into a VARIANT (``try_parse_json``) and every column is
 extracted from it with ``try_variant_get``; conversions then follow the staging rules
 of :mod:`starhouse.sources.staging`.  A text counts as JSON only when it parses to a
-single object.  Keys are case-sensitive, a missing key gives NULL, extra keys are
-ignored and ``\\u`` escapes equal the raw letters.  A line holding two objects parses
-as its first object only (a limit of the JSON parser).
+single object and holds nothing after it.  Keys are case-sensitive, a missing key gives
+NULL, extra keys are ignored and ``\\u`` escapes equal the raw letters.
 """
 
 from __future__ import annotations
@@ -15,19 +14,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starhouse.functions.columns import convert, epoch_millis, fit_width, strict
+from starhouse.functions.columns import convert, epoch_millis, fit_width, strict, valid_millis
 from starhouse.schemas import STG_EVENTS, STG_SONGS, TableSpec
 from starhouse.sources.staging import stage_checked
 
+
 def is_blank(text: Column) -> Column:
     """Empty after removing leading and trailing white space."""
     return F.regexp_replace(text, r"^\s+|\s+$", "") == ""
 
 
 def parsed(text: Column) -> Column:
-    """The text as a VARIANT when it is one JSON object, else NULL."""
-    v = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
+    """The text as a VARIANT when it is one JSON object, else NULL.
+
+    The parser stops after the first value it reads.  So the text is parsed inside an array,
+    which then must have one element, and inside an object, whose last key must be reached."""
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')))
+    value = F.try_variant_get(held, "$.value", "variant")
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone & (F.try_variant_get(held, "$.end", "int") == 1) & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def key_path(name: str) -> str:
@@ -147,7 +153,7 @@ def event_delays(lines: DataFrame) -> DataFrame:
     delay in seconds between the event and the arrival of its file."""
     v = parsed(F.col("line"))
     ts_text = F.try_variant_get(v, "$['ts']", "string")
-    ms = ts_text.try_cast(T.DecimalType(38, 6)).try_cast(T.LongType())
+    ms = valid_millis(ts_text.try_cast(T.DecimalType(38, 6)).try_cast(T.LongType()))
     d = lines.select(F.col("arrived"), ms.alias("ts_ms")).where(F.col("ts_ms").isNotNull())
     delay = (F.unix_micros(F.col("arrived")) - F.col("ts_ms") * 1000) / F.lit(1_000_000.0)
     return d.select(epoch_millis(F.col("ts_ms")).alias("t"), delay.alias("delay_seconds"))

@@ -16,17 +16,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet input table.  An input split into fewer scan partitions than the
-    session has cores (one small file, one row group) is spread round-robin so its
-    per-row work runs on every core; inputs of many files are left as scanned, so no
-    shuffle is added at scale.  Filters and column pruning still reach the scan."""
-    df = spark.read.parquet(table_path(data_dir, name))
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (remote clients) keep the scan as is
-        return df
-    return df.repartition(cores) if scanned < cores else df
+    """A Parquet input table, as scanned; filters and column pruning reach the scan."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def activity_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,8 +56,8 @@ def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
     streamed from its folder with a name filter, a table stored as a folder of part
     files from that folder."""
     path = tables.table_path(data_dir, name)
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(jvm_path).isFile():
         return data_dir, f"{name}.parquet"
     return path, "*.parquet"
 
@@ -123,7 +123,8 @@ def run_songplays(events: DataFrame, songs: DataFrame, root: str) -> BatchSink:
 def streaming_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songplays built from a folder's app events read as a stream."""
     root = fresh_folder(spark, "songplays_stream")
-    sink = run_songplays(event_stream(spark, *table_source(spark, data_dir, tables.ACTIVITY_LOG)), star.staged_songs(spark, data_dir), root)
+    sink = run_songplays(event_stream(spark, *table_source(spark, data_dir, tables.ACTIVITY_LOG)),
+                         star.staged_songs(spark, data_dir).checkpoint(eager=True), root)
     return sink.read(spark, "songplays", SONGPLAYS_DDL).drop("batch_id")
 
 

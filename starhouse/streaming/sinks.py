@@ -35,7 +35,13 @@ class BatchSink:
             raise
 
     def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
-        return not self._commits(spark).where(F.col("batch_id") == batch_id).isEmpty()
+        """Looks at the marker folder of this batch only."""
+        try:
+            return not spark.read.schema(COMMITS_SCHEMA).parquet(f"{self.root}/_commits/of={batch_id}").isEmpty()
+        except Exception as e:
+            if _missing(e):
+                return False
+            raise
 
     def write(self, outputs: dict[str, DataFrame], batch_id: int, high_from: tuple[str, str] | None = None,
               high_default: int | None = None) -> None:
@@ -46,7 +52,7 @@ class BatchSink:
         spark = next(iter(outputs.values())).sparkSession
         if self.is_committed(spark, batch_id):
             return
-        attempt = uuid.uuid4().hex
+        attempt = f"a{uuid.uuid4().hex}"  # with a letter first, or a folder name may be read as a number
         folders = {}
         for name, df in outputs.items():
             folders[name] = f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}"
@@ -57,7 +63,7 @@ class BatchSink:
             written = spark.read.parquet(folders[name]).agg(F.max(column)).first()[0]
             high = high_default if written is None else written
         spark.createDataFrame([(batch_id, attempt, high)], COMMITS_SCHEMA).coalesce(1) \
-             .write.mode("append").parquet(f"{self.root}/_commits")
+             .write.mode("append").parquet(f"{self.root}/_commits/of={batch_id}")
 
     def read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         """Committed rows of one output, with their ``batch_id``."""

@@ -8,8 +8,11 @@ from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from starhouse.schemas import STG_EVENTS
+from starhouse.plans import ingest, raw_etl
+from starhouse.plans.warehouse import Warehouse
+from starhouse.schemas import ALL_TABLES, STG_EVENTS, STG_SONGS
 from starhouse.sources import json_files as jf
 from starhouse.sources.incremental import LogFileLoader
 
@@ -153,3 +156,29 @@ def test_log_folder_fails_as_a_whole(spark, tmp_path):
     (tmp_path / "d" / "a.jsonl").write_text(good_event() + "\n" + good_event(userId="u1") + "\n")
     with pytest.raises(PySparkException):
         jf.load_log_folder(spark, str(tmp_path), PATHS).collect()
+
+
+@pytest.mark.parametrize("line, reason", [
+    ('{"ts": 1}{"ts": 2}', "not_json"), ('{"ts": 1} rest', "not_json"), ('{"ts": 1}]', "not_json"), ('{"ts": 1}, {"ts": 2}', "not_json"),
+    ('[{"ts": 1}]', "not_json"), (good_event(ts=99999999999999999), "bad_value"), ("  " + good_event() + " ", None)])
+def test_a_line_is_one_object_with_a_possible_time(spark, line, reason):
+    lines = spark.createDataFrame([("f", 1, dt.datetime(2026, 1, 1), line)], "src_file string, line_no bigint, arrived timestamp, line string")
+    assert [r.reason for r in jf.assess_log_lines(lines, PATHS).collect()] == [reason]
+    assert jf.event_delays(lines).count() == (reason is None)
+
+
+def test_real_failures_are_not_taken_for_rejected_input(spark):
+    """A division by zero is no rejection; only bad data leaves the table unchanged."""
+    rows = spark.range(1).select(*[F.expr("1 / (id - id)").cast("string").cast(f.dataType).alias(f.name) for f in STG_SONGS.schema.fields])
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        ingest._load_all_or_nothing(Warehouse.open(spark), rows, STG_SONGS)
+
+
+def test_raw_files_to_report_twice(spark, sf0001):
+    first = raw_etl.raw_files_etl_run(spark, sf0001, "raw_twice").collect()
+    wh = Warehouse.open(spark, "raw_twice")
+    counts = [wh.count(t) for t in ALL_TABLES]
+    assert raw_etl.raw_files_etl_run(spark, sf0001, "raw_twice").collect() == first
+    assert [wh.count(t) for t in ALL_TABLES] == counts and all(counts)
+    reset = raw_etl.reset_tables(wh).collect()
+    assert [(r.rows_before, r.rows_after) for r in reset] == [(n, 0) for n in counts]
