@@ -66,13 +66,26 @@ def with_surrogate_ids(df: DataFrame, name: str, offset: Column | int = 0) -> Da
 
     The id is ``offset`` plus Spark's partition-prefixed row id, so it needs no
     shuffle and no single task; ids are unique but not dense.  Store the result once
-    (the ids are fixed from then on) and continue an appended batch above the stored
-    maximum.
+    (the ids are fixed from then on); :func:`dense_ids` then closes the gaps.
     """
     off = offset if isinstance(offset, Column) else F.lit(offset)
     return df.select((F.monotonically_increasing_id() + off.cast("bigint")).alias(name), "*")
 
 
+def partition_offsets(ids: DataFrame, row_id: Column) -> DataFrame:
+    """Per partition (``_p``) of partition-prefixed ids, the rows in those before it (``_off``)."""
+    counts = ids.groupBy(F.shiftright(row_id, 33).alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))
+    return counts.select("_p", F.coalesce(before, F.lit(0)).alias("_off"))
+
+
+def dense_ids(stored: DataFrame, name: str, start: int = 0) -> DataFrame:
+    """Stored rows with partition-prefixed ids, renumbered ``start``, ``start`` + 1, ...
+    The broadcast offsets have one row per partition."""
+    part, local = F.shiftright(F.col(name), 33), F.col(name).bitwiseAND(F.lit((1 << 33) - 1))
+    joined = stored.join(F.broadcast(partition_offsets(stored, F.col(name))), part == F.col("_p"))
+    return joined.select(*[(F.col("_off") + local + start).alias(c) if c == name else F.col(c) for c in stored.columns])
+
 
 def with_positions(df: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number rows 1, 2, ... in ``order`` over the whole DataFrame, on the JVM.
@@ -84,9 +97,7 @@ def with_positions(df: DataFrame, order: Sequence[str | Column], name: str) -> D
     sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     part = F.shiftright(F.col("_mid"), 33)
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    counts = sorted_rows.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
-    before = F.sum("_n").over(Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.select("_p", F.coalesce(before, F.lit(0)).alias("_off"))
+    offsets = partition_offsets(sorted_rows, F.col("_mid"))
     joined = sorted_rows.join(F.broadcast(offsets), part == F.col("_p"))
     return joined.select(*df.columns, (F.col("_off") + local + 1).alias(name))
 

@@ -65,9 +65,11 @@ def approx_top_titles(spark: SparkSession, data_dir: str, min_share: float = 0.0
 def stratified_play_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
                            seed: int = 42) -> DataFrame:
     """About ``fraction`` of the plays of every level, each play kept independently with
-    that probability (so each level, NULL included, is sampled at the same rate)."""
+    that probability (so each level, NULL included, is sampled at the same rate).  The
+    choice hangs on the seed and on the row's place in its file, not on partitions."""
     a = tables.activity_log(spark, data_dir)
-    return a.where(is_play(F.col("page"))).where(F.rand(seed) < F.lit(fraction))
+    place = F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index"), F.lit(seed))
+    return a.where(is_play(F.col("page")) & (F.pmod(place, F.lit(1_000_000)) < F.lit(round(fraction * 1_000_000))))
 
 
 __all__ = ["approx_listeners_per_song", "approx_session_length_quantiles", "approx_top_titles",

@@ -64,10 +64,11 @@ def recommend(train: DataFrame, catalog: DataFrame, k: int = 10, gain: float = A
     starts = placed.groupBy("artist_id").agg(F.min("_pos").alias("_first"))
     by_artist = placed.join(starts, "artist_id").withColumn("a_rank", F.col("_pos") - F.col("_first") + 1)
     by_all = with_positions(song_pop.select("song_id", "pop"), [F.col("pop").desc(), "song_id"], "g_rank")
-    heard = train.join(songs, "song_id").select("uid", "song_id", "artist_id")
-    played = heard.select("uid", "song_id").distinct()
+    # Plays are counted per listener and song first, so a hit song joins one row per listener.
+    heard = train.groupBy("uid", "song_id").agg(F.count(F.lit(1)).alias("n")).join(songs, "song_id")
+    played = heard.select("uid", "song_id")
     per_artist = heard.groupBy("uid", "artist_id").agg(
-        F.count(F.lit(1)).alias("ua_plays"), F.count_distinct("song_id").alias("ua_songs"))
+        F.sum("n").alias("ua_plays"), F.count(F.lit(1)).cast("int").alias("ua_songs"))
     per_user = per_artist.groupBy("uid").agg(F.sum("ua_plays").alias("u_plays"), F.sum("ua_songs").alias("u_songs"))
     from_artists = (per_artist.select("uid", "artist_id", F.explode(F.sequence(F.lit(1), F.col("ua_songs") + k)).alias("a_rank"))
                               .join(by_artist.select("artist_id", "a_rank", "song_id"), ["artist_id", "a_rank"])
@@ -219,6 +220,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     ranks with ``checkpoint()``, which keeps every plan one step deep and recoverable,
     and runs one aggregate for its change and the next dangling mass."""
     n = nodes.count()
+    if n == 0:
+        return nodes.select(F.col("node").alias("artist"), F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("out_weight"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")) \
                  .checkpoint(eager=True)
@@ -239,6 +242,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
         ranks = new
         if delta < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_iter} iterations")
     return ranks.join(out_w.withColumnRenamed("src", "node"), "node", "left").select(
         F.col("node").alias("artist"), "rank", F.coalesce("out_weight", F.lit(0)).cast("bigint").alias("out_weight"))
 

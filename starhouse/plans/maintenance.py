@@ -125,7 +125,7 @@ def export_by_month(fact: DataFrame, path: str) -> None:
     over many tasks instead of one, and each task writes a narrow, sorted time range."""
     with_parts = fact.withColumn("year", year_of(F.col("start_time"))).withColumn("month", month_of(F.col("start_time")))
     (with_parts.repartitionByRange("year", "month", "start_time")
-               .sortWithinPartitions("start_time")
+               .sortWithinPartitions("year", "month", "start_time")
                .write.partitionBy("year", "month").mode("errorifexists").parquet(path))
 
 
@@ -139,8 +139,8 @@ def songplays_partitioned_export(spark: SparkSession, data_dir: str) -> DataFram
 
 
 # Layout used for co-located joins: both sides bucketed and sorted on song_id.  The main
-# fact is not stored this way: a bucketed write sends each bucket through one task, so a
-# song with a large share of all plays would make that task write its whole share.
+# fact is not stored this way: a join on it reads each bucket in one task, so a song with a
+# large share of all plays would make that task read its whole share.
 SONGPLAYS_BY_SONG = dataclasses.replace(SONGPLAYS, name="songplays_by_song", bucket_by=("song_id",),
                                         sort_by=("song_id",))
 SONGS_BY_SONG = dataclasses.replace(SONGS, name="songs_by_song", bucket_by=("song_id",))
@@ -160,7 +160,7 @@ def bucketed_song_join(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.open(spark)
     events = star.staged_events(spark, data_dir, plays_only=True)
     songs = star.staged_songs(spark, data_dir)
-    wh.append(star.build_songplays(events, songs), SONGPLAYS_BY_SONG)
+    wh.append_with_ids(lambda start: star.build_songplays(events, songs, start), SONGPLAYS_BY_SONG, "songplay_id")
     wh.append(star.build_songs(songs), SONGS_BY_SONG)
     return co_located_song_join(wh.read(SONGPLAYS_BY_SONG), wh.read(SONGS_BY_SONG))
 
@@ -184,35 +184,6 @@ def songplays_time_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return time_range(spark.read.parquet(path), RANGE_FROM, RANGE_TO)
 
 
-# Enriched songplays rows without their ids, in DuckDB SQL over the input tables.
-ENRICHED_ROWS_SQL = """
-WITH fact AS (
-  SELECT a.ts, CAST(NULLIF(a.userId, '') AS INTEGER) AS user_id, a.level, s.song_id, s.artist_id
-  FROM activity_log a JOIN song_catalog s
-    ON upper(replace(a.song, 'ß', 'ss')) = upper(replace(s.title, 'ß', 'ss'))
-   AND CAST(CAST(a.length AS VARCHAR) AS DECIMAL(18,5)) = CAST(CAST(s.duration AS VARCHAR) AS DECIMAL(18,5))
-  WHERE a.page = 'NextSong'),
-users AS (
-  SELECT CAST(NULLIF(userId, '') AS INTEGER) AS user_id, firstName, lastName, level FROM activity_log
-  WHERE page = 'NextSong'
-  QUALIFY row_number() OVER (PARTITION BY CAST(NULLIF(userId, '') AS INTEGER)
-                             ORDER BY ts DESC, firstName DESC NULLS LAST, lastName DESC NULLS LAST,
-                                      gender DESC NULLS LAST, level DESC NULLS LAST) = 1),
-artists AS (
-  SELECT artist_id, artist_name FROM song_catalog
-  QUALIFY row_number() OVER (PARTITION BY artist_id ORDER BY year IS NULL DESC, year DESC,
-          artist_name DESC NULLS LAST, artist_location DESC NULLS LAST,
-          CAST(CAST(artist_latitude AS VARCHAR) AS DECIMAL(18,5)) DESC NULLS LAST,
-          CAST(CAST(artist_longitude AS VARCHAR) AS DECIMAL(18,5)) DESC NULLS LAST) = 1)
-SELECT make_timestamp(f.ts * 1000) AS start_time, f.user_id, f.level, f.song_id, f.artist_id,
-       u.firstName AS first_name, u.lastName AS last_name, u.level AS user_level, a.artist_name,
-       CAST(hour(make_timestamp(f.ts * 1000)) AS INTEGER) AS hour,
-       CAST(dayofweek(make_timestamp(f.ts * 1000)) AS INTEGER) AS weekday,
-       CAST(weekofyear(make_timestamp(f.ts * 1000)) AS INTEGER) AS week
-FROM fact f LEFT JOIN users u USING (user_id) LEFT JOIN artists a USING (artist_id)
-"""
-
-
 def enrich_songplays(fact: DataFrame, users: DataFrame, artists: DataFrame, time: DataFrame) -> DataFrame:
     """Fact rows left-joined to users, artists and time.  Spark broadcasts a dimension
     only when adaptive execution measures it under the broadcast threshold."""

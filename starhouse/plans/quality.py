@@ -26,16 +26,16 @@ from starhouse.sources import tables
 from starhouse.sources.staging import stage_events, stage_songs
 
 
-def star_frames(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def star_frames(spark: SparkSession, data_dir: str, guarded: bool = True) -> dict[str, DataFrame]:
     """Staged inputs and the five star tables of a folder, as lazy DataFrames."""
     events = star.staged_events(spark, data_dir)
     play_events = star.staged_events(spark, data_dir, plays_only=True)
     songs = star.staged_songs(spark, data_dir)
     return {
         "stg_events": events, "stg_songs": songs,
-        "users": star.build_users(play_events), "artists": star.build_artists(songs),
-        "time": star.build_time(events), "songs": star.build_songs(songs),
-        "songplays": star.build_songplays(play_events, songs),
+        "users": star.build_users(play_events, guarded), "artists": star.build_artists(songs, guarded),
+        "time": star.build_time(events, guarded), "songs": star.build_songs(songs, guarded),
+        "songplays": star.build_songplays(play_events, songs, guarded=guarded),
     }
 
 
@@ -59,8 +59,8 @@ def warehouse_etl_run(spark: SparkSession, data_dir: str, database: str | None =
 
 
 def primary_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Declared key values occurring more than once in each star table."""
-    f = star_frames(spark, data_dir)
+    """Declared key values occurring more than once in each star table, NULL included."""
+    f = star_frames(spark, data_dir, guarded=False)
     parts = [duplicate_keys(f[spec.name], spec.name, spec.key[0])
              for spec in (USERS, ARTISTS, SONGS, TIME, SONGPLAYS)]
     return reduce(DataFrame.unionByName, parts)
@@ -70,7 +70,7 @@ def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songplays rows whose user, song, artist or start time is missing from its dimension."""
     f = star_frames(spark, data_dir)
     # Materialised once: its ids are fixed for all four checks, and it is built once.
-    fact = f["songplays"].checkpoint(eager=True)
+    fact = f["songplays"].select("songplay_id", "user_id", "song_id", "artist_id", "start_time").checkpoint(eager=True)
     parts = [
         orphans(fact, "user_id", f["users"], "user_id", "songplay_id"),
         orphans(fact, "song_id", f["songs"], "song_id", "songplay_id"),

@@ -321,9 +321,14 @@ def cancelled_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     cancels = e.where(F.col("page") == "CancelConfirm").groupBy("uid").agg(
         F.min(F.struct("ts", "level")).alias("_c"))
     cancels = cancels.select("uid", F.col("_c.ts").alias("cancel_ms"), F.col("_c.level").alias("level"))
-    before = e.join(cancels.select("uid", "cancel_ms"), "uid").where(F.col("ts") < F.col("cancel_ms"))
-    act = before.groupBy("uid").agg(F.count_distinct("day").alias("days_active"),
-                                    F.count(F.when(F.col("play"), 1)).alias("plays"))
+    cancels = cancels.withColumn("cancel_day", F.to_date(epoch_millis(F.col("cancel_ms"))))
+    # Whole days are counted before they meet the cancellations; single events only for its day.
+    plays = F.count(F.when(F.col("play"), 1)).alias("plays")
+    days = e.groupBy("uid", "day").agg(plays).join(cancels.select("uid", "cancel_day"), "uid").where(F.col("day") < F.col("cancel_day"))
+    last = (e.join(cancels.select("uid", F.col("cancel_day").alias("day"), "cancel_ms"), ["uid", "day"])
+             .where(F.col("ts") < F.col("cancel_ms")).groupBy("uid", "day").agg(plays))
+    act = days.select("uid", "plays").unionByName(last.select("uid", "plays")).groupBy("uid").agg(
+        F.count(F.lit(1)).alias("days_active"), F.sum("plays").alias("plays"))
     return cancels.join(act, "uid", "left").select(
         F.col("uid").alias("user_id"), epoch_millis(F.col("cancel_ms")).alias("cancel_time"), "level",
         F.coalesce("days_active", F.lit(0)).alias("days_active"), F.coalesce("plays", F.lit(0)).alias("plays"))
@@ -353,14 +358,17 @@ def song_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
                   upper_key(F.col("song")).alias("title"), upper_key(F.col("artist")).alias("artist_key"))
           .withColumn("is_play", is_play(F.col("page")) & F.col("title").isNotNull())
           .withColumn("_bucket", time_bucket(epoch_millis(F.col("ts")))))
-    credited = last_value_before(e, ["sessionId"], ["ts", "itemInSession"], ["title", "artist_key"], "is_play", "_bucket")
+    credited = last_value_before(e, ["sessionId"], ["ts", "itemInSession", "page", "title", "artist_key"], ["title", "artist_key"], "is_play", "_bucket")
     plays = e.where("is_play").groupBy("title", "artist_key").agg(F.count(F.lit(1)).alias("plays"))
     fb = (credited.where(F.col("page").isin(*FEEDBACK_PAGES) & F.col("last_title").isNotNull())
                   .groupBy(F.col("last_title").alias("title"), F.col("last_artist_key").alias("artist_key"))
                   .agg(F.count(F.when(F.col("page") == "ThumbsUp", 1)).alias("thumbs_up"),
                        F.count(F.when(F.col("page") == "ThumbsDown", 1)).alias("thumbs_down"),
                        F.count(F.when(F.col("page") == "AddToPlaylist", 1)).alias("playlist_adds")))
-    j = plays.join(fb, ["title", "artist_key"], "full").fillna(0, subset=["plays", "thumbs_up", "thumbs_down", "playlist_adds"])
+    fb = fb.withColumnsRenamed({"title": "fb_title", "artist_key": "fb_artist"})
+    same = (F.col("title") == F.col("fb_title")) & F.col("artist_key").eqNullSafe(F.col("fb_artist"))
+    j = plays.join(fb, same, "full").withColumns({
+        "title": F.coalesce("title", "fb_title"), "artist_key": F.coalesce("artist_key", "fb_artist")}).fillna(0, subset=["plays", "thumbs_up", "thumbs_down", "playlist_adds"])
     votes = F.col("thumbs_up") + F.col("thumbs_down")
     return j.select("title", F.col("artist_key").alias("artist"), "plays", "thumbs_up", "thumbs_down", "playlist_adds",
                     F.when(votes > 0, F.col("thumbs_up") / votes).alias("approval"))

@@ -1,6 +1,6 @@
 -- registration-month cohorts and their playing listeners per month
 WITH e AS (SELECT TRY_CAST(NULLIF(userId, '') AS INTEGER) AS uid, ts, registration, page FROM activity_log),
-first AS (SELECT uid, arg_min(registration, (ts, registration)) AS reg FROM e WHERE uid IS NOT NULL GROUP BY uid),
+first AS (SELECT uid, arg_min({'reg': registration}, (ts, registration IS NOT NULL, registration)).reg AS reg FROM e WHERE uid IS NOT NULL GROUP BY uid),
 c AS (SELECT uid, strftime(make_timestamp(CAST(CAST(reg AS DECIMAL(38,6)) AS BIGINT) * 1000), '%Y-%m') AS cohort_month
       FROM first WHERE reg IS NOT NULL),
 a AS (SELECT DISTINCT uid, strftime(make_timestamp(ts * 1000), '%Y-%m') AS activity_month

@@ -5,7 +5,7 @@ e AS (SELECT sessionId, ts, itemInSession, page, upper(replace(song, 'ß', 'ss')
              page = 'NextSong' AND song IS NOT NULL AS is_play
       FROM d WHERE page IN ('NextSong', 'ThumbsUp', 'ThumbsDown', 'AddToPlaylist')),
 c AS (SELECT *, last(CASE WHEN is_play THEN {'t': title, 'a': artist_key} END IGNORE NULLS)
-                  OVER (PARTITION BY sessionId ORDER BY ts, itemInSession ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lp
+                  OVER (PARTITION BY sessionId ORDER BY ts, itemInSession, page, title NULLS FIRST, artist_key NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lp
       FROM e),
 plays AS (SELECT title, artist_key, count(*) AS plays FROM e WHERE is_play GROUP BY ALL),
 fb AS (SELECT lp.t AS title, lp.a AS artist_key,

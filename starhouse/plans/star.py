@@ -36,8 +36,11 @@ from starhouse.sources.staging import stage_events, stage_songs
 from starhouse.plans.warehouse import Warehouse
 
 
-def _guard(spec: TableSpec, cols: dict[str, Column]) -> list[Column]:
-    """Apply a table's required-column and width guards to its output columns."""
+def _guard(spec: TableSpec, cols: dict[str, Column], guarded: bool = True) -> list[Column]:
+    """Apply a table's required-column and width guards to its output columns; without
+    ``guarded`` only their types, so that audits see the rows that a load would refuse."""
+    if not guarded:
+        return [cols[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields]
     out = []
     for f in spec.schema.fields:
         c = cols[f.name]
@@ -50,16 +53,16 @@ def _guard(spec: TableSpec, cols: dict[str, Column]) -> list[Column]:
     return out
 
 
-def build_users(events: DataFrame) -> DataFrame:
+def build_users(events: DataFrame, guarded: bool = True) -> DataFrame:
     latest = latest_per_key(plays(events), ["userId"], [F.col("ts")],
                             ["firstName", "lastName", "gender", "level"])
     return latest.select(*_guard(USERS, {
         "user_id": F.col("userId"), "first_name": F.col("firstName"),
         "last_name": F.col("lastName"), "gender": F.col("gender"), "level": F.col("level"),
-    }))
+    }, guarded))
 
 
-def build_artists(songs: DataFrame) -> DataFrame:
+def build_artists(songs: DataFrame, guarded: bool = True) -> DataFrame:
     year = F.col("year")
     latest = latest_per_key(songs, ["artist_id"], [year.isNull(), year],
                             ["artist_name", "artist_location", "artist_latitude", "artist_longitude"])
@@ -68,7 +71,7 @@ def build_artists(songs: DataFrame) -> DataFrame:
         "location": F.col("artist_location"),
         "latitude": narrow_decimal(F.col("artist_latitude")),
         "longitude": narrow_decimal(F.col("artist_longitude")),
-    }))
+    }, guarded))
 
 
 def time_parts(ts: Column) -> dict[str, Column]:
@@ -78,17 +81,17 @@ def time_parts(ts: Column) -> dict[str, Column]:
     }
 
 
-def build_time(events: DataFrame) -> DataFrame:
+def build_time(events: DataFrame, guarded: bool = True) -> DataFrame:
     stamps = events.select(F.col("ts").alias("start_time")).distinct()
-    return stamps.select(*_guard(TIME, time_parts(F.col("start_time"))))
+    return stamps.select(*_guard(TIME, time_parts(F.col("start_time")), guarded))
 
 
-def build_songs(songs: DataFrame) -> DataFrame:
+def build_songs(songs: DataFrame, guarded: bool = True) -> DataFrame:
     tuples = distinct_rows(songs, ["song_id", "title", "artist_id", "year", "duration"])
     return tuples.select(*_guard(SONGS, {
         "song_id": F.col("song_id"), "title": F.col("title"), "artist_id": F.col("artist_id"),
         "year": F.col("year"), "duration": narrow_decimal(F.col("duration")),
-    }))
+    }, guarded))
 
 
 def songplay_pairs(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -99,25 +102,14 @@ def songplay_pairs(events: DataFrame, songs: DataFrame) -> DataFrame:
     return match_plays(p, s)
 
 
-def build_songplays(events: DataFrame, songs: DataFrame, id_offset: Column | int = 0) -> DataFrame:
+def build_songplays(events: DataFrame, songs: DataFrame, id_offset: Column | int = 0, guarded: bool = True) -> DataFrame:
     pairs = songplay_pairs(events, songs).select(*[
         F.col("ts").alias("start_time"), F.col("userId").alias("user_id"), F.col("level"),
         F.col("song_id"), F.col("artist_id"), F.col("sessionId").alias("session_id"),
         F.col("location"), F.col("userAgent").alias("user_agent"),
     ])
     with_ids = with_surrogate_ids(pairs, "songplay_id", id_offset)
-    return with_ids.select(*_guard(SONGPLAYS, {c: F.col(c) for c in SONGPLAYS.columns}))
-
-
-# Rows of the songplays fact without their ids, in DuckDB SQL over the input tables.
-SONGPLAY_ROWS_SQL = """
-SELECT make_timestamp(a.ts * 1000) AS start_time, CAST(NULLIF(a.userId, '') AS INTEGER) AS user_id, a.level,
-       s.song_id, s.artist_id, CAST(a.sessionId AS INTEGER) AS session_id, a.location, a.userAgent AS user_agent
-FROM activity_log a JOIN song_catalog s
-  ON upper(replace(a.song, 'ß', 'ss')) = upper(replace(s.title, 'ß', 'ss'))
- AND CAST(CAST(a.length AS VARCHAR) AS DECIMAL(18,5)) = CAST(CAST(s.duration AS VARCHAR) AS DECIMAL(18,5))
-WHERE a.page = 'NextSong'
-"""
+    return with_ids.select(*_guard(SONGPLAYS, {c: F.col(c) for c in SONGPLAYS.columns}, guarded))
 
 
 BUILDERS = {
@@ -200,8 +192,10 @@ def songs_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songplays_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the songplays fact: plays matched to catalog records."""
-    fact = build_songplays(staged_events(spark, data_dir, plays_only=True), staged_songs(spark, data_dir))
-    return _store(spark, fact, SONGPLAYS)
+    events, songs = staged_events(spark, data_dir, plays_only=True), staged_songs(spark, data_dir)
+    wh = Warehouse.open(spark)
+    wh.append_with_ids(lambda start: build_songplays(events, songs, start), SONGPLAYS, "songplay_id")
+    return wh.read(SONGPLAYS)
 
 
 def staging_events_load(spark: SparkSession, data_dir: str) -> DataFrame:

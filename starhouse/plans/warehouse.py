@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starhouse.operators.relational import dense_ids
 from starhouse.schemas import ALL_TABLES, STAGING_TABLES, STAR_TABLES, SONGPLAYS, TableSpec
 from starhouse.session import checkpoint_root
 
@@ -25,6 +26,9 @@ from starhouse.session import checkpoint_root
 ID_MARKS = TableSpec("_id_high_water", T.StructType([T.StructField("table_name", T.StringType()),
                                                      T.StructField("high", T.LongType())]))
 
+#: Tasks that share the writing of one bucket.
+BUCKET_SALTS = 4
+
 # Drop order: staging, then the fact before the dimensions it refers to.
 DROP_ORDER = STAGING_TABLES + (SONGPLAYS,) + tuple(t for t in STAR_TABLES if t is not SONGPLAYS)
 # Create order: staging, dimensions, then the fact.
@@ -94,7 +98,12 @@ class Warehouse:
         the files' min/max statistics let key-range reads skip row groups."""
         self.create(spec)
         rows = self.conform(df, spec)
-        if spec.sort_by and not spec.bucket_by:
+        if spec.bucket_by:
+            # One task per bucket and salt, so that there are no more files than those, and
+            # a bucket of a popular key is still written by several tasks.
+            bucket = F.pmod(F.hash(*spec.bucket_by), F.lit(self.buckets))
+            rows = rows.repartition(bucket, F.pmod(F.xxhash64(*spec.columns), F.lit(BUCKET_SALTS)))
+        elif spec.sort_by:
             rows = rows.sortWithinPartitions(*spec.sort_by)
         rows.write.insertInto(self.name(spec))
 
@@ -123,10 +132,11 @@ class Warehouse:
         return 0 if high is None else high + 1
 
     def append_with_ids(self, build: Callable[[int], DataFrame], spec: TableSpec, column: str) -> None:
-        """Append rows numbered from :meth:`next_id`.  The id range is reserved before
-        the rows are committed, so a failure in between leaves a gap, never a reuse;
+        """Append rows numbered from :meth:`next_id` without gaps.  The id range is reserved
+        before the rows are committed, so a failure in between leaves a gap, never a reuse;
         later appends read only the small reservation table, not the stored ids."""
-        rows = build(self.next_id(spec, column)).checkpoint(eager=True)
+        start = self.next_id(spec, column)
+        rows = dense_ids(build(0).checkpoint(eager=True), column, start)
         high = rows.agg(F.max(column)).first()[0]
         if high is not None:
             self.append(self.spark.createDataFrame([(spec.name, high)], ID_MARKS.schema), ID_MARKS)

@@ -5,19 +5,20 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import fact_sql
 from compare import assert_same_rows, duckdb_rows
-from starhouse.plans import learning, maintenance, star
+from starhouse.plans import approximate, learning, maintenance, star
 
 
 def test_songplays_fact_rows_without_ids(spark, sf001):
     fact = star.songplays_fact(spark, sf001)
     assert fact.select("songplay_id").distinct().count() == fact.count()
-    assert_same_rows(fact.drop("songplay_id"), sf001, star.SONGPLAY_ROWS_SQL)
+    assert_same_rows(fact.drop("songplay_id"), sf001, fact_sql.SONGPLAY_ROWS_SQL)
 
 
 def test_enriched_rows_without_ids(spark, sf001):
     df = maintenance.enriched_songplays(spark, sf001)
-    assert_same_rows(df.drop("songplay_id"), sf001, maintenance.ENRICHED_ROWS_SQL)
+    assert_same_rows(df.drop("songplay_id"), sf001, fact_sql.ENRICHED_ROWS_SQL)
 
 
 EDGES_SQL = """
@@ -73,3 +74,16 @@ def test_clusters_and_upgrade_scores(spark, sf001):
     assert u.where("upgrade_probability < 0 or upgrade_probability > 1").count() == 0
     if 0 in means and 1 in means:
         assert means[1] > means[0]
+
+
+def test_play_sample_does_not_hang_on_partitions(spark, sf001):
+    """The same plays are drawn when the file is read in one task or in many."""
+    def sample():
+        return sorted(tuple(map(str, r)) for r in approximate.stratified_play_sample(spark, sf001).collect())
+
+    whole = sample()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert sample() == whole and whole
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")

@@ -4,9 +4,11 @@ co-located joins and range reads."""
 import glob
 import os
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from starhouse.plans import maintenance, star
+from starhouse.plans.warehouse import BUCKET_SALTS, Warehouse
 from starhouse.schemas import SONGPLAYS
 from starhouse.session import local_path
 
@@ -42,15 +44,29 @@ def test_month_folders_hold_their_month(spark, sf001, tmp_path):
         part = spark.read.parquet(folder)
         assert part.where((F.year("start_time") != y) | (F.month("start_time") != m)).count() == 0
         assert part.count() == back.where((F.col("year") == y) & (F.col("month") == m)).count()
+        for file in glob.glob(os.path.join(folder, "*.parquet")):
+            times = pq.read_table(file, columns=["start_time"], partitioning=None).column(0).to_pylist()
+            assert times == sorted(times)
 
 
 def test_bucketed_join_equals_plain_join(spark, sf001):
     got = maintenance.bucketed_song_join(spark, sf001)
-    assert got.count() == got.select("songplay_id", "start_time", "song_id", "title", "year", "duration").count()
     events = star.staged_events(spark, sf001, plays_only=True)
     songs = star.staged_songs(spark, sf001)
     plain = star.build_songplays(events, songs).join(star.build_songs(songs), "song_id")
-    assert got.count() == plain.count()
+    columns = ["start_time", "song_id", "title", "year", "duration"]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, plain.select(columns).collect()))
+
+
+def test_ids_have_no_gaps_and_buckets_few_files(spark, sf001):
+    wh = Warehouse.open(spark, buckets=3)
+    events, songs = star.staged_events(spark, sf001, plays_only=True), star.staged_songs(spark, sf001)
+    for _ in range(2):
+        wh.append_with_ids(lambda start: star.build_songplays(events, songs, start), maintenance.SONGPLAYS_BY_SONG, "songplay_id")
+    stored = wh.read(maintenance.SONGPLAYS_BY_SONG)
+    ids = sorted(r[0] for r in stored.select("songplay_id").collect())
+    assert ids == list(range(len(ids)))
+    assert len(stored.inputFiles()) <= 2 * 3 * BUCKET_SALTS
 
 
 def test_time_range_equals_filter(spark, sf001):

@@ -6,8 +6,10 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
+from compare import assert_same_rows
 from conftest import data_root
 from starhouse.catalog import JOBS
+from starhouse.plans import sql
 
 GUARDED = ["users_dimension", "songplays_fact", "star_load", "reconciliation_report", "users_upsert",
            "songplays_incremental_append"]
@@ -28,7 +30,20 @@ def odd():
 
 @pytest.mark.parametrize("name", RUNS)
 def test_runs_on_odd_tables(spark, odd, name):
-    assert JOBS[name](spark, odd).count() >= 0
+    df = JOBS[name](spark, odd)
+    if name in sql.names():
+        assert_same_rows(df, odd, sql.load(name))
+    else:
+        assert df.count() > 0
+
+
+def test_feedback_has_one_row_per_song(spark, odd):
+    df = JOBS["song_feedback"](spark, odd)
+    assert df.count() == df.select("title", "artist").distinct().count()
+
+
+def test_key_audit_lists_missing_keys(spark, odd):
+    assert JOBS["primary_key_audit"](spark, odd).count() > 0
 
 
 @pytest.mark.parametrize("name", GUARDED)
