@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from starhouse.llm.tables import corpus_table, stored
 
 WINDOW = 50
-ANCHOR = 19
+ANCHOR = 24
 #: Bytes before an anchor that its windows can reach, and bytes of a whole segment.
 BEFORE = WINDOW - ANCHOR
 SEGMENT = BEFORE + WINDOW
