@@ -9,7 +9,9 @@ is a secret if its names sound sensitive enough for how random it looks.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -62,20 +64,39 @@ def value_score(value: str) -> int:
     return (len(value) >= 8) + (len(value) >= 16) + (kinds >= 2) + (len(set(value)) >= 6)
 
 
-def assigned_literals(text: str) -> Iterator[tuple[str, int, int]]:
-    """(name, start, end) for each literal that reaches a name, also through other names."""
-    constants: dict[str, list[tuple[int, int]]] = {}
+def assigned_literals(text: str) -> Iterator[tuple[int, int, int]]:
+    """(score, start, end) for each assigned literal, with the best score of all names it reaches, also through others.
+
+    Assignments only refer to earlier ones, so one pass backwards carries every score to its literals."""
+    latest: dict[str, int] = {}
+    scores: list[int] = []
+    literals: list[list[tuple[int, int]]] = []
+    sources: list[list[int]] = []
     for pair in PAIR.finditer(text):
-        name, literals = pair[1], []
+        own, used = [], []
         for term in TERMS.finditer(text, pair.start(2), pair.end(2)):
             if term[0][0] in "\"'":
-                literals.append((term.start() + 1, term.end() - 1))
-            elif term[0] in constants:
-                literals += constants[term[0]]
+                own.append((term.start() + 1, term.end() - 1))
+            elif term[0] in latest:
+                used.append(latest[term[0]])
             elif term.span() == pair.span(2):  # an unquoted value, as in configuration files
-                literals.append(term.span())
-        constants[name] = literals[-64:] if len(literals) > 64 else literals
-        yield from ((name, a, b) for a, b in literals)
+                own.append(term.span())
+        latest[pair[1]] = len(scores)
+        scores.append(name_score(pair[1]))
+        literals.append(own)
+        sources.append(used)
+    for k in range(len(scores) - 1, -1, -1):
+        for source in sources[k]:
+            scores[source] = max(scores[source], scores[k])
+        yield from ((scores[k], a, b) for a, b in literals[k])
+
+
+def outside(found: list[Span], known: list[Span]) -> list[Span]:
+    """Those of ``found`` that lie in none of ``known``."""
+    known = sorted(known)
+    starts, ends = [s.start for s in known], list(accumulate((s.end for s in known), max))
+    before = [bisect_right(starts, s.start) for s in found]
+    return [s for s, k in zip(found, before) if not k or ends[k - 1] < s.end]
 
 
 def secret_spans(text: str) -> list[Span]:
@@ -85,9 +106,8 @@ def secret_spans(text: str) -> list[Span]:
     if any(word in lower for word in ASSIGN_WORDS):
         spans += [Span(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
     if "=" in text or ":" in text:
-        found = {(a, b) for name, a, b in assigned_literals(text)
-                 if (score := name_score(name)) and score + value_score(text[a:b]) > SECRET_SCORE}
-        spans += [Span(a, 3, b) for a, b in found if not any(s.start <= a and b <= s.end for s in spans)]
+        found = [Span(a, 3, b) for score, a, b in assigned_literals(text) if score and score + value_score(text[a:b]) > SECRET_SCORE]
+        spans += outside(found, spans)
     return sorted(spans)
 
 
