@@ -80,8 +80,9 @@ def host_verdicts(judged: DataFrame, host: str, failed: str, max_failure: float
     The beta prior has the mean and the variance of the rates over hosts (method of
     moments).  With one host, or with equal rates, the prior weighs as much as two documents.
     """
-    rates = (judged.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host"))
-             .agg(F.count(F.lit(1)).alias("n_docs"), F.sum(F.col(failed).cast("long")).alias("n_failed")))
+    # Written once, so that Spark knows the size and joins a small table of hosts without moving the documents.
+    rates = stored(judged.where(F.col(host).isNotNull()).groupBy(F.col(host).alias("host")).agg(
+        F.count(F.lit(1)).alias("n_docs"), F.sum(F.col(failed).cast("long")).alias("n_failed")), "host-rates")
     spread = rates.select((F.col("n_failed") / F.col("n_docs")).alias("r")).agg(
         F.avg("r").alias("mean"), F.var_samp("r").alias("var"))
     weight = F.when((F.col("var") > 0) & (F.col("mean") * (1 - F.col("mean")) > F.col("var")),
