@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.plans import approximate, ingest, learning, maintenance, quality, raw_etl, reports, star
+from starhouse.plans import approximate, behaviour, ingest, learning, maintenance, quality, raw_etl, reports, star
 from starhouse.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -20,7 +20,7 @@ _MODULES = {
               "artist_name_variants", "duplicate_event_report", "column_null_profile"],
     maintenance: ["songplays_incremental_append", "users_upsert", "time_dimension_merge",
                   "songplays_partitioned_export", "bucketed_song_join", "songplays_time_range",
-                  "enriched_songplays"],
+                  "enriched_songplays", "star_key_order_store"],
     reports: ["top_songs", "top_artists", "plays_by_hour", "plays_by_weekday", "daily_active_users",
               "monthly_active_users", "plays_by_level", "listener_summary", "app_session_summary",
               "inactivity_sessions", "level_history", "upgrade_funnel", "monthly_song_rank",
@@ -28,6 +28,8 @@ _MODULES = {
               "registration_cohort_retention", "listening_seconds_daily", "artist_month_rollup",
               "page_daily_counts", "error_rate_daily", "guest_activity_daily", "favorite_artist",
               "cancelled_listeners", "artist_listener_overlap", "song_feedback", "ad_load_daily", "top_songs_by_region"],
+    behaviour: ["session_skip_rate", "shared_account_report", "song_feedback_by_song_id", "unmatched_play_candidates",
+                "catalog_duplicate_titles"],
     raw_etl: ["raw_files_etl_run"],
     ingest: ["log_files_load", "song_files_load", "log_files_validated_load", "song_files_validated_load",
              "log_line_quarantine", "song_doc_quarantine", "incremental_log_load", "late_event_report",

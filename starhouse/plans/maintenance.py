@@ -6,7 +6,8 @@
 * exporting songplays partitioned by year and month,
 * a co-located join of bucketed ``songplays`` and ``songs``,
 * range reads of songplays stored in ``start_time`` order,
-* the fact enriched with its dimensions.
+* the fact enriched with its dimensions,
+* all star tables stored in key order, with the key range of each file.
 
 Batches in the jobs below split the app events at 2026-01-01 00:00 UTC.
 """
@@ -15,13 +16,14 @@ from __future__ import annotations
 
 import dataclasses
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starhouse.functions.columns import month_of, year_of
-from starhouse.operators.relational import latest_per_key
+from starhouse.functions.columns import format_ts, month_of, year_of
+from starhouse.operators.relational import dense_ids, latest_per_key
 from starhouse.plans import star
 from starhouse.plans.warehouse import Warehouse, write_sorted
 from starhouse.schemas import PLAY_PAGE, SONGPLAYS, SONGS, TIME, USERS, TableSpec
@@ -202,3 +204,27 @@ def enriched_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     songs = star.staged_songs(spark, data_dir)
     return enrich_songplays(star.build_songplays(play_events, songs), star.build_users(play_events),
                             star.build_artists(songs), star.build_time(events))
+
+
+def files_by_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per stored file, numbered in key order: its smallest and largest key and its rows."""
+    text = lambda c: format_ts(F.col(c)) if df.schema[key].dataType == T.TimestampNTZType() else F.col(c).cast("string")
+    files = df.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.min(key).alias("first"), F.max(key).alias("last"), F.count(F.lit(1)).alias("row_count"))
+    return files.select(F.row_number().over(Window.orderBy("first", "last", "file")).alias("part"),
+                        text("first").alias("first_key"), text("last").alias("last_key"), "row_count")
+
+
+def star_key_order_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the five star tables in the order of their sort keys and lists the key range of each file."""
+    root = fresh_folder(spark, "star")
+    events, songs = star.staged_events(spark, data_dir), star.staged_songs(spark, data_dir)
+    files = []
+    for spec in star.STAR_ORDER:
+        rows, key = star.BUILDERS[spec.name](events, songs), spec.sort_by[0]
+        if spec is SONGPLAYS:
+            rows = dense_ids(rows.checkpoint(eager=True), "songplay_id")
+        write_sorted(rows, f"{root}/{spec.name}", key, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        stored = spark.read.schema(spec.schema).parquet(f"{root}/{spec.name}")
+        files.append(files_by_key(stored, key).select(F.lit(spec.name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, files)

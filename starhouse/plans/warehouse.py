@@ -4,15 +4,15 @@ Tables are Parquet catalog tables created from their :class:`TableSpec`.  Append
 positional ``insertInto`` writes with every column cast to its declared type, so a
 job that fails while writing leaves the table as it was (Spark commits files only
 when the whole job succeeds).  Tables with a bucketing key are stored bucketed and
-sorted, so joins on that key need no shuffle; ``sort_by`` orders rows inside files,
-so range filters skip row groups.
+sorted, so joins on that key need no shuffle.  Others are stored in the order of
+``sort_by``, so range filters skip files and row groups.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,24 +92,25 @@ class Warehouse:
         """Columns of ``spec`` in table order, cast to their declared types."""
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
-    def append(self, df: DataFrame, spec: TableSpec) -> None:
-        """Append rows (creating the table if needed).  All or nothing.  Tables with a
-        sort key but no bucketing get each written file sorted on it (a local sort), so
-        the files' min/max statistics let key-range reads skip row groups."""
-        self.create(spec)
+    def laid_out(self, df: DataFrame, spec: TableSpec) -> DataFrame:
+        """Rows as they are to be stored: by bucket, or in the order of the sort key, so that
+        each file holds a narrow range of it."""
         rows = self.conform(df, spec)
         if spec.bucket_by:
             # One task per bucket and salt, so that there are no more files than those, and
             # a bucket of a popular key is still written by several tasks.
             bucket = F.pmod(F.hash(*spec.bucket_by), F.lit(self.buckets))
-            rows = rows.repartition(bucket, F.pmod(F.xxhash64(*spec.columns), F.lit(BUCKET_SALTS)))
-        elif spec.sort_by:
-            rows = rows.sortWithinPartitions(*spec.sort_by)
-        rows.write.insertInto(self.name(spec))
+            return rows.repartition(bucket, F.pmod(F.xxhash64(*spec.columns), F.lit(BUCKET_SALTS)))
+        return in_key_order(rows, spec.sort_by) if spec.sort_by else rows
+
+    def append(self, df: DataFrame, spec: TableSpec) -> None:
+        """Append rows (creating the table if needed).  All or nothing."""
+        self.create(spec)
+        self.laid_out(df, spec).write.insertInto(self.name(spec))
 
     def overwrite(self, df: DataFrame, spec: TableSpec) -> None:
         self.create(spec)
-        self.conform(df, spec).write.insertInto(self.name(spec), overwrite=True)
+        self.laid_out(df, spec).write.insertInto(self.name(spec), overwrite=True)
 
     def read(self, spec: TableSpec | str) -> DataFrame:
         return self.spark.table(self.name(spec))
@@ -143,8 +144,15 @@ class Warehouse:
         self.append(rows, spec)
 
 
+def in_key_order(df: DataFrame, key: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Rows dealt into ranges of ``key`` and sorted in each.  Rows with equal keys are told apart
+    by a hash, so that a key with very many of them is spread over several ranges."""
+    ranges = [*key, F.xxhash64(*df.columns)]
+    part = df.repartitionByRange(partitions, *ranges) if partitions else df.repartitionByRange(*ranges)
+    return part.sortWithinPartitions(*key)
+
+
 def write_sorted(df: DataFrame, path: str, key: str, partitions: int | None = None) -> None:
-    """Store rows range-partitioned and sorted on ``key``, so each file covers a narrow
+    """Store rows in the order of ``key``, so that each file covers a narrow
     key range and a range filter on ``key`` skips files and row groups."""
-    part = df.repartitionByRange(partitions, key) if partitions else df.repartitionByRange(key)
-    part.sortWithinPartitions(key).write.mode("errorifexists").parquet(path)
+    in_key_order(df, [key], partitions).write.mode("errorifexists").parquet(path)

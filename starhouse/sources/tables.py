@@ -43,3 +43,8 @@ def song_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_jsonpaths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered path list mapping log JSON to staging columns."""
     return read_table(spark, data_dir, LOG_JSONPATHS)
+
+
+def label_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of a music label's own catalog: record_id, label, title, duration."""
+    return read_table(spark, data_dir, "label_catalog")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.functions.columns import epoch_millis, is_play
+from starhouse.functions.columns import epoch, epoch_millis, is_play
 from starhouse.operators.sequences import running_count, running_max_before, time_bucket
 from starhouse.plans import star
 from starhouse.plans.reports import gap_sessions
@@ -24,6 +24,7 @@ from starhouse.sources.staging import stage_events
 from starhouse.streaming.sinks import BatchSink
 
 LATENESS = "8 days"
+LATENESS_MS = 8 * 86_400_000
 
 
 def event_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
@@ -131,12 +132,15 @@ def streaming_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- windowed counts --------------------------------------------------------------
 
 WINDOW_COUNTS = "window_start timestamp_ntz, window_end timestamp_ntz, listener string, n bigint"
+WINDOW_TOTALS = "window_start timestamp_ntz, window_end timestamp_ntz, rows bigint, listeners bigint"
 
 
 def run_window_counts(events: DataFrame, root: str, size: str) -> BatchSink:
-    """Per event-time window and listener, the running row count (state kept for eight
-    days of lateness).  Each batch appends the counts it changed; the newest count of a
-    (window, listener) is its total."""
+    """Rows and listeners per event-time window, tolerating eight days of lateness.
+
+    Each batch appends to ``totals`` the new total of every window it changed.  It works them
+    out from ``counts``, the running count per window and listener, of which it reads only the
+    windows from the earliest changed one on."""
     listener = F.when(F.col("userId") != "", F.col("userId"))
     counts = (events.withWatermark("et", LATENESS)
                     .groupBy(F.window("et", size).alias("w"), listener.alias("listener"))
@@ -144,20 +148,27 @@ def run_window_counts(events: DataFrame, root: str, size: str) -> BatchSink:
     sink = BatchSink(f"{root}/out")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        sink.write({"counts": batch.select(wall_clock(F.col("w.start")).alias("window_start"),
-                                           wall_clock(F.col("w.end")).alias("window_end"),
-                                            "listener", "n")}, batch_id)
+        spark = batch.sparkSession
+        if sink.is_committed(spark, batch_id):
+            return
+        changed = batch.select(wall_clock(F.col("w.start")).alias("window_start"), wall_clock(F.col("w.end")).alias("window_end"),
+                               "listener", "n").checkpoint(eager=True)
+        earliest = changed.agg(F.min("window_start")).first()[0]
+        known = sink.read(spark, "counts", WINDOW_COUNTS).where(F.col("window_start") >= F.lit(earliest).cast("timestamp_ntz"))
+        latest = (known.unionByName(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+                       .join(changed.select("window_start").distinct(), "window_start", "left_semi")
+                       .groupBy("window_start", "window_end", "listener").agg(F.max(F.struct("batch_id", "n")).getField("n").alias("n")))
+        totals = latest.groupBy("window_start", "window_end").agg(F.sum("n").alias("rows"), F.count("listener").alias("listeners"))
+        sink.write({"counts": changed, "totals": totals}, batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(each), f"{root}/checkpoint")
     return sink
 
 
 def window_totals(sink: BatchSink, spark: SparkSession) -> DataFrame:
-    latest = (sink.read(spark, "counts", WINDOW_COUNTS)
-                  .groupBy("window_start", "window_end", "listener")
-                  .agg(F.max(F.struct("batch_id", "n")).getField("n").alias("n")))
-    return latest.groupBy("window_start", "window_end").agg(
-        F.sum("n").alias("rows"), F.count("listener").alias("listeners"))
+    """The newest total of each window."""
+    return sink.read(spark, "totals", WINDOW_TOTALS).groupBy("window_start", "window_end").agg(
+        F.max(F.struct("batch_id", "rows", "listeners")).alias("t")).select("window_start", "window_end", "t.rows", "t.listeners")
 
 
 def streaming_plays_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,22 +195,39 @@ GAP_MS = 30 * 60 * 1000
 
 
 def run_sessions(events: DataFrame, root: str, gap_ms: int = GAP_MS) -> BatchSink:
-    """Listener sessions from streamed events.  Each micro-batch appends the sessions
-    of its own events (fragments); :func:`merge_fragments` joins fragments of
-    different batches, so events arriving late by any amount are still placed."""
+    """Listener sessions from streamed events.
+
+    Each batch joins its events to the sessions that the batch before left open.  A session is
+    closed, and written to ``closed`` for good, once no event within the allowed lateness can
+    reach it; the others go to ``open`` and on to the next batch."""
     sink = BatchSink(f"{root}/out")
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if sink.is_committed(spark, batch_id):
+            return
         listeners = (batch.withColumn("uid", F.nullif(F.col("userId"), F.lit("")).try_cast("int"))
                           .where(F.col("uid").isNotNull())
                           .select("uid", "ts", "t", F.coalesce(is_play(F.col("page")), F.lit(False)).alias("play")))
         fragments = gap_sessions(listeners, gap_ms).drop("session_number")
-        sink.write({"sessions": fragments}, batch_id)
+        held = sink.read(spark, "open", SESSION_ROWS).where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        sessions = merge_fragments(held.unionByName(fragments), gap_ms).checkpoint(eager=True)
+        end_ms = F.timestamp_diff("MILLISECOND", epoch(), F.col("session_end"))
+        seen = [ms for ms in (sink.high_water(spark), sessions.agg(F.max(end_ms)).first()[0]) if ms is not None]
+        newest = max(seen, default=None)
+        closed = end_ms + gap_ms + LATENESS_MS <= F.lit(newest).cast("bigint")
+        sink.write({"closed": sessions.where(closed), "open": sessions.where(~closed)}, batch_id, high_default=newest)
 
     _run(events.writeStream.foreachBatch(each), f"{root}/checkpoint")
     return sink
 
 
+def all_sessions(sink: BatchSink, spark: SparkSession) -> DataFrame:
+    """Closed sessions, and those still open after the newest batch."""
+    still_open = sink.read(spark, "open", SESSION_ROWS).where(F.col("batch_id") == F.lit(sink.last_batch(spark)).cast("bigint"))
+    return sink.read(spark, "closed", SESSION_ROWS).unionByName(still_open).drop("batch_id")
+
+
 def merge_fragments(rows: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
     """Sessions from fragments: a listener's fragments, in start order, belong to one
     session while each starts less than ``gap_ms`` after the latest end so far.  The
@@ -220,7 +248,7 @@ def streaming_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listener sessions with a 30-minute idle gap from app events read as a stream."""
     root = fresh_folder(spark, "sessions_stream")
     sink = run_sessions(event_stream(spark, *table_source(spark, data_dir, tables.ACTIVITY_LOG)), root)
-    return merge_fragments(sink.read(spark, "sessions", SESSION_ROWS))
+    return all_sessions(sink, spark)
 
 
 # ---- de-duplication ---------------------------------------------------------------

@@ -81,3 +81,7 @@ class BatchSink:
     def high_water(self, spark: SparkSession) -> int | None:
         """The largest high-water mark of committed batches (reads only the commits)."""
         return self._commits(spark).agg(F.max("high")).first()[0]
+
+    def last_batch(self, spark: SparkSession) -> int | None:
+        """The newest committed batch."""
+        return self._commits(spark).agg(F.max("batch_id")).first()[0]

@@ -84,7 +84,7 @@ def test_window_counts_stream_equals_batch(spark, tmp_path):
 
 def test_session_stream_equals_batch_sessions(spark, tmp_path):
     sink, all_rows = run_in_steps(spark, tmp_path, lambda s: jobs.run_sessions(s, str(tmp_path / "se")))
-    got = sorted(map(tuple, jobs.merge_fragments(sink.read(spark, "sessions", jobs.SESSION_ROWS)).collect()))
+    got = sorted(map(tuple, jobs.all_sessions(sink, spark).collect()))
     listeners = (all_rows.withColumn("uid", F.nullif("userId", F.lit("")).cast("int")).where("uid is not null")
                  .withColumn("play", is_play(F.col("page"))))
     want = sorted(map(tuple, gap_sessions(listeners).drop("session_number").collect()))
@@ -92,6 +92,19 @@ def test_session_stream_equals_batch_sessions(spark, tmp_path):
     assert any(r[0] == 1 and r[3] == 7 for r in got)      # one session of listener 1, repeat included
 
 
+def test_sessions_are_closed_once_no_late_event_can_reach_them(spark, tmp_path):
+    folder = tmp_path / "days"
+    folder.mkdir()
+    day = 24 * 60 * MIN
+    for k, start in enumerate((T0, T0 + 9 * day, T0 + 10 * day)):
+        land(folder, f"d{k}", [event(start + i * MIN, "1", "free", "Home", sessionId=k) for i in range(3)])
+        sink = jobs.run_sessions(jobs.event_stream(spark, str(folder)), str(tmp_path / "closing"))
+    rows = lambda name: [(r.batch_id, r.events) for r in sink.read(spark, name, jobs.SESSION_ROWS).orderBy("batch_id").collect()]
+    assert rows("closed") == [(1, 3)]
+    assert rows("open") == [(0, 3), (1, 3), (2, 3), (2, 3)]
+    assert jobs.all_sessions(sink, spark).count() == 3
+
+
 def test_log_ingest_stream_restarts(spark, tmp_path):
     land_dir = tmp_path / "lines"
     land_dir.mkdir()
