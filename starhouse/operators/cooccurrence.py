@@ -41,9 +41,9 @@ def shared_members(pairs: DataFrame, item: str, member: str, min_members: int =
                  .select(F.col("mi").alias("m"), "item",
                          (F.col("mi") / chunk_members).cast("long").alias("chunk"),
                          (F.col("item") / block_items).cast("long").alias("blk")))
-    n_blocks = F.lit(items.agg(F.max("item")).first()[0] or 0).cast("long") / block_items
-    other = F.explode(F.sequence(F.lit(0).cast("long"), n_blocks.cast("long"))).alias("other")
-    fanned = rows.select("*", other).select(
+    # A row goes only to blocks in which its member has items.
+    reached = rows.groupBy("m").agg(F.collect_set("blk").alias("others"))
+    fanned = rows.join(reached, "m").withColumn("other", F.explode("others")).select(
         "m", "item", "chunk", "blk", F.least("blk", "other").alias("bi"), F.greatest("blk", "other").alias("bj"))
     # Defined here so that it is shipped to Python workers by value.
     def _block_gram(rows: pd.DataFrame) -> pd.DataFrame:
