@@ -1,9 +1,10 @@
 """Quality rules for documents, first by document and then by host.
 
-A document fails on its own if it is very short or mostly repeats itself.  Hosts are then
-judged by how many of their documents fail.  A host with few documents says little, so its
-failure rate is shrunk towards a beta prior fitted to the rates of all hosts.  Documents of
-a host whose shrunk rate is above the limit are dropped with it.
+A document fails on its own if it is very short or mostly repeats itself, or if its symbols,
+word lengths or repeated lines are not those of prose.  Hosts are then judged by how many of
+their documents fail.  A host with few documents says little, so its failure rate is shrunk
+towards a beta prior fitted to the rates of all hosts.  Documents of a host whose shrunk rate
+is above the limit are dropped with it.
 """
 
 from __future__ import annotations
@@ -24,6 +25,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: A document needs this many words, and at most this share of them in repeated windows.
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
+#: Prose has at most this many symbols and repeated lines a word, and words of this mean length.
+MAX_SYMBOLS = 0.1
+MAX_DUP_LINES = 0.1
+MEAN_WORD_CHARS = (3, 10)
 #: A host is dropped when more than this share of its documents is expected to fail.
 MAX_HOST_FAILURE = 0.75
 
@@ -70,10 +75,17 @@ def text_counts(text: Column) -> Column:
 
 
 def own_failure(counts: Column) -> Column:
-    """True if the document fails by its own counts."""
+    """True if the document is very short or mostly repeats itself."""
     return (counts["n_words"] < MIN_WORDS) | (counts["n_repeat_words"] > MAX_REPEATED * counts["n_words"])
 
 
+def unlike_prose(counts: Column) -> Column:
+    """True if symbols, repeated lines or word lengths of the document are not those of prose."""
+    words, (shortest, longest) = counts["n_words"], MEAN_WORD_CHARS
+    return ((counts["n_symbols"] > MAX_SYMBOLS * words) | (counts["n_dup_lines"] > MAX_DUP_LINES * words)
+            | ~counts["word_chars"].between(shortest * words, longest * words))
+
+
 def host_verdicts(judged: DataFrame, host: str, failed: str, max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
     """One row per non-NULL host: its documents, failures, shrunk failure rate and whether it is dropped.
 
@@ -96,14 +108,17 @@ def host_verdicts(judged: DataFrame, host: str, failed: str, max_failure: float
 def judge_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
     """Per document: key, host, the COUNTS, ``base_failed``, the host's ``failure_rate`` and ``kept``.
 
-    Documents without a host are judged by their own counts only.  Repeated rows count as
+    ``base_failed`` tells of length and repetition alone.  ``failure_rate`` and ``kept`` also
+    heed documents unlike prose.  Documents without a host are judged by their own counts only.  Repeated rows count as
     documents of their own.  Other columns of ``docs`` play no part.
     """
     counted = docs.select(F.col(key).alias(key), F.col(host).alias("host"), text_counts(F.col(text)).alias("c"))
-    judged = stored(counted.select(key, "host", "c.*", own_failure(F.col("c")).alias("base_failed")), "quality")
-    verdicts = host_verdicts(judged, "host", "base_failed").select("host", "failure_rate", "host_dropped")
+    base = own_failure(F.col("c"))
+    judged = stored(counted.select(key, "host", "c.*", base.alias("base_failed"),
+                                   (base | unlike_prose(F.col("c"))).alias("failed")), "quality")
+    verdicts = host_verdicts(judged, "host", "failed").select("host", "failure_rate", "host_dropped")
     return (judged.join(verdicts, "host", "left")
-            .withColumn("kept", ~F.col("base_failed") & ~F.coalesce("host_dropped", F.lit(False)))
+            .withColumn("kept", ~F.col("failed") & ~F.coalesce("host_dropped", F.lit(False)))
             .select(key, "host", *COUNTS, "base_failed", "failure_rate", "kept"))
 
 
