@@ -13,6 +13,11 @@ smaller key.  No task could sort the suffixes of a whole corpus, so the work is
    of that length hold the windows that repeat.
 3. The first document of each interval keeps its bytes; the others report theirs.
 
+Around a common line the bytes differ from document to document, so its anchors may have any
+number of distinct segments.  Segments of an anchor with more than MERGED are taken apart into
+single windows, each filed under a hash of all its bytes.  Equal windows still meet, and no
+merge has more than twice MERGED segments.
+
 Texts travel in compressed blocks of many documents.  A block answers segments that repeat
 among its own texts at once and sends on only the first one.  So a passage that a third of
 all documents share reaches its cell once per block.
@@ -44,12 +49,14 @@ CELL_BYTES = 1 << 23
 #: Segments whose transform is built by one sort, and segments whose shards are merged together.
 SHARD = 128
 MERGED = 2048
+#: Segments that are taken apart at once, which bounds a task's memory.
+APART = 1 << 13
 
 #: A segment: hash of its anchor, block, document, place of the segment in it (before the start if negative),
 #: first and last window, and the bytes that those windows cover; other bytes are zero.
 ROW = np.dtype([("anchor", "<u8"), ("block", "<i8"), ("doc", "<i8"), ("at", "<i4"), ("lo", "u1"), ("hi", "u1"), ("bytes", "u1", SEGMENT)])
 BLOCKS = "block long, docs array<long>, sizes array<int>, texts binary"
-ANCHORS = "cell int, block long, once binary, shared binary"
+ANCHORS = "cell int, block long, once binary, shared binary, often binary"
 SPANS = "block long, doc array<long>, start array<int>, stop array<int>"
 PACKS = "cell int, pack binary, " + SPANS
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -110,13 +117,19 @@ def segments(text: np.ndarray, starts: np.ndarray, docs: np.ndarray, block: int,
     return rows
 
 
-def same_segments(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each row the number of its distinct segment, and for each of those the row with the smallest document."""
+def segment_keys(rows: np.ndarray) -> np.ndarray:
+    """A hash of the anchor, the windows and their bytes for each row."""
     words = np.zeros((len(rows), math.ceil((SEGMENT + 2) / 8) * 8), np.uint8)
     words[:, :SEGMENT], words[:, SEGMENT], words[:, SEGMENT + 1] = rows["bytes"], rows["lo"], rows["hi"]
     key = rows["anchor"].copy()
     for column in words.view(np.uint64).T:
         key = mixed(key * ODD + column)
+    return key
+
+
+def same_segments(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the number of its distinct segment, and for each of those the row with the smallest document."""
+    key = segment_keys(rows)
     order = np.lexsort((rows["doc"], key))
     new = np.append(True, key[order][1:] != key[order][:-1])[:len(rows)]
     which = np.empty(len(rows), np.int64)
@@ -124,6 +137,18 @@ def same_segments(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return which, order[new]
 
 
+def single_windows(rows: np.ndarray) -> np.ndarray:
+    """Each window as a segment of its own, with a hash of all its bytes in place of that of the anchor."""
+    count = rows["hi"].astype(np.int64) - rows["lo"] + 1
+    out = np.repeat(rows, count)
+    out["lo"] += (np.arange(len(out)) - np.repeat(np.cumsum(count) - count, count)).astype(np.uint8)
+    out["hi"] = out["lo"]
+    place = np.arange(SEGMENT, dtype=np.uint8)
+    out["bytes"] *= (place >= out["lo"][:, None]) & (place < out["lo"][:, None] + np.uint8(WINDOW))
+    out["anchor"] = segment_keys(out)
+    return out
+
+
 def window_spans(rows: np.ndarray) -> tuple[np.ndarray, ...]:
     """Block, document, start and end of what the windows of each row cover."""
     return rows["block"], rows["doc"], rows["at"] + rows["lo"], rows["at"] + rows["hi"].astype(np.int32) + WINDOW
@@ -256,8 +281,18 @@ def unpacked(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, np.cumsum(sizes) - sizes, np.array([d for d in row["docs"] if d is not None], np.int64)
 
 
+def cell_numbers(anchors: np.ndarray, cells: int) -> np.ndarray:
+    return (mixed(anchors) % np.uint64(cells)).astype(np.int64)
+
+
+def cell_anchors(cell: np.ndarray | int, low: np.ndarray) -> np.ndarray:
+    """Cell and lower half of the hash as one number.  The half alone may stand for anchors of several cells."""
+    return np.asarray(cell, np.uint64) << np.uint64(32) | low.astype(np.uint64)
+
+
 def shared_anchors(blocks: DataFrame, cells: int) -> DataFrame:
-    """Per block the anchors that more than one document has, by the lower half of their hashes."""
+    """Per block the anchors that more than one document has, by the lower half of their hashes,
+    and as ``crowded`` those of them that may have more than MERGED distinct segments."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -267,47 +302,68 @@ def shared_anchors(blocks: DataFrame, cells: int) -> DataFrame:
             anchor, number = anchor[order], number[order]
             distinct, at = np.unique(anchor, return_index=True)
             several = number[at] != number[np.append(at[1:], len(anchor)) - 1] if len(at) else np.zeros(0, bool)
-            cell, low = (mixed(distinct) % np.uint64(cells)).astype(np.int64), distinct.astype(np.uint32)
+            # Segments of each anchor, rounded up to a power of two, of which the exponent takes one byte.
+            often = np.ceil(np.log2(np.diff(np.append(at, len(anchor))))).astype(np.uint8)
+            cell, low = cell_numbers(distinct, cells), distinct.astype(np.uint32)
             order = np.lexsort((low, cell))
             numbers, starts = np.unique(cell[order], return_index=True)
-            out = [(c, row["block"], x[~y].tobytes(), x[y].tobytes()) for c, x, y in zip(
-                numbers.tolist(), np.split(low[order], starts[1:]), np.split(several[order], starts[1:]))]
-            yield as_batch(out, ["cell", "block", "once", "shared"], [pa.int32(), pa.int64(), pa.binary(), pa.binary()])
+            out = [(c, row["block"], x[~y].tobytes(), x[y].tobytes(), z[~y].tobytes() + z[y].tobytes()) for c, x, y, z in zip(
+                numbers.tolist(), *[np.split(v[order], starts[1:]) for v in (low, several, often)])]
+            yield as_batch(out, ["cell", "block", "once", "shared", "often"], [pa.int32(), pa.int64(), *[pa.binary()] * 3])
 
     def common(group: pa.Table) -> pa.Table:
-        rows = [(r["block"], np.frombuffer(r["once"], np.uint32), np.frombuffer(r["shared"], np.uint32)) for r in group.to_pylist()]
+        cell, often = group["cell"][0].as_py(), [np.frombuffer(x.as_buffer(), np.uint8) for x in group["often"]]
+        rows = [(r["block"], np.frombuffer(r["once"], np.uint32), np.frombuffer(r["shared"], np.uint32))
+                for r in group.select(["block", "once", "shared"]).to_pylist()]
         every, found = np.unique(np.concatenate([x for _, *both in rows for x in both]), return_counts=True)
         several = np.union1d(every[found > 1], np.concatenate([x for _, _, x in rows]))
+        for (_, *both), exponent in zip(rows, often):  # ``found`` has one segment a block so far
+            more = np.flatnonzero(exponent)
+            np.add.at(found, np.searchsorted(every, np.concatenate(both)[more]), (1 << exponent[more].astype(np.int64)) - 1)
+        crowded = np.intersect1d(every[found > MERGED], several)
 
-        def chosen(anchors: np.ndarray) -> np.ndarray:
+        def chosen(anchors: np.ndarray, wanted: np.ndarray) -> np.ndarray:
             """Looked up one by one, so that the work does not grow with blocks times anchors."""
-            at = np.minimum(np.searchsorted(several, anchors), len(several) - 1)
-            return anchors[several[at] == anchors] if len(several) else anchors[:0]
+            at = np.minimum(np.searchsorted(wanted, anchors), len(wanted) - 1)
+            return anchors[wanted[at] == anchors] if len(wanted) else anchors[:0]
 
-        return pa.table({"block": pa.array([b for b, _, _ in rows], pa.int64()), "anchors": pa.array(
-            [chosen(np.concatenate([x, y])).tobytes() for _, x, y in rows], pa.binary())})
+        shared = [chosen(np.concatenate(both), several) for _, *both in rows]
+        return pa.table({"block": pa.array([b for b, _, _ in rows], pa.int64()),
+                         "anchors": pa.array([x.tobytes() for x in shared], pa.binary()),
+                         "crowded": pa.array([cell_anchors(cell, chosen(x, crowded)).tobytes() for x in shared], pa.binary())})
 
-    found = blocks.mapInArrow(hashes, ANCHORS).groupBy("cell").applyInArrow(common, "block long, anchors binary")
-    return stored(found.groupBy("block").agg(F.collect_list("anchors").alias("anchors")), "shared-anchors")
+    found = blocks.mapInArrow(hashes, ANCHORS).groupBy("cell").applyInArrow(common, "block long, anchors binary, crowded binary")
+    return stored(found.groupBy("block").agg(*[F.collect_list(c).alias(c) for c in ("anchors", "crowded")]), "shared-anchors")
 
 
 def repeated_spans(blocks: DataFrame, cells: int) -> DataFrame:
     """Rows of SPANS: the bytes that smaller documents have."""
 
+    def answered(rows: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+        """Rows of a block without those that repeat a smaller document of it, and what these cover."""
+        which, first = same_segments(rows)
+        later = rows["doc"] > rows["doc"][first][which]
+        return rows[~later], [(spans[0] % cells, None, *spans) for spans in by_block(window_spans(rows[later]))]
+
+    def packed(rows: np.ndarray, own: list[tuple]) -> pa.RecordBatch:
+        cell = cell_numbers(rows["anchor"], cells)
+        order = np.lexsort((rows["anchor"], cell))
+        numbers, starts = np.unique(cell[order], return_index=True)
+        packs = [(c, zstandard.compress(part.tobytes(), 1), None, None, None, None)
+                 for c, part in zip(numbers.tolist(), np.split(rows[order], starts[1:]))]
+        return as_batch(packs + own, ["cell", "pack", *SPAN_NAMES], [pa.int32(), pa.binary(), *SPAN_KINDS])
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
             shared = np.unique(np.concatenate([np.frombuffer(a, np.uint32) for a in row["anchors"]]))
-            rows = segments(*unpacked(row), row["block"], lambda hashes: np.isin(hashes.astype(np.uint32), shared))
-            which, first = same_segments(rows)
-            later = rows["doc"] > rows["doc"][first][which]
-            own = [(row["block"] % cells, None, *spans) for spans in by_block(window_spans(rows[later]))]
-            rows = rows[~later]
-            cell = (mixed(rows["anchor"]) % np.uint64(cells)).astype(np.int64)
-            order = np.lexsort((rows["anchor"], cell))
-            numbers, starts = np.unique(cell[order], return_index=True)
-            packs = [(c, zstandard.compress(part.tobytes(), 1), None, None, None, None)
-                     for c, part in zip(numbers.tolist(), np.split(rows[order], starts[1:]))]
-            yield as_batch(packs + own, ["cell", "pack", *SPAN_NAMES], [pa.int32(), pa.binary(), *SPAN_KINDS])
+            rows, own = answered(segments(*unpacked(row), row["block"], lambda hashes: np.isin(hashes.astype(np.uint32), shared)))
+            crowded = np.isin(cell_anchors(cell_numbers(rows["anchor"], cells), rows["anchor"].astype(np.uint32)),
+                              np.frombuffer(b"".join(row["crowded"]), np.uint64))
+            yield packed(rows[~crowded], own)
+            apart = np.flatnonzero(crowded)
+            apart = apart[np.argsort(rows["anchor"][apart], kind="stable")]  # equal windows mostly come together
+            for k in range(0, len(apart), APART):
+                yield packed(*answered(single_windows(rows[apart[k:k + APART]])))
 
     def merge(group: pa.Table) -> pa.Table:
         packs = [np.frombuffer(zstandard.decompress(p.as_buffer()), ROW) for p in group["pack"].drop_null()]

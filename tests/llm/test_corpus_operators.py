@@ -70,6 +70,25 @@ def test_repeated_passages(spark, monkeypatch, block):
         assert bytes(got[i].kept) == kept and got[i].n_removed == got[i].n_bytes - len(kept), i
 
 
+@pytest.mark.parametrize("block", [1 << 22, 2000])
+def test_a_common_line_is_merged_in_parts_of_bounded_size(spark, monkeypatch, block):
+    """Each document has the line between other words, some of them shared by a few documents."""
+    merge = bwt_dedup.repeated_before
+
+    def bounded(rows):
+        assert len(rows) <= 40, len(rows)
+        return merge(rows)
+
+    monkeypatch.setattr(bwt_dedup, "repeated_before", bounded)
+    monkeypatch.setattr(bwt_dedup, "BLOCK_BYTES", block)
+    monkeypatch.setattr(bwt_dedup, "CELL_BYTES", 20_000)
+    monkeypatch.setattr(bwt_dedup, "MERGED", 20)
+    line = words(12, 9)
+    texts = [f"{words(15, 100 + i)} {words(2, i % 60)} {line} {words(1, i % 7)} {words(15, 400 + i)}" for i in range(150)]
+    got = {r.doc_id: bytes(r.kept) for r in bwt_dedup.without_repeats(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == removed_by_force(texts)
+
+
 def test_repeated_passages_of_nothing(spark):
     assert bwt_dedup.without_repeats(documents(spark, [])).count() == 0
     assert [r.n_bytes for r in bwt_dedup.without_repeats(documents(spark, ["", None])).collect()] == [0, 0]
