@@ -175,10 +175,11 @@ def duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text",
     prints = stored(docs.select(F.col(key).alias(key), simhash(F.col(text), shingle_words).alias("fp")), "fingerprints")
     nodes = stored(prints.groupBy("fp").agg(F.min(key).alias("first")), "distinct-fingerprints")
     links = stored(fingerprint_links(nodes.select("fp"), max_distance), "fingerprint-links")
-    name = lambda side: nodes.where(F.col("first").isNotNull()).select(F.col("fp").alias(side), F.col("first").alias(f"{side}_key"))
-    joined = links.join(name("a"), "a").join(name("b"), "b").select(F.col("a_key").alias("a"), F.col("b_key").alias("b"))
-    classes = nodes.join(components(joined), nodes["first"] == F.col("node"), "left").select(
-        "fp", F.coalesce("component", "first").alias("component_id"))
+    # Fingerprints are connected first and named by keys afterwards, as some may have no key but link others.
+    members = stored(nodes.join(components(links), F.col("fp") == F.col("node"), "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component")), "fingerprint-components")
+    least = stored(members.groupBy("component").agg(F.min("first").alias("component_id")), "component-keys")
+    classes = members.join(least, "component").select("fp", "component_id")
     return prints.join(classes, "fp").select(key, "fp", "component_id")
 
 

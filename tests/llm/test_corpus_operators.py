@@ -1,6 +1,7 @@
 """Operators across documents against brute force on small corpora."""
 
 import hashlib
+import random
 
 import pytest
 
@@ -28,6 +29,18 @@ def test_near_duplicate_classes(spark):
     assert simhash_bktree.duplicate_classes(documents(spark, [])).count() == 0
 
 
+def test_rows_without_a_key_link_others(spark, monkeypatch):
+    """Texts here are fingerprints: groups of three within two bits, one of them without a key."""
+    monkeypatch.setattr(simhash_bktree, "simhash", lambda text, _: text.cast("long"))
+    rng = random.Random(1)
+    rows = [(None if k == g % 3 else 3 * g + k, str(base ^ k)) for g in range(30) for base in [rng.getrandbits(61) << 2] for k in range(3)]
+    got = simhash_bktree.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(got) == 90
+    for g in range(30):
+        mine = [r for r in got if r.fp >> 2 == int(rows[3 * g][1]) >> 2]
+        assert len(mine) == 3 and {r.component_id for r in mine} == {min(r.doc_id for r in mine if r.doc_id is not None)}
+
+
 @pytest.mark.parametrize("part", [2, 2048])
 def test_links_do_not_hang_on_how_shards_are_cut(spark, part):
     """One dense group: values of 12 bits, each bit alone close to a limit."""
