@@ -1,7 +1,8 @@
 """URL filters: rules first, then a naive Bayes classifier over the words of a URL.
 
 Host names run words together, as in ``cheappills``.  How many hosts use each URL part tells
-how to split them: Viterbi picks the split with the most likely words.  A multinomial
+how to split them: Viterbi picks the split with the most likely words, and may leave stretches
+between them unknown.  A multinomial
 naive Bayes model then scores the words of host and path.  It is trained on the same URLs,
 where those that hold one of a few telling words serve as examples of unwanted ones.
 
@@ -24,6 +25,8 @@ from starhouse.llm.tables import corpus_table, stored
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Longest word looked for in a part.
 LONGEST_WORD = 24
+#: What each letter of an unknown word takes from its score.
+UNKNOWN_LETTER = math.log(10)
 #: Words that mark a URL as unwanted when the classifier is trained.
 UNWANTED = ("adult", "bets", "casino", "gambling", "pills", "porn", "sex", "spam", "viagra", "xxx")
 
@@ -72,34 +75,48 @@ def segmented(parts: DataFrame) -> DataFrame:
     """For rows of (part, n), how many hosts use each URL part: (part, words), its most likely split.
 
     What only one host uses may be a name without words of its own, so it counts as unknown,
-    the less likely the longer it is."""
-    total = parts.agg(F.sum("n")).first()[0] or 1
+    the less likely the longer it is.  So do stretches that are no part anywhere."""
+    total = max(parts.agg(F.sum("n")).first()[0] or 1, 10)
+    unknown = math.log(10 / total)
     inside = F.flatten(F.transform(F.sequence(F.lit(0), F.length("part") - 1), lambda i: F.transform(
         F.sequence(F.lit(1), F.least(F.lit(LONGEST_WORD), F.length("part") - i)),
         lambda n: F.struct(i.alias("at"), F.substring("part", i + 1, n).alias("word")))))
     words = parts.select(F.col("part").alias("word"), F.when(F.col("n") > 1, F.log(F.col("n") / total)).otherwise(
-        math.log(10 / total) - F.length("part") * math.log(10)).alias("score"))
+        unknown - F.length("part") * UNKNOWN_LETTER).alias("score"))
     found = (parts.select("part", F.explode(inside).alias("x")).select("part", "x.*").join(words, "word")
              .groupBy("part").agg(F.collect_list(F.struct("at", "word", "score")).alias("found")))
 
     @F.arrow_udf("array<string>")
     def best_split(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for parts, found in batches:
-            yield pa.array([viterbi(p, f) for p, f in zip(parts.to_pylist(), found.to_pylist())], pa.list_(pa.string()))
+            yield pa.array([viterbi(p, f, unknown) for p, f in zip(parts.to_pylist(), found.to_pylist())], pa.list_(pa.string()))
 
     return parts.select("part").join(found, "part").select("part", best_split("part", "found").alias("words"))
 
 
-def viterbi(part: str, found: list[dict]) -> list[str]:
-    """The split of ``part`` into known words with the highest sum of scores."""
-    best: dict[int, tuple[float, tuple[str, ...]]] = {0: (0.0, ())}
-    for x in sorted(found, key=lambda x: (x["at"], x["word"])):
-        if x["at"] in best:
-            score, words = best[x["at"]]
-            end, score = x["at"] + len(x["word"]), score + x["score"]
-            if end not in best or score > best[end][0]:
-                best[end] = (score, (*words, x["word"]))
-    return list(best[len(part)][1]) if len(part) in best else [part]
+def viterbi(part: str, found: list[dict], unknown: float) -> list[str]:
+    """The split of ``part`` into known words and unknown stretches with the highest sum of scores.
+
+    An unknown stretch scores ``unknown``, less UNKNOWN_LETTER for each letter."""
+    known: dict[int, list[tuple[int, float]]] = {}
+    for x in found:
+        known.setdefault(x["at"], []).append((x["at"] + len(x["word"]), x["score"]))
+    best, begins = [0.0] + [-math.inf] * len(part), [0] * (len(part) + 1)
+    stretch, begin = -math.inf, 0
+    for at in range(len(part)):
+        if best[at] + unknown > stretch:
+            stretch, begin = best[at] + unknown, at
+        stretch -= UNKNOWN_LETTER
+        if stretch > best[at + 1]:
+            best[at + 1], begins[at + 1] = stretch, begin
+        for end, score in known.get(at, ()):
+            if best[at] + score > best[end]:
+                best[end], begins[end] = best[at] + score, at
+    words, end = [], len(part)
+    while end:
+        words.append(part[begins[end]:end])
+        end = begins[end]
+    return words[::-1]
 
 
 def part_scores(urls: DataFrame, unwanted: Sequence[str] = UNWANTED) -> tuple[DataFrame, float]:

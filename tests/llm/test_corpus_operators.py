@@ -131,6 +131,13 @@ def test_url_rules_and_words(spark):
     assert got[11].rule == "com/" and got[9].verdict == "block" and got[12].verdict == "allow"
 
 
+def test_known_words_are_found_beside_unknown_ones(spark):
+    parts = [("luckycasinozone", 1), ("lucky", 40), ("casino", 60), ("garden", 5000), ("zyxwvut", 1)]
+    got = {r.part: r.words for r in url_segmentation.segmented(spark.createDataFrame(parts, "part string, n long")).collect()}
+    assert got["luckycasinozone"] == ["lucky", "casino", "zone"]
+    assert all(got[p] == [p] for p, _ in parts[1:])
+
+
 def test_archives_round_trip(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc_chunks, "CHUNK_BYTES", 1000)
     big, small = "é\r\nWARC/1.1\r\n" * 900, "x" * 99
