@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,16 +44,22 @@ SONG_QUARANTINE = TableSpec(
 log = logging.getLogger(__name__)
 
 
-def _load_all_or_nothing(wh: Warehouse, rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Append ``rows`` in one job; a rejected load leaves the table unchanged.  The
-    table is returned as it stands after the attempt, and a rejection is logged."""
-    wh.create(spec)
+def accepted(load: Callable[[], None], what: str) -> bool:
+    """Run a load.  If its input is refused, log why and return False; other failures go on."""
     try:
-        wh.append(rows, spec)
+        load()
     except Exception as e:
-        if "USER_RAISED_EXCEPTION" not in str(e):  # not a check of the load itself, but a real failure
+        if not isinstance(e, jf.LoadRejected) and "USER_RAISED_EXCEPTION" not in str(e):
             raise
-        log.warning("load into %s rejected, table unchanged: %s", spec.name, str(e).splitlines()[0])
+        log.warning("%s rejected, tables unchanged: %s", what, str(e).splitlines()[0])
+        return False
+    return True
+
+
+def _load_all_or_nothing(wh: Warehouse, rows: Callable[[], DataFrame], spec: TableSpec) -> DataFrame:
+    """Append ``rows`` in one job and return the table as it then stands; a rejected load leaves it unchanged."""
+    wh.create(spec)
+    accepted(lambda: wh.append(rows(), spec), f"load into {spec.name}")
     return wh.read(spec)
 
 
@@ -62,14 +69,13 @@ def _paths(spark: SparkSession, data_dir: str) -> list[str]:
 
 def log_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load raw log lines into stg_events through the path list, all or nothing."""
-    paths = _paths(spark, data_dir)
-    return _load_all_or_nothing(Warehouse.open(spark), jf.load_log_lines(tables.log_lines(spark, data_dir), paths),
+    return _load_all_or_nothing(Warehouse.open(spark), lambda: jf.load_log_lines(tables.log_lines(spark, data_dir), _paths(spark, data_dir)),
                                 STG_EVENTS)
 
 
 def song_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load raw song documents into stg_songs by key name, all or nothing."""
-    return _load_all_or_nothing(Warehouse.open(spark), jf.load_song_docs(tables.song_docs(spark, data_dir)),
+    return _load_all_or_nothing(Warehouse.open(spark), lambda: jf.load_song_docs(tables.song_docs(spark, data_dir)),
                                 STG_SONGS)
 
 

@@ -26,7 +26,7 @@ from starhouse.functions.columns import format_ts, month_of, year_of
 from starhouse.operators.relational import dense_ids, latest_per_key
 from starhouse.plans import star
 from starhouse.plans.warehouse import Warehouse, write_sorted
-from starhouse.schemas import PLAY_PAGE, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from starhouse.schemas import PLAY_PAGE, SONGPLAYS, SONGS, TIME, USERS, USERS_LAST_PLAY
 from starhouse.session import fresh_folder
 from starhouse.sources import tables
 from starhouse.sources.staging import stage_events
@@ -49,12 +49,6 @@ def append_songplays(wh: Warehouse, events: DataFrame, songs: DataFrame) -> None
     wh.append_with_ids(lambda start: star.build_songplays(events, songs, start), SONGPLAYS, "songplay_id")
 
 
-# Time of each listener's newest play behind the users table, so merges can tell which
-# of two plays is newer (the users table itself keeps no time).
-USERS_LAST_PLAY = TableSpec("users_last_play", T.StructType([
-    T.StructField("user_id", T.IntegerType()), T.StructField("last_play", T.TimestampNTZType())]))
-
-
 def upsert_users(wh: Warehouse, events: DataFrame) -> None:
     """Merge a batch of events into ``users``: a listener takes the attributes of their
     newest play in the batch only when that play is newer than the one behind their
@@ -74,11 +68,10 @@ def upsert_users(wh: Warehouse, events: DataFrame) -> None:
                   .where(F.col("_stored").isNull() | (F.col("last_play") > F.col("_stored")))
                   .drop("_stored")).checkpoint(eager=True)
     users = wh.read(USERS).join(newer.select("user_id"), "user_id", "left_anti") \
-              .unionByName(newer.select(*USERS.columns)).checkpoint(eager=True)
+              .unionByName(newer.select(*USERS.columns))
     times = stored_times.join(newer.select("user_id"), "user_id", "left_anti") \
-                        .unionByName(newer.select(*USERS_LAST_PLAY.columns)).checkpoint(eager=True)
-    wh.overwrite(users, USERS)
-    wh.overwrite(times, USERS_LAST_PLAY)
+                        .unionByName(newer.select(*USERS_LAST_PLAY.columns))
+    wh.replace({USERS: users, USERS_LAST_PLAY: times})
 
 
 def merge_time(wh: Warehouse, events: DataFrame) -> None:

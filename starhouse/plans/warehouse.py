@@ -6,13 +6,18 @@ job that fails while writing leaves the table as it was (Spark commits files onl
 when the whole job succeeds).  Tables with a bucketing key are stored bucketed and
 sorted, so joins on that key need no shuffle.  Others are stored in the order of
 ``sort_by``, so range filters skip files and row groups.
+
+Stored rows are never deleted before those that take their place are complete.  New rows are
+written to tables beside the old ones (:meth:`Warehouse.beside`), which then exchange their
+folders (:meth:`Warehouse.adopt`).
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,12 +41,13 @@ CREATE_ORDER = STAGING_TABLES + tuple(t for t in STAR_TABLES if t is not SONGPLA
 
 
 class Warehouse:
-    """A database of warehouse tables at a fixed location."""
+    """A database of warehouse tables at a fixed location.  ``suffix`` is added to the name of every table."""
 
-    def __init__(self, spark: SparkSession, database: str, location: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, database: str, location: str, buckets: int | None = None, suffix: str = ""):
         self.spark = spark
         self.database = database
         self.location = location
+        self.suffix = suffix
         self.buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     @classmethod
@@ -60,10 +66,10 @@ class Warehouse:
 
     def name(self, spec: TableSpec | str) -> str:
         table = spec if isinstance(spec, str) else spec.name
-        return f"`{self.database}`.`{table}`"
+        return f"`{self.database}`.`{table}{self.suffix}`"
 
     def exists(self, spec: TableSpec) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{spec.name}")
+        return self.spark.catalog.tableExists(f"{self.database}.{spec.name}{self.suffix}")
 
     def create(self, spec: TableSpec) -> None:
         """Create an empty table unless it exists."""
@@ -109,8 +115,43 @@ class Warehouse:
         self.laid_out(df, spec).write.insertInto(self.name(spec))
 
     def overwrite(self, df: DataFrame, spec: TableSpec) -> None:
-        self.create(spec)
-        self.laid_out(df, spec).write.insertInto(self.name(spec), overwrite=True)
+        """Replace all rows of a table.  ``df`` may read the table itself; if it fails, the old rows stay."""
+        self.replace({spec: df})
+
+    def replace(self, tables: dict[TableSpec, DataFrame]) -> None:
+        """Replace all rows of several tables once the new rows of all of them are written."""
+        with self.beside(tuple(tables)) as new:
+            for spec, df in tables.items():
+                new.append(df, spec)
+            self.adopt(new, tuple(tables))
+
+    @contextmanager
+    def beside(self, specs: tuple[TableSpec, ...]) -> Iterator["Warehouse"]:
+        """A warehouse in the same database whose tables have names of their own.  They are dropped
+        at the end, with the old rows if they were adopted, else with whatever was written."""
+        new = Warehouse(self.spark, self.database, self.location, self.buckets, f"{self.suffix}_new_{uuid.uuid4().hex[:12]}")
+        try:
+            yield new
+        finally:
+            for spec in (*specs, ID_MARKS):
+                new.drop(spec)
+
+    def folder(self, spec: TableSpec) -> str:
+        """Where the rows of a table are stored."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(spec)}").where("col_name = 'Location'")
+        return described.first()["data_type"]
+
+    def adopt(self, new: "Warehouse", specs: tuple[TableSpec, ...]) -> None:
+        """Exchange the folders of tables with those of the same tables in ``new``, all of which must be complete.
+
+        Each table changes over in one step of the catalog and is never missing.  Queries that have
+        begun go on reading the old files until ``new`` drops them."""
+        for spec in specs:
+            self.create(spec)
+            old, own = self.folder(spec), new.folder(spec)
+            # At no time do both tables name the same folder, so that dropping one never takes rows of the other.
+            for table, folder in ((new, f"{own}_given_up"), (self, own), (new, old)):
+                self.spark.sql(f"ALTER TABLE {table.name(spec)} SET LOCATION '{folder}'")
 
     def read(self, spec: TableSpec | str) -> DataFrame:
         return self.spark.table(self.name(spec))
@@ -137,11 +178,11 @@ class Warehouse:
         before the rows are committed, so a failure in between leaves a gap, never a reuse;
         later appends read only the small reservation table, not the stored ids."""
         start = self.next_id(spec, column)
-        rows = dense_ids(build(0).checkpoint(eager=True), column, start)
-        high = rows.agg(F.max(column)).first()[0]
-        if high is not None:
-            self.append(self.spark.createDataFrame([(spec.name, high)], ID_MARKS.schema), ID_MARKS)
-        self.append(rows, spec)
+        rows = build(0).checkpoint(eager=True)
+        added = rows.count()
+        if added:
+            self.append(self.spark.createDataFrame([(spec.name, start + added - 1)], ID_MARKS.schema), ID_MARKS)
+        self.append(dense_ids(rows, column, start), spec)
 
 
 def in_key_order(df: DataFrame, key: Sequence[str], partitions: int | None = None) -> DataFrame:

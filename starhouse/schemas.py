@@ -21,7 +21,7 @@ NARROW_DECIMAL = T.DecimalType(18, 0)
 PLAY_PAGE = "NextSong"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     name: str
     schema: T.StructType
@@ -91,6 +91,10 @@ USERS = TableSpec(
     sort_by=("user_id",),
 )
 
+# Time of each listener's newest play behind the users table, so merges can tell which
+# of two plays is newer (the users table itself keeps no time).
+USERS_LAST_PLAY = TableSpec("users_last_play", _struct([("user_id", I), ("last_play", TS)]))
+
 SONGS = TableSpec(
     "songs",
     _struct([("song_id", S), ("title", S), ("artist_id", S), ("year", I), ("duration", NARROW_DECIMAL)]),

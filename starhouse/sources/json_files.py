@@ -40,6 +40,10 @@ def key_path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
 
+class LoadRejected(ValueError):
+    """Input that a load refuses as a whole."""
+
+
 def path_list(spark_or_df, paths, expected: int = len(STG_EVENTS.columns)) -> list[str]:
     """The ordered path list as Python strings (from a list or a table with
     ``ordinal`` and ``path``).  Fails before any data is read when its length does
@@ -48,7 +52,7 @@ def path_list(spark_or_df, paths, expected: int = len(STG_EVENTS.columns)) -> li
         paths = [r["path"] for r in paths.orderBy("ordinal").select("path").collect()]
     paths = list(paths)
     if len(paths) != expected:
-        raise ValueError(f"path list has {len(paths)} entries, staging needs {expected}")
+        raise LoadRejected(f"path list has {len(paths)} entries, staging needs {expected}")
     return paths
 
 
@@ -168,7 +172,7 @@ def top_level_keys(docs: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "is_blank", "parsed", "path_list", "load_log_lines", "load_song_docs", "read_text_folder",
+    "LoadRejected", "is_blank", "parsed", "path_list", "load_log_lines", "load_song_docs", "read_text_folder",
     "load_log_folder", "load_song_folder",
     "assess_log_lines", "assess_song_docs", "accepted_lines", "rejected_lines", "accepted_docs",
     "rejected_docs", "event_delays", "top_level_keys",
