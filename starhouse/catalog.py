@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.plans import approximate, behaviour, ingest, learning, maintenance, quality, raw_etl, reports, star
+from starhouse.plans import approximate, audience, behaviour, daily_refresh, ingest, learning, maintenance, quality, raw_etl, reports, star
 from starhouse.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -31,6 +31,8 @@ _MODULES = {
     behaviour: ["session_skip_rate", "shared_account_report", "song_feedback_by_song_id", "unmatched_play_candidates",
                 "catalog_duplicate_titles"],
     raw_etl: ["raw_files_etl_run"],
+    daily_refresh: ["warehouse_daily_refresh"],
+    audience: ["rolling_active_listeners"],
     ingest: ["log_files_load", "song_files_load", "log_files_validated_load", "song_files_validated_load",
              "log_line_quarantine", "song_doc_quarantine", "incremental_log_load", "late_event_report",
              "song_doc_key_drift"],

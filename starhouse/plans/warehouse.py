@@ -73,10 +73,10 @@ class Warehouse:
 
     def create(self, spec: TableSpec) -> None:
         """Create an empty table unless it exists."""
-        layout = ""
+        layout = f" PARTITIONED BY ({', '.join(spec.partition_by)})" if spec.partition_by else ""
         if spec.bucket_by:
             sort = f" SORTED BY ({', '.join(spec.sort_by)})" if spec.sort_by else ""
-            layout = f" CLUSTERED BY ({', '.join(spec.bucket_by)}){sort} INTO {self.buckets} BUCKETS"
+            layout += f" CLUSTERED BY ({', '.join(spec.bucket_by)}){sort} INTO {self.buckets} BUCKETS"
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name(spec)} ({spec.ddl_columns()}) USING parquet{layout}")
 
     def drop(self, spec: TableSpec) -> None:
@@ -118,6 +118,12 @@ class Warehouse:
         """Replace all rows of a table.  ``df`` may read the table itself; if it fails, the old rows stay."""
         self.replace({spec: df})
 
+    def overwrite_part(self, df: DataFrame, spec: TableSpec, **part) -> None:
+        """Put ``df`` in the place of the rows of one partition, given by name and value."""
+        values = ", ".join(f"{name} = '{value}'" for name, value in part.items())
+        rows = self.laid_out(df.withColumns({c: F.lit(v) for c, v in part.items()}), spec).drop(*part)
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(spec)} PARTITION ({values}) SELECT * FROM {{rows}}", rows=rows)
+
     def replace(self, tables: dict[TableSpec, DataFrame]) -> None:
         """Replace all rows of several tables once the new rows of all of them are written."""
         with self.beside(tuple(tables)) as new:
@@ -173,16 +179,19 @@ class Warehouse:
             high = self.max_value(spec, column)
         return 0 if high is None else high + 1
 
-    def append_with_ids(self, build: Callable[[int], DataFrame], spec: TableSpec, column: str) -> None:
-        """Append rows numbered from :meth:`next_id` without gaps.  The id range is reserved
+    def append_with_ids(self, build: Callable[[int], DataFrame], spec: TableSpec, column: str,
+                        store: Callable[[DataFrame], None] | None = None) -> None:
+        """Append rows (or hand them to ``store``) numbered from :meth:`next_id` without gaps.  The id range is reserved
         before the rows are committed, so a failure in between leaves a gap, never a reuse;
         later appends read only the small reservation table, not the stored ids."""
         start = self.next_id(spec, column)
         rows = build(0).checkpoint(eager=True)
         added = rows.count()
-        if added:
-            self.append(self.spark.createDataFrame([(spec.name, start + added - 1)], ID_MARKS.schema), ID_MARKS)
-        self.append(dense_ids(rows, column, start), spec)
+        if not added:
+            self.create(spec)
+            return
+        self.append(self.spark.createDataFrame([(spec.name, start + added - 1)], ID_MARKS.schema).coalesce(1), ID_MARKS)
+        (store or (lambda numbered: self.append(numbered, spec)))(dense_ids(rows, column, start))
 
 
 def in_key_order(df: DataFrame, key: Sequence[str], partitions: int | None = None) -> DataFrame:

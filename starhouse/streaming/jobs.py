@@ -153,7 +153,7 @@ def run_window_counts(events: DataFrame, root: str, size: str) -> BatchSink:
             return
         changed = batch.select(wall_clock(F.col("w.start")).alias("window_start"), wall_clock(F.col("w.end")).alias("window_end"),
                                "listener", "n").checkpoint(eager=True)
-        earliest = changed.agg(F.min("window_start")).first()[0]
+        earliest = changed.agg(F.min("window_start").cast("string")).first()[0]  # as text, which no time zone shifts
         known = sink.read(spark, "counts", WINDOW_COUNTS).where(F.col("window_start") >= F.lit(earliest).cast("timestamp_ntz"))
         latest = (known.unionByName(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
                        .join(changed.select("window_start").distinct(), "window_start", "left_semi")

@@ -4,6 +4,7 @@ results must equal the batch computation over all rows, with nothing lost or dou
 import datetime as dt
 import json
 
+import pytest
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -71,7 +72,17 @@ def test_dedup_stream_passes_each_event_once(spark, tmp_path):
     assert got.count() == all_rows.drop("t").distinct().count() == got.distinct().count()
 
 
-def test_window_counts_stream_equals_batch(spark, tmp_path):
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo", "America/Los_Angeles"])
+def test_window_counts_stream_equals_batch(spark, tmp_path, zone):
+    own = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        check_window_counts(spark, tmp_path)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", own)
+
+
+def check_window_counts(spark, tmp_path):
     sink, all_rows = run_in_steps(
         spark, tmp_path, lambda s: jobs.run_window_counts(s.where(is_play(F.col("page"))), str(tmp_path / "w"), "5 minutes"))
     got = {(r.window_start, r.rows, r.listeners) for r in jobs.window_totals(sink, spark).collect()}
