@@ -30,6 +30,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     bucket_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    partition_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
