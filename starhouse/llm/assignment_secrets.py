@@ -45,7 +45,8 @@ PLACEHOLDERS = re.compile(r"(?i)^(x+|\*+|\.+|none|null|true|false|changeme|your[
 SECRET_SCORE = 4
 
 TERM = r"""(?:"[^"\n]*"|'[^'\n]*'|[A-Za-z0-9_$][^\s"',;(){}\[\]+]*)"""
-PAIR = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["']?[ \t]*(?::=|=>|[:=])[ \t]*(""" + TERM + r"""(?:[ \t]*\+[ \t]*""" + TERM + ")*)")
+#: A name is taken whole or not at all, so that a long run of letters is read once and not from each letter on.
+PAIR = re.compile(r"""(?<![A-Za-z0-9_.-])[0-9.-]*+([A-Za-z_][A-Za-z0-9_.-]*+)["']?[ \t]*(?::=|=>|[:=])[ \t]*(""" + TERM + r"""(?:[ \t]*\+[ \t]*""" + TERM + ")*)")
 TERMS = re.compile(TERM)
 NAME_PARTS = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+(?![a-z])")
 
