@@ -172,7 +172,8 @@ def read_chunks(archives: DataFrame, with_data: bool = True) -> DataFrame:
                     if rows:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds.types)], schema=kinds)
 
-    spread = archives.select("path").repartition("path")
+    # A count given in full is kept, however short the rows with the paths are: one task for each archive.
+    spread = archives.select("path").repartitionByRange(max(1, archives.count()), "path")
     return spread.mapInArrow(read, CHUNKS)
 
 

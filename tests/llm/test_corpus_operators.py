@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corpora import documents, odd_texts, words
@@ -160,3 +161,11 @@ def test_pipeline_keeps_clean_documents(spark, sf0001):
     out = corpus_pipeline.run(spark, sf0001)
     assert 0.5 * docs.count() < out.count() < docs.count()
     assert out.select("doc_id").distinct().count() == out.count()
+
+
+def test_archives_are_read_in_tasks_of_their_own(spark, tmp_path, monkeypatch):
+    pages = spark.createDataFrame([(k, f"u{k}", f"text {k}" * 30) for k in range(12)], "page_id long, url string, html string").repartition(4)
+    archives = warc_chunks.write_archives(pages, str(tmp_path / "warc"))
+    chunks = warc_chunks.read_chunks(archives)
+    assert archives.count() > 1 and chunks.select(F.spark_partition_id()).distinct().count() == archives.count()
+    assert chunks.count() == 12
