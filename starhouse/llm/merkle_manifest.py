@@ -36,7 +36,7 @@ def node_digest(children: Column) -> Column:
 
 def ranked_leaves(rows: DataFrame, part: str, order: list[str]) -> DataFrame:
     """``rows`` with ``rank``, counted from 0 within each part in ``order``; NULL is a part like others."""
-    placed = stored(with_positions(rows, [F.asc_nulls_first(part), *[F.asc_nulls_first(c) for c in order]], "position"), "leaves")
+    placed = with_positions(rows, [F.asc_nulls_first(part), *[F.asc_nulls_first(c) for c in order]], "position")
     firsts = placed.groupBy(part).agg(F.min("position").alias("first")).withColumnRenamed(part, "of")
     return placed.join(firsts, F.col(part).eqNullSafe(F.col("of"))).withColumn("rank", F.col("position") - F.col("first")).drop("of", "first", "position")
 
@@ -63,26 +63,31 @@ def build_nodes(leaves: DataFrame) -> tuple[list[DataFrame], DataFrame]:
 
 
 def descend(requests: DataFrame, levels: list[DataFrame], roots: DataFrame) -> DataFrame:
-    """For requests (part, rank): ``digest`` of the leaf there, and ``path``, the siblings on the way from it to the root.
-
-    ``path`` has per level what stands before and after the node, each joined to one text."""
-    wanted = requests.select(F.col("part").alias("asked"), "rank").distinct()
-    front = roots.select("part", "digest", "height", F.lit(0).cast("long").alias("prefix"), F.array().cast(SEGMENT).alias("path"))
+    """Requests (part, rank and any other columns) with ``leaf``, the digest there, the ``root`` of the part, and ``path``.
+
+    ``path`` has the siblings on the way from the leaf to the root: per level what stands before and
+    after the node, each joined to one text."""
+    front = roots.select("part", "height", "digest", F.col("digest").alias("root"), F.lit(0).cast("long").alias("prefix"), F.array().cast(SEGMENT).alias("path"))
+    # Parts of a single row.
+    last = front.where("height = 0").select(F.col("part").alias("_of"), F.col("digest").alias("leaf"), "root", "path")
+    lone = requests.join(last, F.col("part").eqNullSafe(F.col("_of"))).select(*requests.columns, "leaf", "root", "path")
     for height in range(len(levels), 0, -1):
-        here = front.where(F.col("height") >= height)
         nodes = levels[height - 1].withColumnRenamed("digest", "parent")
-        children = here.join(nodes, F.col("digest") == F.col("parent")).select(
-            "part", "height", F.col("prefix").alias("above"), "path", "children", F.posexplode("children").alias("digit", "digest"))
-        siblings = F.struct(F.array_join(F.slice("children", F.lit(1), F.col("digit")), "").alias("before"),
-                            F.array_join(F.slice("children", F.col("digit") + 2, F.lit(FAN)), "").alias("after"))
-        below = children.select("part", "height", (F.col("above") * FAN + F.col("digit")).alias("prefix"), "digest",
-                                F.concat("path", F.array(siblings)).alias("path"))
-        digits = wanted.select("asked", F.floor(F.col("rank") / FAN ** (height - 1)).alias("start")).distinct()
-        below = below.join(digits, F.col("part").eqNullSafe(F.col("asked")) & (F.col("prefix") == F.col("start")), "left_semi")
-        front = front.where(F.col("height") < height).unionByName(below)
-        if height > 1:
-            front = stored(front, "descent")
-    return front.select("part", F.col("prefix").alias("rank"), "digest", F.reverse("path").alias("path"))
+        here = front.where(F.col("height") >= height).join(nodes, F.col("digest") == F.col("parent")).select(
+            F.col("part").alias("_of"), "height", "root", "prefix", "path", "children")
+        start = F.floor(F.col("rank") / FAN ** (height - 1))
+        wanted = requests.withColumn("start", start) if height == 1 else requests.select("part", start.alias("start")).distinct()
+        digit = (F.col("start") % FAN).cast("int")
+        siblings = F.struct(F.array_join(F.slice("children", F.lit(1), digit), "").alias("before"),
+                            F.array_join(F.slice("children", digit + 2, F.lit(FAN)), "").alias("after"))
+        # The path is extended after the join, so that a run of nodes carries it only once.
+        below = wanted.join(here, F.col("part").eqNullSafe(F.col("_of")) & (F.floor(F.col("start") / FAN) == F.col("prefix")))
+        longer, child = F.concat("path", F.array(siblings)), F.get("children", digit)
+        if height == 1:
+            return below.select(*requests.columns, child.alias("leaf"), "root", F.reverse(longer).alias("path")).union(lone)
+        below = below.select("part", "height", child.alias("digest"), "root", F.col("start").alias("prefix"), longer.alias("path"))
+        front = stored(front.where(F.col("height") < height).unionByName(below), "descent")
+    return lone
 
 
 def folded(leaf: Column, path: Column) -> Column:
@@ -91,19 +96,15 @@ def folded(leaf: Column, path: Column) -> Column:
 
 
 def proofs(leaves: DataFrame) -> DataFrame:
-    """For leaves (part, rank, digest): ``subroot`` of their part, ``root``, and ``path``, all siblings up to the root."""
+    """Leaves (part, rank, digest and any other columns) with ``leaf``, the ``subroot`` of their part, ``root``, and
+    ``path``, all siblings up to the root."""
     levels, roots = build_nodes(leaves)
-    paths = descend(leaves, levels, roots)
     # The roots of the parts are leaves of the top tree, in the order of the parts.
-    parts = stored(with_positions(roots.select("part", F.col("digest").alias("subroot")), [F.asc_nulls_first("part")], "position")
-                   .select("part", "subroot", (F.col("position") - 1).alias("rank")), "parts")
-    tops = parts.select(F.lit("").alias("part"), "rank", F.col("subroot").alias("digest"))
-    top_levels, root = build_nodes(tops)
-    above = stored(descend(tops, top_levels, root).join(root.select(F.col("digest").alias("root"), F.col("part").alias("_")),
-                                                        F.col("part") == F.col("_")).select("rank", "path", "root"), "top-paths")
-    tail = parts.join(above, "rank").select(F.col("part").alias("of"), "subroot", "root", F.col("path").alias("tail"))
-    return paths.join(tail, F.col("part").eqNullSafe(F.col("of"))).select(
-        "part", "rank", F.col("digest").alias("leaf"), "subroot", "root", F.concat("path", "tail").alias("path"))
+    tops = stored(with_positions(roots.select("part", "digest"), [F.asc_nulls_first("part")], "position").select(
+        F.lit("").alias("part"), (F.col("position") - 1).alias("rank"), "digest", F.col("part").alias("of")), "parts")
+    above = stored(descend(tops, *build_nodes(tops)).select("of", F.col("root").alias("top"), F.col("path").alias("tail")), "top-paths")
+    return descend(leaves, levels, roots).join(above, F.col("part").eqNullSafe(F.col("of"))).select(
+        *leaves.columns, "leaf", F.col("root").alias("subroot"), F.col("top").alias("root"), F.concat("path", "tail").alias("path"))
 
 
 def verified_documents(docs: DataFrame, altered: Column) -> DataFrame:
@@ -114,9 +115,7 @@ def verified_documents(docs: DataFrame, altered: Column) -> DataFrame:
     documents there is no manifest."""
     rows = docs.select("doc_id", F.col("lang").alias("part"), leaf_digest(*[F.col(c) for c in LEAF_COLUMNS]).alias("digest"),
                        leaf_digest(*[altered if c == "text" else F.col(c) for c in LEAF_COLUMNS]).alias("now"))
-    leaves = stored(ranked_leaves(rows, "part", ["doc_id", "digest", "now"]), "ranked-leaves")
-    found = proofs(leaves).withColumnRenamed("part", "of").withColumnRenamed("rank", "at")
-    checked = leaves.join(found, F.col("part").eqNullSafe(F.col("of")) & (F.col("rank") == F.col("at")))
+    checked = proofs(stored(ranked_leaves(rows, "part", ["doc_id", "digest", "now"]), "leaves"))
     return checked.select("doc_id", "leaf", "subroot", "root",
                           F.sha2(F.array_join(F.transform("path", lambda s: F.concat(s["before"], s["after"])), ""), 256).alias("proof_sha256"),
                           folded(F.col("now"), F.col("path")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))

@@ -81,7 +81,7 @@ def test_only_requested_leaves_are_reached(spark):
     levels, roots = build_nodes(leaves)
     found = descend(leaves.where("rank in (0, 77, 199)"), levels, roots)
     assert [r["rank"] for r in found.orderBy("rank").collect()] == [0, 77, 199]
-    assert {r[0] for r in found.select(folded(F.col("digest"), F.col("path"))).collect()} == {roots.first()["digest"]}
+    assert {r[0] for r in found.select(folded(F.col("leaf"), F.col("path"))).collect()} == {roots.first()["digest"]}
 
 
 def test_table_of_documents(spark, sf0001):
