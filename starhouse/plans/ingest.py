@@ -56,10 +56,10 @@ def accepted(load: Callable[[], None], what: str) -> bool:
     return True
 
 
-def _load_all_or_nothing(wh: Warehouse, rows: Callable[[], DataFrame], spec: TableSpec) -> DataFrame:
+def _load_all_or_nothing(wh: Warehouse, rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Append ``rows`` in one job and return the table as it then stands; a rejected load leaves it unchanged."""
     wh.create(spec)
-    accepted(lambda: wh.append(rows(), spec), f"load into {spec.name}")
+    accepted(lambda: wh.append(rows, spec), f"load into {spec.name}")
     return wh.read(spec)
 
 
@@ -69,13 +69,19 @@ def _paths(spark: SparkSession, data_dir: str) -> list[str]:
 
 def log_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load raw log lines into stg_events through the path list, all or nothing."""
-    return _load_all_or_nothing(Warehouse.open(spark), lambda: jf.load_log_lines(tables.log_lines(spark, data_dir), _paths(spark, data_dir)),
-                                STG_EVENTS)
+    wh = Warehouse.open(spark)
+    try:
+        paths = _paths(spark, data_dir)
+    except jf.LoadRejected as e:
+        log.warning("load into %s rejected, table unchanged: %s", STG_EVENTS.name, e)
+        wh.create(STG_EVENTS)
+        return wh.read(STG_EVENTS)
+    return _load_all_or_nothing(wh, jf.load_log_lines(tables.log_lines(spark, data_dir), paths), STG_EVENTS)
 
 
 def song_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load raw song documents into stg_songs by key name, all or nothing."""
-    return _load_all_or_nothing(Warehouse.open(spark), lambda: jf.load_song_docs(tables.song_docs(spark, data_dir)),
+    return _load_all_or_nothing(Warehouse.open(spark), jf.load_song_docs(tables.song_docs(spark, data_dir)),
                                 STG_SONGS)
 
 

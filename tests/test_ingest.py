@@ -182,3 +182,10 @@ def test_raw_files_to_report_twice(spark, sf0001):
     assert [wh.count(t) for t in ALL_TABLES] == counts and all(counts)
     reset = raw_etl.reset_tables(wh).collect()
     assert [(r.rows_before, r.rows_after) for r in reset] == [(n, 0) for n in counts]
+
+
+def test_a_short_path_list_rejects_the_load(spark, tmp_path, monkeypatch):
+    paths = spark.createDataFrame([(1, "$['artist']")], "ordinal int, path string")
+    monkeypatch.setattr(ingest.tables, "log_jsonpaths", lambda spark, folder: paths)
+    got = ingest.log_files_load(spark, str(tmp_path))
+    assert got.columns == ingest.STG_EVENTS.columns and got.count() == 0
