@@ -32,6 +32,7 @@ from starhouse.plans.ingest import LOG_QUARANTINE, SONG_QUARANTINE
 from starhouse.plans.raw_etl import assessed_events, assessed_songs, with_raw_text
 from starhouse.plans.warehouse import Warehouse
 from starhouse.schemas import ARTISTS, SONGPLAYS, SONGS, STG_EVENTS, STG_SONGS, TIME, USERS, USERS_LAST_PLAY, TableSpec
+from starhouse.session import fresh_folder
 from starhouse.sources import json_files as jf
 from starhouse.sources import tables
 
@@ -49,6 +50,18 @@ def by_day(spec: TableSpec) -> TableSpec:
 GROWING = {spec: by_day(spec) for spec in (STG_EVENTS, STG_SONGS, TIME, SONGS, SONGPLAYS, LOG_QUARANTINE, SONG_QUARANTINE)}
 
 
+@dataclasses.dataclass(frozen=True)
+class Landed:
+    """Files with the day on which each landed, their assessed values, and the kinds of rows there are:
+    (staging table, day, whether it accepts them)."""
+
+    lines: DataFrame
+    docs: DataFrame
+    events: DataFrame
+    songs: DataFrame
+    kinds: set[tuple[str, dt.date, bool]]
+
+
 class DailyRefresh:
     """Refreshes of one warehouse; ``paths`` maps log lines to staging columns."""
 
@@ -74,26 +87,45 @@ class DailyRefresh:
         """Take in all log lines and song documents that landed on ``day``; False if that was done before."""
         if day in self.loaded:
             return False
-        events, songs = together(lambda: assessed_events(lines, self.paths).checkpoint(eager=True),
-                                 lambda: assessed_songs(docs).checkpoint(eager=True))
+        on_day = lambda files: files.withColumn(DAY, F.lit(day))
+        return self.take_in(day, self.assess(on_day(lines), on_day(docs)))
+
+    def assess(self, lines: DataFrame, docs: DataFrame) -> Landed:
+        """Check the files of one or many days, each with its day, in one pass, and store the values by day."""
+        folder = fresh_folder(self.wh.spark, "landed")
+
+        def stored(rows: DataFrame, name: str) -> DataFrame:
+            rows.hint("rebalance", DAY).write.partitionBy(DAY).parquet(f"{folder}/{name}")
+            return self.wh.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+        events, songs = together(lambda: stored(assessed_events(lines, self.paths, (DAY,)), "events"),
+                                 lambda: stored(assessed_songs(docs, (DAY,)), "songs"))
+        kinds = [rows.select(F.lit(name).alias("table"), DAY, F.col("reason").isNull().alias("good"))
+                 for name, rows in ((STG_EVENTS.name, events), (STG_SONGS.name, songs))]
+        return Landed(lines, docs, events, songs, {tuple(row) for row in kinds[0].unionByName(kinds[1]).distinct().collect()})
+
+    def take_in(self, day: dt.date, landed: Landed) -> bool:
+        """Bring all tables up to date with the assessed files of one day."""
+        if day in self.loaded:
+            return False
+        on_day = lambda rows: rows.where(F.col(DAY) == F.lit(day)).drop(DAY)
+        events, songs, has = on_day(landed.events), on_day(landed.songs), lambda spec, good: (spec.name, day, good) in landed.kinds
         new_events, new_songs = jf.accepted_lines(events).select(*STG_EVENTS.columns), jf.accepted_docs(songs).select(*STG_SONGS.columns)
-        count = lambda rows: {r["good"]: r["count"] for r in rows.groupBy(F.col("reason").isNull().alias("good")).count().collect()}
-        some_events, some_songs = together(lambda: count(events), lambda: count(songs))
         steps: list[Callable] = []
-        if some_events.get(True):
+        if has(STG_EVENTS, True):
             steps += [lambda: self.write(new_events, STG_EVENTS, day), lambda: self.write(self.new_times(new_events, day), TIME, day),
                       lambda: self.merge_users(new_events)]
-        if some_events.get(False):
-            rejected = jf.rejected_lines(with_raw_text(events, lines, ["src_file", "line_no"], "line"))
+        if has(STG_EVENTS, False):
+            rejected = jf.rejected_lines(with_raw_text(events, on_day(landed.lines), ["src_file", "line_no"], "line"))
             steps.append(lambda: self.write(rejected, LOG_QUARANTINE, day))
-        if some_songs.get(True):
+        if has(STG_SONGS, True):
             steps += [lambda: self.write(new_songs, STG_SONGS, day), lambda: self.write(self.new_song_rows(new_songs, day), SONGS, day),
                       lambda: self.merge_artists(new_songs, day)]
-        if some_songs.get(False):
-            refused = jf.rejected_docs(with_raw_text(songs, docs, ["src_file"], "body"))
+        if has(STG_SONGS, False):
+            refused = jf.rejected_docs(with_raw_text(songs, on_day(landed.docs), ["src_file"], "body"))
             steps.append(lambda: self.write(refused, SONG_QUARANTINE, day))
-        together(*steps, lambda: self.add_songplays(new_events if some_events.get(True) else None, new_songs if some_songs.get(True) else None, day))
-        self.wh.append(self.wh.spark.createDataFrame([(day,)], LOADED_DAYS.schema).coalesce(1), LOADED_DAYS)
+        together(*steps, lambda: self.add_songplays(new_events if has(STG_EVENTS, True) else None, new_songs if has(STG_SONGS, True) else None, day))
+        self.wh.append_row(LOADED_DAYS, **{DAY: day})
         self.loaded.add(day)
         return True
 
@@ -151,10 +183,17 @@ def landed_on(files: DataFrame, day: dt.date) -> DataFrame:
 
 
 def refresh_days(wh: Warehouse, paths: list[str], lines: DataFrame, docs: DataFrame) -> DailyRefresh:
-    """One refresh for each UTC date on which files landed, in order."""
-    refresh, landed = DailyRefresh(wh, paths), epoch_millis(F.unix_millis("arrived")).cast("date").alias("day")
-    for row in lines.select(landed).union(docs.select(landed)).distinct().orderBy("day").collect():
-        refresh.run(row["day"], landed_on(lines, row["day"]), landed_on(docs, row["day"]))
+    """One refresh for each UTC date on which files landed, in order.
+
+    Files of days that are still to be taken in are assessed together, however many days that are."""
+    refresh, landing_day = DailyRefresh(wh, paths), epoch_millis(F.unix_millis("arrived")).cast("date")
+    days = lines.select(landing_day.alias(DAY)).union(docs.select(landing_day.alias(DAY))).distinct().orderBy(DAY).collect()
+    waiting = [row[DAY] for row in days if row[DAY] not in refresh.loaded]
+    if waiting:
+        to_come = lambda files: files.withColumn(DAY, landing_day).where(F.col(DAY).isin(waiting))
+        landed = refresh.assess(to_come(lines), to_come(docs))
+        for day in waiting:
+            refresh.take_in(day, landed)
     return refresh
 
 

@@ -40,16 +40,16 @@ def with_raw_text(assessed: DataFrame, raw: DataFrame, keys: list[str], text: st
     return assessed.where(F.col("reason") != UNFIT).unionByName(missing)
 
 
-def assessed_events(lines: DataFrame, paths: list[str]) -> DataFrame:
+def assessed_events(lines: DataFrame, paths: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Log lines with their staging values; ``reason`` tells why a line is kept out of staging."""
     no_star = is_play(F.col("page")) & (F.col("userId").isNull() | F.col("level").isNull()
                                         | F.coalesce(too_wide(F.col("gender"), USERS.widths["gender"]), F.lit(False)))
-    return set_aside(jf.assess_log_lines(lines, paths), F.coalesce(no_star, F.lit(False)))
+    return set_aside(jf.assess_log_lines(lines, paths, keep), F.coalesce(no_star, F.lit(False)))
 
 
-def assessed_songs(docs: DataFrame) -> DataFrame:
+def assessed_songs(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Song documents with their staging values and ``reason``."""
-    return set_aside(jf.assess_song_docs(docs), F.col("artist_id").isNull())
+    return set_aside(jf.assess_song_docs(docs, keep), F.col("artist_id").isNull())
 
 
 def load_raw(wh: Warehouse, lines: DataFrame, paths: list[str], docs: DataFrame) -> None:

@@ -107,6 +107,9 @@ class Warehouse:
             # a bucket of a popular key is still written by several tasks.
             bucket = F.pmod(F.hash(*spec.bucket_by), F.lit(self.buckets))
             return rows.repartition(bucket, F.pmod(F.xxhash64(*spec.columns), F.lit(BUCKET_SALTS)))
+        if spec.partition_by and spec.sort_by:
+            # The partition narrows the range already, so each file is only sorted in itself.
+            return rows.hint("rebalance").sortWithinPartitions(*spec.sort_by)
         return in_key_order(rows, spec.sort_by) if spec.sort_by else rows
 
     def append(self, df: DataFrame, spec: TableSpec) -> None:
@@ -114,6 +117,10 @@ class Warehouse:
         self.create(spec)
         self.laid_out(df, spec).write.insertInto(self.name(spec))
 
+    def append_row(self, spec: TableSpec, **values) -> None:
+        """Append one row of plain values, without the Python worker that a DataFrame from Python rows needs."""
+        self.append(self.spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(c) for c, v in values.items()]), spec)
+
     def overwrite(self, df: DataFrame, spec: TableSpec) -> None:
         """Replace all rows of a table.  ``df`` may read the table itself; if it fails, the old rows stay."""
         self.replace({spec: df})
@@ -144,8 +151,8 @@ class Warehouse:
 
     def folder(self, spec: TableSpec) -> str:
         """Where the rows of a table are stored."""
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(spec)}").where("col_name = 'Location'")
-        return described.first()["data_type"]
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(spec)}").collect()
+        return next(row["data_type"] for row in described if row["col_name"] == "Location")
 
     def adopt(self, new: "Warehouse", specs: tuple[TableSpec, ...]) -> None:
         """Exchange the folders of tables with those of the same tables in ``new``, all of which must be complete.
@@ -190,7 +197,7 @@ class Warehouse:
         if not added:
             self.create(spec)
             return
-        self.append(self.spark.createDataFrame([(spec.name, start + added - 1)], ID_MARKS.schema).coalesce(1), ID_MARKS)
+        self.append_row(ID_MARKS, table_name=spec.name, high=start + added - 1)
         (store or (lambda numbered: self.append(numbered, spec)))(dense_ids(rows, column, start))
 
 

@@ -110,27 +110,28 @@ def load_song_folder(spark: SparkSession, folder: str) -> DataFrame:
     return load_song_docs(docs)
 
 
-def assess_log_lines(lines: DataFrame, paths: list[str]) -> DataFrame:
+def assess_log_lines(lines: DataFrame, paths: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
     """Every non-blank log line with its staging values and ``reason``: NULL when
-    accepted, else the first rule it breaks (not_json, missing_ts, bad_value, too_long)."""
+    accepted, else the first rule it breaks (not_json, missing_ts, bad_value, too_long).
+    Columns of ``lines`` named in ``keep`` are carried along."""
     paths = path_list(None, paths)
-    rows = lines.where(~is_blank(F.col("line"))).select("src_file", "line_no", "line", parsed(F.col("line")).alias("_v"))
-    raw = rows.select("src_file", "line_no", "line", F.col("_v").isNull().alias("_not_json"),
-                      *extract(F.col("_v"), STG_EVENTS, paths))
+    kept = ("src_file", "line_no", "line", *keep)
+    rows = lines.where(~is_blank(F.col("line"))).select(*kept, parsed(F.col("line")).alias("_v"))
+    raw = rows.select(*kept, F.col("_v").isNull().alias("_not_json"), *extract(F.col("_v"), STG_EVENTS, paths))
     raw = raw.withColumn("_no_ts", F.col("ts").isNull() | (F.col("ts") == ""))
-    staged = stage_checked(raw, STG_EVENTS, keep=("src_file", "line_no", "line", "_not_json", "_no_ts"))
+    staged = stage_checked(raw, STG_EVENTS, keep=(*kept, "_not_json", "_no_ts"))
     reason = (F.when(F.col("_not_json"), "not_json").when(F.col("_no_ts"), "missing_ts")
                .when(F.col("_bad_value"), "bad_value").when(F.col("_too_long"), "too_long"))
     # The raw text is kept only where it is needed: on rejected lines.
     return staged.withColumn("reason", reason).withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
 
 
-def assess_song_docs(docs: DataFrame) -> DataFrame:
-    """Every non-empty song document with its staging values and ``reason``."""
-    rows = docs.where(~is_blank(F.col("body"))).select("src_file", "body", parsed(F.col("body")).alias("_v"))
-    raw = rows.select("src_file", "body", F.col("_v").isNull().alias("_not_json"),
-                      *extract(F.col("_v"), STG_SONGS))
-    staged = stage_checked(raw, STG_SONGS, keep=("src_file", "body", "_not_json"))
+def assess_song_docs(docs: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Every non-empty song document with its staging values and ``reason``, and the columns named in ``keep``."""
+    kept = ("src_file", "body", *keep)
+    rows = docs.where(~is_blank(F.col("body"))).select(*kept, parsed(F.col("body")).alias("_v"))
+    raw = rows.select(*kept, F.col("_v").isNull().alias("_not_json"), *extract(F.col("_v"), STG_SONGS))
+    staged = stage_checked(raw, STG_SONGS, keep=(*kept, "_not_json"))
     reason = (F.when(F.col("_not_json"), "not_json").when(F.col("song_id").isNull(), "missing_song_id")
                .when(F.col("_bad_value"), "bad_value").when(F.col("_too_long"), "too_long"))
     return staged.withColumn("reason", reason).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
