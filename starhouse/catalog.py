@@ -7,7 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starhouse.plans import approximate, audience, behaviour, daily_refresh, ingest, learning, maintenance, quality, raw_etl, reports, star
+from starhouse.plans import (approximate, audience, behaviour, daily_refresh, history, ingest, label_links, layouts, learning, maintenance,
+                             quality, raw_etl, reports, star)
 from starhouse.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -30,6 +31,9 @@ _MODULES = {
               "cancelled_listeners", "artist_listener_overlap", "song_feedback", "ad_load_daily", "top_songs_by_region"],
     behaviour: ["session_skip_rate", "shared_account_report", "song_feedback_by_song_id", "unmatched_play_candidates",
                 "catalog_duplicate_titles"],
+    layouts: ["popular_song_join", "songplays_curve_store", "weekend_songplays"],
+    history: ["songplays_with_listener_then"],
+    label_links: ["label_record_links"],
     raw_etl: ["raw_files_etl_run"],
     daily_refresh: ["warehouse_daily_refresh"],
     audience: ["rolling_active_listeners"],

@@ -91,3 +91,18 @@ def running_max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str |
     best = F.when(F.col("_inmax").isNull(), F.col("_carry")).when(F.col("_carry").isNull(), F.col("_inmax")) \
             .otherwise(F.greatest("_inmax", "_carry"))
     return out.select(*df.columns, best.alias(name))
+
+
+def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], at: str, since: str, values: dict[str, str]) -> DataFrame:
+    """All ``left`` rows, each with values of the newest ``right`` row of its key whose ``since`` is not after its ``at``.
+
+    ``values`` maps new column names to columns of ``right``.  Of rows with the same ``since``, the one with the
+    greatest values counts.  The new columns are NULL where there is no such row, or where a key or ``at`` is NULL.
+    Both sides are put in one order and scanned in time buckets, so rows are never paired with all rows of their key."""
+    picked = {f"_value_{name}": F.col(column) for name, column in values.items()}
+    known = right.dropna(subset=[*keys, since]).select(*keys, F.col(since).alias("_at"), F.lit(False).alias("_asks"),
+                                                       *[c.alias(name) for name, c in picked.items()])
+    asking = left.select(*keys, F.col(at).alias("_at"), F.lit(True).alias("_asks"), F.struct(*left.columns).alias("_row"))
+    both = known.unionByName(asking, allowMissingColumns=True).withColumns({"_bucket": time_bucket(F.col("_at")), "_known": ~F.col("_asks")})
+    found = last_value_before(both, keys, ["_at", "_asks", *picked], list(picked), "_known", "_bucket").where("_asks")
+    return found.select("_row.*", *[F.col(f"last__value_{name}").alias(name) for name in values])

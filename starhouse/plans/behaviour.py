@@ -26,7 +26,7 @@ DAY_MS = 86_400_000
 NEAR_SECONDS = 3
 
 
-def _seconds(c: str) -> Column:
+def staged_seconds(c: str) -> Column:
     """A length or duration as staged, rounded to five places."""
     return F.col(c).try_cast(STAGING_DECIMAL)
 
@@ -75,7 +75,7 @@ def song_feedback_by_song_id(spark: SparkSession, data_dir: str) -> DataFrame:
     Feedback is credited to the latest earlier play of its app session, and a play to every
     song id that it matches by title and duration."""
     log = tables.activity_log(spark, data_dir).where(F.col("page").isin("NextSong", *FEEDBACK_PAGES)).distinct().select(
-        "sessionId", "ts", "itemInSession", "page", "song", _seconds("length").alias("length"))
+        "sessionId", "ts", "itemInSession", "page", "song", staged_seconds("length").alias("length"))
     plays = log.where(is_play(F.col("page")))
     first = F.min(F.struct(F.col("song").isNull(), "song", F.col("length").isNull(), "length")).alias("p")
     heard = plays.groupBy("sessionId", "ts", "itemInSession").agg(first).select(
@@ -92,7 +92,7 @@ def song_feedback_by_song_id(spark: SparkSession, data_dir: str) -> DataFrame:
     per_title = rows.groupBy(upper_key(F.col("song")).alias("title"), "length").agg(
         *[F.count(F.when(F.col("page") == page, 1)).alias(name) for name, page in pages.items()])
     songs = tables.song_catalog(spark, data_dir).select(
-        upper_key(F.col("title")).alias("title"), _seconds("duration").alias("length"), "song_id").distinct()
+        upper_key(F.col("title")).alias("title"), staged_seconds("duration").alias("length"), "song_id").distinct()
     votes = F.col("thumbs_up") + F.col("thumbs_down")
     return per_title.join(songs, ["title", "length"]).groupBy("song_id").agg(*[F.sum(c).alias(c) for c in pages]).select(
         "song_id", *pages, F.when(votes > 0, F.col("thumbs_up") / votes).alias("approval"))
@@ -102,8 +102,8 @@ def unmatched_play_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs played that are not in the catalog as logged, each with the catalog song most likely meant:
     the same title but for case and outer white space, and the nearest duration within three seconds."""
     plays = tables.activity_log(spark, data_dir).where(is_play(F.col("page")) & F.col("song").isNotNull()).groupBy(
-        "song", _seconds("length").alias("length")).agg(F.count(F.lit(1)).alias("plays")).where(F.col("length").isNotNull())
-    songs = tables.song_catalog(spark, data_dir).select("song_id", "title", _seconds("duration").alias("duration")).distinct()
+        "song", staged_seconds("length").alias("length")).agg(F.count(F.lit(1)).alias("plays")).where(F.col("length").isNotNull())
+    songs = tables.song_catalog(spark, data_dir).select("song_id", "title", staged_seconds("duration").alias("duration")).distinct()
     missing = plays.join(songs, (upper_key(F.col("song")) == upper_key(F.col("title"))) & (F.col("length") == F.col("duration")), "left_anti")
     trimmed = lambda c: upper_key(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
     # Durations are dealt into slots of three seconds; a play looks into its own and both neighbours.
@@ -118,14 +118,14 @@ def unmatched_play_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @F.pandas_udf(T.StringType())
-def _without_marks(titles: pd.Series) -> pd.Series:
+def without_marks(titles: pd.Series) -> pd.Series:
     """Titles decomposed, without the accents and other marks that take no space."""
     return titles.map(lambda t: "".join(c for c in unicodedata.normalize("NFD", t) if unicodedata.category(c) != "Mn"), na_action="ignore")
 
 
 def folded(title: Column) -> Column:
     """A title without case, accents and white space."""
-    return F.regexp_replace(F.upper(_without_marks(title)), r"(?U)\s+", "")
+    return F.regexp_replace(F.upper(without_marks(title)), r"(?U)\s+", "")
 
 
 def catalog_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,12 +133,12 @@ def catalog_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     records that the match on exact titles finds and those that it loses."""
     both = tables.song_catalog(spark, data_dir).select("title", "duration").unionByName(
         tables.label_catalog(spark, data_dir).select("title", "duration"))
-    records = both.where(F.col("title").isNotNull()).groupBy("title", _seconds("duration").alias("length")).agg(
+    records = both.where(F.col("title").isNotNull()).groupBy("title", staged_seconds("duration").alias("length")).agg(
         F.count(F.lit(1)).alias("records")).withColumn("title_key", folded(F.col("title")))
     groups = records.groupBy("title_key").agg(
         F.sort_array(F.collect_set("title")).alias("titles"), F.sum("records").alias("records")).where(F.size("titles") > 1)
     plays = tables.activity_log(spark, data_dir).where(is_play(F.col("page")) & F.col("song").isNotNull()).groupBy(
-        "song", _seconds("length").alias("length")).agg(F.count(F.lit(1)).alias("plays")).withColumn("title_key", folded(F.col("song")))
+        "song", staged_seconds("length").alias("length")).agg(F.count(F.lit(1)).alias("plays")).withColumn("title_key", folded(F.col("song")))
     same = upper_key(F.col("song")) == upper_key(F.col("title"))
     n = F.col("plays") * F.col("records")
     pairs = plays.join(records, ["title_key", "length"]).groupBy("title_key").agg(

@@ -158,9 +158,13 @@ class Warehouse:
         """Exchange the folders of tables with those of the same tables in ``new``, all of which must be complete.
 
         Each table changes over in one step of the catalog and is never missing.  Queries that have
-        begun go on reading the old files until ``new`` drops them."""
+        begun go on reading the old files until ``new`` drops them.  Partitioned tables are refused, because the
+        catalog keeps a folder for each partition, which would not change over."""
         for spec in specs:
             self.create(spec)
+            if any(c.isPartition for c in self.spark.catalog.listColumns(self.name(spec))):
+                raise ValueError(f"{self.name(spec)} is partitioned: replace its partitions instead")
+        for spec in specs:
             old, own = self.folder(spec), new.folder(spec)
             # At no time do both tables name the same folder, so that dropping one never takes rows of the other.
             for table, folder in ((new, f"{own}_given_up"), (self, own), (new, old)):

@@ -1,5 +1,7 @@
 """Stored tables are replaced only by complete ones."""
 
+import dataclasses
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +89,13 @@ def test_short_path_list_is_a_rejected_reload(filled, spark, sf0001):
     paths = tables.log_jsonpaths(spark, sf0001).where("ordinal < 18")
     report = raw_etl.reload_from_files(filled, tables.log_lines(spark, sf0001), paths, tables.song_docs(spark, sf0001)).collect()
     assert not any(r.replaced for r in report) and {t: rows(filled, t) for t in ALL_TABLES} == before
+
+
+def test_partitioned_tables_are_not_exchanged(spark):
+    wh = Warehouse.open(spark)
+    by_level = dataclasses.replace(USERS, partition_by=("level",))
+    row = [(1, "Ann", "Lee", "F", "free")]
+    wh.append(spark.createDataFrame(row, USERS.schema), by_level)
+    with pytest.raises(ValueError, match="partitioned"):
+        wh.overwrite(wh.read(USERS).where("user_id > 1"), USERS)
+    assert [tuple(r) for r in wh.read(USERS).collect()] == row
