@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starhouse.plans import (approximate, audience, behaviour, daily_refresh, history, ingest, label_links, layouts, learning, maintenance,
                              quality, raw_etl, reports, star)
+from starhouse.streaming import feedback
 from starhouse.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -42,6 +43,7 @@ _MODULES = {
              "song_doc_key_drift"],
     streaming: ["streaming_log_ingest", "streaming_songplays", "streaming_plays_per_window",
                 "streaming_active_users_hourly", "streaming_session_windows", "streaming_event_dedup"],
+    feedback: ["streaming_song_feedback"],
     approximate: ["approx_listeners_per_song", "approx_session_length_quantiles", "approx_top_titles",
                   "stratified_play_sample"],
     learning: ["song_recommendations", "churn_prediction", "listener_taste_clusters", "artist_transition_rank",

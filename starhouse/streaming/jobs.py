@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starhouse.functions.columns import epoch, epoch_millis, is_play
+from starhouse.operators.relational import dense_ids
 from starhouse.operators.sequences import running_count, running_max_before, time_bucket
 from starhouse.plans import star
 from starhouse.plans.reports import gap_sessions
@@ -63,7 +64,8 @@ def table_source(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
     return path, "*.parquet"
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_to_end(writer, checkpoint: str) -> None:
+    """Process everything that has landed, then stop."""
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception():
@@ -85,7 +87,7 @@ def run_log_ingest(lines: DataFrame, paths: list[str], root: str) -> BatchSink:
         assessed = jf.assess_log_lines(batch, paths).checkpoint(eager=True)
         sink.write({"staging": jf.accepted_lines(assessed), "quarantine": jf.rejected_lines(assessed)}, batch_id)
 
-    _run(lines.writeStream.foreachBatch(each), f"{root}/checkpoint")
+    run_to_end(lines.writeStream.foreachBatch(each), f"{root}/checkpoint")
     return sink
 
 
@@ -104,8 +106,8 @@ SONGPLAYS_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in SONGP
 
 def run_songplays(events: DataFrame, songs: DataFrame, root: str) -> BatchSink:
     """Match streamed plays against a fixed catalog (staged) and append songplays,
-    numbering each batch above the ids already committed (a high-water mark kept
-    with each commit, so no batch rescans the sink)."""
+    numbering each batch without gaps above the ids already committed (a high-water mark
+    kept with each commit, so no batch rescans the sink)."""
     sink = BatchSink(f"{root}/out")
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -113,11 +115,12 @@ def run_songplays(events: DataFrame, songs: DataFrame, root: str) -> BatchSink:
         if sink.is_committed(spark, batch_id):
             return
         stored = sink.high_water(spark)
+        start = 0 if stored is None else stored + 1
         plays = stage_events(batch.where(is_play(F.col("page"))).drop("t", "et"))
-        fact = star.build_songplays(plays, songs, 0 if stored is None else stored + 1)
-        sink.write({"songplays": fact}, batch_id, high_from=("songplays", "songplay_id"), high_default=stored)
+        fact = star.build_songplays(plays, songs).checkpoint(eager=True)
+        sink.write({"songplays": dense_ids(fact, "songplay_id", start)}, batch_id, high=start + fact.count() - 1)
 
-    _run(events.writeStream.foreachBatch(each), f"{root}/checkpoint")
+    run_to_end(events.writeStream.foreachBatch(each), f"{root}/checkpoint")
     return sink
 
 
@@ -161,7 +164,7 @@ def run_window_counts(events: DataFrame, root: str, size: str) -> BatchSink:
         totals = latest.groupBy("window_start", "window_end").agg(F.sum("n").alias("rows"), F.count("listener").alias("listeners"))
         sink.write({"counts": changed, "totals": totals}, batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(each), f"{root}/checkpoint")
+    run_to_end(counts.writeStream.outputMode("update").foreachBatch(each), f"{root}/checkpoint")
     return sink
 
 
@@ -216,9 +219,9 @@ def run_sessions(events: DataFrame, root: str, gap_ms: int = GAP_MS) -> BatchSin
         seen = [ms for ms in (sink.high_water(spark), sessions.agg(F.max(end_ms)).first()[0]) if ms is not None]
         newest = max(seen, default=None)
         closed = end_ms + gap_ms + LATENESS_MS <= F.lit(newest).cast("bigint")
-        sink.write({"closed": sessions.where(closed), "open": sessions.where(~closed)}, batch_id, high_default=newest)
+        sink.write({"closed": sessions.where(closed), "open": sessions.where(~closed)}, batch_id, high=newest)
 
-    _run(events.writeStream.foreachBatch(each), f"{root}/checkpoint")
+    run_to_end(events.writeStream.foreachBatch(each), f"{root}/checkpoint")
     return sink
 
 
@@ -259,7 +262,7 @@ def run_dedup(events: DataFrame, root: str) -> str:
     sink commits each batch exactly once.  Returns the output folder."""
     out = f"{root}/events"
     first = events.withWatermark("et", LATENESS).dropDuplicatesWithinWatermark(ACTIVITY_LOG.fieldNames())
-    _run(first.drop("t", "et").writeStream.format("parquet").option("path", out), f"{root}/checkpoint")
+    run_to_end(first.drop("t", "et").writeStream.format("parquet").option("path", out), f"{root}/checkpoint")
     return out
 
 

@@ -43,12 +43,8 @@ class BatchSink:
                 return False
             raise
 
-    def write(self, outputs: dict[str, DataFrame], batch_id: int, high_from: tuple[str, str] | None = None,
-              high_default: int | None = None) -> None:
-        """Write one micro-batch's outputs, once.  With ``high_from`` = (output, column),
-        the largest value of that column in this batch's output (read back from the
-        batch's own folder) is kept with the commit as a high-water mark; an empty batch
-        keeps ``high_default``."""
+    def write(self, outputs: dict[str, DataFrame], batch_id: int, high: int | None = None) -> None:
+        """Write one micro-batch's outputs, once, and keep ``high`` with the commit as a high-water mark."""
         spark = next(iter(outputs.values())).sparkSession
         if self.is_committed(spark, batch_id):
             return
@@ -57,11 +53,6 @@ class BatchSink:
         for name, df in outputs.items():
             folders[name] = f"{self.root}/{name}/batch_id={batch_id}/attempt={attempt}"
             df.write.parquet(folders[name])
-        high = high_default
-        if high_from is not None:
-            name, column = high_from
-            written = spark.read.parquet(folders[name]).agg(F.max(column)).first()[0]
-            high = high_default if written is None else written
         spark.createDataFrame([(batch_id, attempt, high)], COMMITS_SCHEMA).coalesce(1) \
              .write.mode("append").parquet(f"{self.root}/_commits/of={batch_id}")
 
