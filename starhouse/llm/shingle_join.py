@@ -5,8 +5,10 @@ too.  So documents are first reduced to those shingles, and most documents drop
 
 1. Tasks hash the shingles of their documents in batches and deal the hashes out by value.  Each
    slice of values tells every batch which of its hashes occur in a second document.
+   It also tells how many batches have them, so that each document can list its rarest ones first.
 2. Documents left over are joined to cells: any two that may be nearly equal have a shingle in
-   common among the first few of each, and are in the same cell.
+   common among the first few of each, and are in the same cell.  As these are rare ones, a passage
+   that many documents quote does not put them all into one cell.
 3. In a cell, an inverted index is searched for each document.  The short lists are merged, which
    leaves documents that occur in enough of them, and the long lists are only probed for those.
 
@@ -35,6 +37,10 @@ PERCENT = 85
 BATCH_SHINGLES = 1 << 20
 #: Bytes of text for each slice of hash values.
 SLICE_BYTES = 1 << 22
+#: Shingles in so many batches or more are ranked by how many have them; the rank stands above the other bits of the hash.
+COMMON_BATCHES = 8
+RANK_SHIFT = 59
+HASH_BITS = (1 << RANK_SHIFT) - 1
 #: A cell is cut into parts of so many shingles, but into more than SPREAD parts only if they hold HELD_SHINGLES each.
 PART_SHINGLES = 1 << 16
 SPREAD = 8
@@ -63,6 +69,7 @@ def packed(values: np.ndarray) -> bytes:
 
 #: A batch asks slices about hashes that one of its documents has (``owners``), tells them those that
 #: several have (no ``owners``), and keeps the latter with their owners in rows with ``answered``.
+#: Answers hold ranked hashes; those without ``owners`` give the ranks of common ones among the latter.
 #: One row per batch lists its documents.
 PIECES = pa.schema([("slice", pa.int32()), ("batch", pa.int64()), ("hashes", pa.binary()), ("owners", pa.binary()),
                     ("answered", pa.bool_()), ("keys", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())),
@@ -117,21 +124,31 @@ def shingle_pieces(docs: DataFrame, key: str, text: str, shingle_words: int, sli
     return docs.select(F.col(key).cast("long"), F.col(text).cast("binary")).mapInArrow(pieces, PIECES_DDL)
 
 
+def ranked_hashes(hashes: np.ndarray, batches: np.ndarray) -> np.ndarray:
+    """Hashes that sort by how common they are: first those in few batches, then those in ever twice as many."""
+    ranks = np.clip(np.log2(batches / COMMON_BATCHES).astype(np.int64) + 1, 1, 15)
+    return (hashes & HASH_BITS) | np.where(batches < COMMON_BATCHES, 0, ranks) << RANK_SHIFT
+
+
 def answered_pieces(pieces: pa.Table) -> pa.Table:
     """Of the hashes in one slice of values, those that occur in two documents or more, by batch."""
     asked = [(k, np.frombuffer(h, np.int64), o) for k, (h, o, done) in
              enumerate(zip(*(pieces[c].to_pylist() for c in ("hashes", "owners", "answered")))) if not done]
     out = [pieces.filter(pieces["answered"])]
     if asked:
-        values = np.sort(np.concatenate([h for _, h, _ in asked] + [h for _, h, o in asked if o is None]))
-        shared = np.unique(values[1:][values[1:] == values[:-1]])
+        values, batches = np.unique(np.concatenate([h for _, h, _ in asked]), return_counts=True)
+        shared = batches > 1
+        for _, hashes, owners in asked:
+            if owners is None:
+                shared[np.searchsorted(values, hashes)] = True
+        ranked = ranked_hashes(values, batches)
         rows = []
         for k, hashes, owners in asked:
-            if owners is not None and len(shared):
-                known = shared[np.minimum(np.searchsorted(shared, hashes), len(shared) - 1)] == hashes
-                if known.any():
-                    rows.append((0, pieces["batch"][k].as_py(), packed(hashes[known]),
-                                 packed(np.frombuffer(owners, np.uint16)[known]), True, None, None, None))
+            place = np.searchsorted(values, hashes)
+            known = shared[place] if owners is not None else batches[place] >= COMMON_BATCHES
+            if known.any():
+                rows.append((0, pieces["batch"][k].as_py(), packed(ranked[place[known]]),
+                             None if owners is None else packed(np.frombuffer(owners, np.uint16)[known]), True, None, None, None))
         if rows:
             out.append(pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), PIECES)], schema=PIECES))
     return pa.concat_tables([t.cast(PIECES) for t in out])
@@ -147,9 +164,17 @@ def least_overlap(size, percent: int):
 
 def batch_sets(pieces: pa.Table, percent: int) -> pa.Table:
     """The documents of one batch, with their shared shingles if these are enough to be nearly equal to another."""
-    head = next(r for r in pieces.select(["keys", "sizes", "set_ids"]).to_pylist() if r["keys"] is not None)
-    hashes = np.concatenate([np.frombuffer(h, np.int64) for h in pieces["hashes"].to_pylist()])
-    owners = np.concatenate([np.frombuffer(o, np.uint16) for o in pieces["owners"].to_pylist()])
+    rows = pieces.select(["hashes", "owners", "keys", "sizes", "set_ids"]).to_pylist()
+    head = next(r for r in rows if r["keys"] is not None)
+    read = lambda kept: np.concatenate([np.frombuffer(r["hashes"], np.int64) for r in kept] or [np.empty(0, np.int64)])
+    own, common = read([head]) & HASH_BITS, read([r for r in rows if r["owners"] is None])
+    if len(common):
+        common = common[np.argsort(common & HASH_BITS)]
+        place = np.minimum(np.searchsorted(common & HASH_BITS, own), len(common) - 1)
+        own = np.where(common[place] & HASH_BITS == own, common[place], own)
+    answers = [r for r in rows if r["owners"] is not None and r is not head]
+    hashes = np.concatenate([own, read(answers)])
+    owners = np.concatenate([np.frombuffer(r["owners"], np.uint16) for r in (head, *answers)])
     order = np.lexsort((hashes, owners))
     cuts = np.searchsorted(owners[order], np.arange(len(head["keys"]) + 1))
     sets = [hashes[order[a:b]] if b - a >= max(1, least_overlap(n, percent)) else None
@@ -230,7 +255,8 @@ def connecting_pairs(left: pa.Table, right: pa.Table | None, percent: int) -> li
 def near_equal_sets(sets: DataFrame, percent: int = PERCENT, part: int = PART_SHINGLES, held: int = HELD_SHINGLES) -> DataFrame:
     """Links (a, b) that connect all nearly equal ones of distinct sets (set_id, n_shingles, shared)."""
     n = F.size("shared")
-    # Sets of which so many are equal have one in common among the first ones, in any order that is the same for all.
+    # Sets of which so many are equal have one in common among the first ones, in any order that is the same for all;
+    # theirs starts with the rarest.
     spare = n - F.ceil(F.col("n_shingles") * percent / F.lit(100)).cast("int") + 1
     firsts = sets.select("set_id", F.explode(F.slice("shared", F.lit(1), spare)).alias("shingle"))
     firsts = stored(firsts, "first-shingles")

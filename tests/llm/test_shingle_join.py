@@ -43,6 +43,17 @@ def test_classes_equal_brute_force(spark, texts):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_force(texts)
 
 
+def test_shingles_in_many_batches_come_last(spark):
+    tail = words(30, 1)
+    texts = variants(7) + [words(8, 100 + k // 2) + " " + tail for k in range(60)]
+    docs = documents(spark, texts).repartition(24)      # each partition is a batch of its own
+    found = near_equal_classes(docs).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == brute_force(texts)
+    sets = [r["shared"] for r in shingle_sets(docs).where("shared is not null and key >= 75").collect()]
+    common = set.intersection(*map(set, sets))
+    assert sets and len(common) == 27 and all(set(s[-27:]) == common for s in sets)
+
+
 def test_cells_cut_into_parts_lose_no_link(spark):
     texts = variants(9)
     sets = shingle_sets(documents(spark, texts), slice_bytes=500).where("shared is not null").dropDuplicates(["set_id"]).checkpoint()
