@@ -37,7 +37,7 @@ _MODULES = {
     label_links: ["label_record_links"],
     raw_etl: ["raw_files_etl_run"],
     daily_refresh: ["warehouse_daily_refresh"],
-    audience: ["rolling_active_listeners"],
+    audience: ["rolling_active_listeners", "subscriber_base_daily"],
     ingest: ["log_files_load", "song_files_load", "log_files_validated_load", "song_files_validated_load",
              "log_line_quarantine", "song_doc_quarantine", "incremental_log_load", "late_event_report",
              "song_doc_key_drift"],

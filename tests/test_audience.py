@@ -1,7 +1,10 @@
 """Distinct listeners from daily bitmaps."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from starhouse.plans import audience
 from starhouse.plans.audience import day_bitmaps, monthly_listeners, rolling_listeners
 from starhouse.plans.reports import events, monthly_active_users
 
@@ -19,3 +22,12 @@ def test_late_loads_gaps_and_wide_ids(spark):
     got = rolling_listeners(first.union(late), {"one": 1, "four": 4, "five": 5}).collect()
     assert {(str(r.day), r.one, r.four, r.five) for r in got} == {("2026-01-01", 2, 2, 2), ("2026-01-05", 2, 2, 4)}
     assert rolling_listeners(first.limit(0), {"one": 1}).collect() == []
+
+
+def test_listeners_keep_their_status_on_days_without_events(spark):
+    day = lambda d: dt.date(2026, 1, d)
+    log = [(1, day(1), 10, "Home", "free"), (2, day(1), 11, "Home", "paid"), (1, day(3), 30, "Home", "paid"), (1, day(3), 30, "Home", "free"),
+           (2, day(5), 50, "Home", "paid"), (2, day(5), 50, "CancelConfirm", "free"), (1, day(6), 60, "Home", "paid"), (None, day(9), 90, "Home", "free")]
+    changes = audience.status_changes(spark.createDataFrame(log, "uid int, day date, ts long, page string, level string"))
+    found = sorted((r.day.day, r.status, r.listeners) for r in audience.subscriber_base(changes).collect())
+    assert found == [(1, "free", 1), (1, "paid", 1), (3, "paid", 2), (5, "cancelled", 1), (5, "paid", 1), (6, "cancelled", 1), (6, "paid", 1)]
