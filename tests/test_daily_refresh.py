@@ -92,3 +92,23 @@ def test_a_day_without_files(spark):
     refresh = DailyRefresh(Warehouse.open(spark), PATHS)
     assert refresh.run(dt.date(2026, 1, 3), lines.limit(0), docs.limit(0))
     assert refresh.wh.count(USERS) == 0 and refresh.read(SONGPLAYS).count() == 0
+
+
+def test_each_waiting_day_adds_hardly_any_jobs(spark):
+    """Line and song made up for the test, which land anew on each day."""
+    def jobs(days):
+        landed = [arrived(dt.date(2026, 2, d + 1)) for d in range(days)]
+        lines = spark.createDataFrame([(f"log{k}", 1, t, json.dumps(event(T0 + k, "1", "free", "NextSong", "Dawn", 60.0))) for k, t in enumerate(landed)],
+                                      "src_file string, line_no long, arrived timestamp, line string")
+        docs = spark.createDataFrame([(f"song{k}", t, json.dumps(song(f"S{k}", "Dawn", 60.0, 2001, "A3", "Cy"))) for k, t in enumerate(landed)],
+                                     "src_file string, arrived timestamp, body string")
+        group = f"refresh of {days} days"
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            refresh = refresh_days(Warehouse.open(spark), PATHS, lines, docs)
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert refresh.read(SONGPLAYS).count() == days * days and refresh.wh.count(USERS) == 1
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs(8) - jobs(2) <= 6 * 3
