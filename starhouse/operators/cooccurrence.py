@@ -1,25 +1,29 @@
 """Exact co-occurrence counts between items sharing members, as a blocked Gram product.
 
 For items (artists) and members (listeners), shared(a, b) = |L(a) & L(b)| is the
-entry (a, b) of M^T M, where M is the member-by-item 0/1 matrix.  Members are cut
-into chunks of at most ``chunk_members`` and items into blocks of ``block_items``.
-Each (chunk, block pair) is one ``applyInPandas`` task that multiplies two dense
-0/1 matrices with numpy and emits only the non-zero counts; Spark then sums the
-partial counts per item pair.  A member with very many items costs one matrix
-column, never a list of all its item pairs, and every task's input is bounded by
-the chunk and block sizes.
+entry (a, b) of M^T M, where M is the member-by-item 0/1 matrix.  Items are cut into
+blocks of ``block_items``.  A member's items are packed into one list per block, and each
+pair of its blocks goes to the task that counts this pair of blocks.  That task reads its
+members as a stream and adds them up in one dense matrix, so only final counts leave it,
+and of those only the ones that are large enough.  A member with very many items costs a
+list per block, never a list of all its item pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starhouse.operators.relational import with_positions
+from starhouse.session import stored
 
-PARTIAL_SCHEMA = "a long, b long, shared long"
+COUNT_SCHEMA = "a long, b long, shared long"
+#: Item pairs of members that are added up at once.
+PAIRS_AT_ONCE = 1 << 20
 
 
 def _dense_index(df: DataFrame, col: str, name: str) -> DataFrame:
@@ -32,42 +36,51 @@ def shared_members(pairs: DataFrame, item: str, member: str, min_members: int =
                    block_items: int = 2048, chunk_members: int = 4096) -> DataFrame:
     """Per unordered item pair (``item_a`` < ``item_b``) among items with at least
     ``min_members`` members: ``shared`` members (at least ``min_shared``) and the two
-    member counts ``n_a`` and ``n_b``."""
-    edges = pairs.select(F.col(item).alias("i"), F.col(member).alias("m")).where("i is not null and m is not null").distinct()
+    member counts ``n_a`` and ``n_b``.  A task adds up ``chunk_members`` members at a time."""
+    edges = stored(pairs.select(F.col(item).alias("i"), F.col(member).alias("m")).where("i is not null and m is not null").distinct(), "members")
     sizes = edges.groupBy("i").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_members)
-    items = _dense_index(sizes, "i", "item").join(sizes, "i")
-    members = _dense_index(edges.join(sizes.select("i"), "i").select("m"), "m", "mi")
-    rows = (edges.join(items.select("i", "item"), "i").join(members, "m")
-                 .select(F.col("mi").alias("m"), "item",
-                         (F.col("mi") / chunk_members).cast("long").alias("chunk"),
-                         (F.col("item") / block_items).cast("long").alias("blk")))
-    # A row goes only to blocks in which its member has items.
-    reached = rows.groupBy("m").agg(F.collect_set("blk").alias("others"))
-    fanned = rows.join(reached, "m").withColumn("other", F.explode("others")).select(
-        "m", "item", "chunk", "blk", F.least("blk", "other").alias("bi"), F.greatest("blk", "other").alias("bj"))
-    # Defined here so that it is shipped to Python workers by value.
-    def _block_gram(rows: pd.DataFrame) -> pd.DataFrame:
-        """Partial counts of one (member chunk, item block pair) group."""
-        bi, bj = int(rows["bi"].iloc[0]), int(rows["bj"].iloc[0])
-        members, m_pos = np.unique(rows["m"].to_numpy(), return_inverse=True)
-        items = rows["item"].to_numpy()
-        left = rows["blk"].to_numpy() == bi
-        right = rows["blk"].to_numpy() == bj
-        li, l_pos = np.unique(items[left], return_inverse=True)
-        ri, r_pos = np.unique(items[right], return_inverse=True)
-        x = np.zeros((len(members), len(li)), dtype=np.float32)
-        y = np.zeros((len(members), len(ri)), dtype=np.float32)
-        x[m_pos[left], l_pos] = 1.0
-        y[m_pos[right], r_pos] = 1.0
-        gram = x.T @ y
-        a_idx, b_idx = np.nonzero(gram)
-        a, b = li[a_idx], ri[b_idx]
-        keep = a < b
-        return pd.DataFrame({"a": a[keep].astype(np.int64), "b": b[keep].astype(np.int64),
-                             "shared": gram[a_idx[keep], b_idx[keep]].astype(np.int64)})
+    items = stored(_dense_index(sizes, "i", "item").join(sizes, "i"), "items")
+    place = F.struct(F.floor(F.col("item") / block_items).cast("int").alias("blk"), (F.col("item") % block_items).cast("int").alias("at"))
+    lists = (edges.join(items.select("i", "item"), "i").select("m", place.alias("p")).groupBy("m", "p.blk").agg(F.collect_list("p.at").alias("ats")))
+    lists = stored(lists, "blocks")
+    met = lists.select("m", F.col("blk").alias("bi"), F.col("ats").alias("left")).join(
+        lists.select("m", F.col("blk").alias("bj"), F.col("ats").alias("right")), "m").where("bi <= bj").drop("m")
+
+    # Defined here so that they are shipped to Python workers by value.
+    def add_pairs(counts: np.ndarray, left: pa.ListArray, right: pa.ListArray) -> None:
+        """Add 1 to ``counts[i, j]`` for all i of ``left`` and j of ``right`` in each row."""
+        ls, rs = left.offsets.to_numpy(), right.offsets.to_numpy()
+        lv, rv = left.values.to_numpy(), right.values.to_numpy()
+        nl, nr = np.diff(ls), np.diff(rs)
+        pairs = nl.astype(np.int64) * nr
+        large = pairs > PAIRS_AT_ONCE // 64
+        for k in np.flatnonzero(large):
+            counts[np.ix_(lv[ls[k]:ls[k + 1]], rv[rs[k]:rs[k + 1]])] += 1
+        small = np.flatnonzero(~large)
+        cuts = np.flatnonzero(np.diff(np.cumsum(pairs[small]) // PAIRS_AT_ONCE)) + 1
+        for rows in np.split(small, cuts):
+            n = pairs[rows]
+            row = np.repeat(rows, n)
+            place = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+            np.add.at(counts, (lv[ls[row] + place // nr[row]], rv[rs[row] + place % nr[row]]), 1)
+
+    def _block_counts(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Counts of all item pairs of one pair of blocks."""
+        bi, bj = (k.as_py() for k in key)
+        counts = np.zeros((block_items, block_items), dtype=np.int32)
+        for batch in batches:
+            for start in range(0, batch.num_rows, chunk_members):
+                part = batch.slice(start, chunk_members)
+                add_pairs(counts, part.column("left"), part.column("right"))
+        step = max(1, PAIRS_AT_ONCE // block_items)
+        for top in range(0, block_items, step):
+            a, b = np.nonzero(counts[top:top + step] >= max(1, min_shared))
+            shared = counts[top + a, b].astype(np.int64)
+            a, b = a + top + bi * block_items, b + bj * block_items
+            keep = a < b
+            yield pa.RecordBatch.from_arrays([pa.array(x[keep].astype(np.int64)) for x in (a, b, shared)], names=["a", "b", "shared"])
 
-    partial = fanned.groupBy("chunk", "bi", "bj").applyInPandas(_block_gram, PARTIAL_SCHEMA)
-    totals = partial.groupBy("a", "b").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= min_shared)
+    totals = met.groupBy("bi", "bj").applyInArrow(_block_counts, COUNT_SCHEMA)
     named = items.select("item", "i", "n")
     return (totals.join(named.select(F.col("item").alias("a"), F.col("i").alias("item_a"), F.col("n").alias("n_a")), "a")
                   .join(named.select(F.col("item").alias("b"), F.col("i").alias("item_b"), F.col("n").alias("n_b")), "b")

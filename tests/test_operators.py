@@ -191,3 +191,11 @@ def test_report_filters_reach_the_scan(spark, sf0001, name):
     plan = formatted(JOBS[name](spark, sf0001))
     scans = [line for line in plan.splitlines() if line.startswith("PushedFilters")]
     assert any("page,NextSong" in line for line in scans), scans
+
+
+def test_only_final_counts_of_shared_members_leave_a_task(spark, capsys):
+    from starhouse.operators.cooccurrence import shared_members
+    df = spark.createDataFrame([("a", 1), ("b", 1), ("a", 2), ("b", 2)], "item string, m int")
+    shared_members(df, "item", "m").explain()
+    above = capsys.readouterr().out.split("FlatMapGroups")[0]
+    assert "Join" in above and "Aggregate" not in above
