@@ -40,3 +40,13 @@ def test_files_of_star_tables_hold_ranges_that_do_not_overlap(spark, sf0001):
         kind = int if table == "users" else str
         assert all(kind(a.last_key) <= kind(b.first_key) for a, b in zip(mine, mine[1:]))
     assert sum(r.table_name == "songplays" for r in files) > 1
+
+
+def test_erasure_does_not_move_events(spark, monkeypatch, capsys):
+    wh = Warehouse.open(spark)
+    wh.reset()
+    star.load_staging(wh, events_df(spark, [event(T0, "1", "free", "CancelConfirm", sessionId=1), event(T0, "2", "free", "Home", sessionId=2)]), songs_df(spark))
+    monkeypatch.setattr(Warehouse, "replace", lambda self, tables, f=Warehouse.replace: (tables[STG_EVENTS].explain(), f(self, tables)))
+    assert {r.table_name: r.rows_erased for r in erase_cancelled(wh).collect()}["stg_events"] == 1
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
