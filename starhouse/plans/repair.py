@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starhouse.plans import star
 from starhouse.plans.warehouse import Warehouse
 from starhouse.schemas import SONGPLAYS
+from starhouse.session import stored as kept_apart
 
 VALUES = [c for c in SONGPLAYS.columns if c != "songplay_id"]
 #: Groups of rows per day.
@@ -38,7 +39,7 @@ def differences(expected: DataFrame, stored: DataFrame) -> DataFrame:
 
     NULLs are equal, and text compares exactly.  Ids are not compared."""
     expected, stored = grouped(expected), grouped(stored)
-    groups = differing_groups(expected, stored).checkpoint(eager=True)
+    groups = kept_apart(differing_groups(expected, stored), "differing")
     same = lambda rows: rows.join(groups.withColumnsRenamed({"_day": "d", "_share": "s"}), F.col("_day").eqNullSafe(F.col("d")) & (F.col("_share") == F.col("s")), "left_semi")
     both = same(expected).select(*VALUES, F.lit(1).alias("e"), F.lit(0).alias("s")).union(same(stored).select(*VALUES, F.lit(0), F.lit(1)))
     return both.groupBy(*VALUES).agg(F.sum("e").alias("expected"), F.sum("s").alias("stored")).where("expected <> stored")
@@ -49,9 +50,9 @@ def repair_songplays(wh: Warehouse, events: DataFrame, songs: DataFrame) -> Data
 
     Right rows keep their ids, the lowest ones where a row stood there too often.  Missing rows get new
     ids.  The table changes over once its new rows are complete."""
-    expected = star.build_songplays(events, songs).select(*VALUES).checkpoint(eager=True)
+    expected = kept_apart(star.build_songplays(events, songs).select(*VALUES), "expected")
     stored = wh.read(SONGPLAYS)
-    found = differences(expected, stored).checkpoint(eager=True)
+    found = kept_apart(differences(expected, stored), "differences")
     if found.isEmpty():
         return found
     wrong = found.withColumnsRenamed({c: f"_{c}" for c in found.columns})

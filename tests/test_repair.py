@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from fixtures import events_df, songs_df
 from starhouse.plans import star
-from starhouse.plans.repair import VALUES, repair_songplays
+from starhouse.plans.repair import VALUES, differences, repair_songplays
 from starhouse.plans.warehouse import Warehouse
 from starhouse.schemas import SONGPLAYS
 from starhouse.sources.staging import stage_events, stage_songs
@@ -43,3 +43,11 @@ def test_surplus_only_and_an_empty_table(spark):
     wh.append(wh.read(SONGPLAYS).withColumn("songplay_id", F.col("songplay_id") + 100).checkpoint(), SONGPLAYS)
     assert repair_songplays(wh, events, songs).agg(F.sum("expected"), F.sum("stored")).first() == (n, 2 * n)
     assert sorted(r.songplay_id for r in wh.read(SONGPLAYS).collect()) == list(range(n))
+
+
+def test_rows_stay_in_place_when_groups_that_differ_are_picked(spark, capsys):
+    events, songs = stage_events(events_df(spark)), stage_songs(songs_df(spark))
+    right = star.build_songplays(events, songs).checkpoint()
+    differences(right, right.where("user_id <> 1")).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
