@@ -17,13 +17,14 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starhouse.functions.columns import epoch_millis, hour_of, is_play, upper_key
 from starhouse.operators.relational import top_k_per_key, with_positions
 from starhouse.operators.sequences import previous_values, running_count, time_bucket
 from starhouse.plans.reports import events, pairs, title_transitions
+from starhouse.session import stored
 from starhouse.sources import tables
 
 SEED = 42
@@ -45,6 +46,19 @@ def holdout_latest(plays: DataFrame, fraction: float = 0.1, min_plays: int = 5)
                  .drop("_one", "_b", "_from_newest", "_n")
 
 
+#: Ranks that are joined as one row.
+RANKS = 16
+
+
+def rank_block(rank: Column) -> Column:
+    return F.floor((rank - 1) / RANKS).cast("long").alias("_block")
+
+
+def first_ranks(count: Column) -> list[Column]:
+    """The blocks that hold the ranks 1 to ``count``, and that last rank."""
+    return [F.explode(F.sequence(F.lit(0).cast("long"), rank_block(count))).alias("_block"), count.alias("_upto")]
+
+
 def recommend(train: DataFrame, catalog: DataFrame, k: int = 10, gain: float = AFFINITY_GAIN) -> DataFrame:
     """Top-``k`` catalog songs per listener among songs the listener has not played.
 
@@ -66,21 +80,22 @@ def recommend(train: DataFrame, catalog: DataFrame, k: int = 10, gain: float = A
     by_all = with_positions(song_pop.select("song_id", "pop"), [F.col("pop").desc(), "song_id"], "g_rank")
     # Plays are counted per listener and song first, so a hit song joins one row per listener.
     heard = train.groupBy("uid", "song_id").agg(F.count(F.lit(1)).alias("n")).join(songs, "song_id")
-    played = heard.select("uid", "song_id")
     per_artist = heard.groupBy("uid", "artist_id").agg(
         F.sum("n").alias("ua_plays"), F.count(F.lit(1)).cast("int").alias("ua_songs"))
     per_user = per_artist.groupBy("uid").agg(F.sum("ua_plays").alias("u_plays"), F.sum("ua_songs").alias("u_songs"))
-    from_artists = (per_artist.select("uid", "artist_id", F.explode(F.sequence(F.lit(1), F.col("ua_songs") + k)).alias("a_rank"))
-                              .join(by_artist.select("artist_id", "a_rank", "song_id"), ["artist_id", "a_rank"])
-                              .select("uid", "song_id"))
-    from_all = (per_user.select("uid", F.explode(F.sequence(F.lit(1).cast("long"), (F.col("u_songs") + k).cast("long"))).alias("g_rank"))
-                        .join(by_all.select("g_rank", "song_id"), "g_rank").select("uid", "song_id"))
-    cands = from_artists.unionByName(from_all).distinct().join(played, ["uid", "song_id"], "left_anti")
-    scored = (cands.join(song_pop, "song_id")
-                   .join(per_artist.select("uid", "artist_id", "ua_plays"), ["uid", "artist_id"], "left")
-                   .join(per_user.select("uid", "u_plays"), "uid")
-                   .select("uid", "song_id", (F.col("pop") * (1.0 + gain * F.coalesce(F.col("ua_plays"), F.lit(0))
-                                                              / F.col("u_plays"))).alias("score")))
+    from_artists = (per_artist.join(per_user.select("uid", "u_plays"), "uid")
+                              .select("artist_id", "uid", (1.0 + gain * F.col("ua_plays") / F.col("u_plays")).alias("tilt"), *first_ranks(F.col("ua_songs") + k))
+                              .join(by_artist.select("artist_id", "a_rank", "song_id", "pop", rank_block(F.col("a_rank"))), ["artist_id", "_block"])
+                              .where(F.col("a_rank") <= F.col("_upto"))
+                              .select("uid", "song_id", (F.col("pop") * F.col("tilt")).alias("score"), F.lit(False).alias("played")))
+    from_all = (per_user.select("uid", *first_ranks(F.col("u_songs") + k))
+                        .join(by_all.withColumn("_block", rank_block(F.col("g_rank"))), "_block").where(F.col("g_rank") <= F.col("_upto"))
+                        .select("uid", "song_id", F.col("pop").cast("double").alias("score"), F.lit(False).alias("played")))
+    # A song of an artist whom the listener plays has its tilted score from the artist's own list, and is only left
+    # out there if ``k`` unplayed songs of that artist come before it.
+    scored = (from_artists.unionByName(from_all).unionByName(heard.select("uid", "song_id", F.lit(0.0).alias("score"), F.lit(True).alias("played")))
+                          .groupBy("uid", "song_id").agg(F.max("score").alias("score"), F.max("played").alias("played"))
+                          .where(~F.col("played")).select("uid", "song_id", "score"))
     top = top_k_per_key(scored, "uid", [F.col("score").desc(), F.col("song_id")], k)
     return top.select(F.col("uid").alias("user_id"), F.col("rank").cast("int"), "song_id", F.col("score").cast("double"))
 
@@ -91,7 +106,7 @@ def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     p = pairs(spark, data_dir).where(F.col("uid").isNotNull()).select("uid", "song_id", "ts", F.col("t"))
     split = holdout_latest(p)
     train = split.where(~F.col("held_out"))
-    return recommend(train.checkpoint(eager=True), tables.song_catalog(spark, data_dir))
+    return recommend(stored(train, "training"), tables.song_catalog(spark, data_dir))
 
 
 # ---- listener models ----------------------------------------------------------------

@@ -117,3 +117,8 @@ def test_recommendations_beat_popularity(spark, sf):
         ours += bool(mine & songs)
         theirs += bool(set(base) & songs)
     assert ours >= theirs, (ours, theirs)
+
+
+def test_ranks_are_joined_in_blocks(spark):
+    rows = spark.range(1, 50).select("id", *learning.first_ranks(F.col("id"))).groupBy("id").count().collect()
+    assert {r.id: r["count"] for r in rows} == {n: -(-n // learning.RANKS) for n in range(1, 50)}
