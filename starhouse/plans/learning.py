@@ -211,6 +211,8 @@ def listener_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- artist graph -------------------------------------------------------------------
 
 DAMPING = 0.85
+#: Parts of the artist graph.
+GRAPH_PARTS = 32
 
 
 def artist_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -233,15 +235,23 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     """Weighted PageRank with uniform teleport and dangling mass spread evenly, iterated
     as DataFrame joins until the L1 change is below ``tol``.  Each iteration writes its
     ranks with ``checkpoint()``, which keeps every plan one step deep and recoverable,
-    and runs one aggregate for its change and the next dangling mass."""
+    and runs one aggregate for its change and the next dangling mass.
+
+    Links are dealt into ``GRAPH_PARTS`` parts by their source once and stay there; an iteration
+    sends at most one number per part and node, however many links there are."""
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("artist"), F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("out_weight"))
+    names = stored(nodes.select(F.col("node").alias("artist"), F.monotonically_increasing_id().alias("node")), "nodes")
+    numbered = lambda end: names.select(F.col("artist").alias(end), F.col("node").alias(f"{end}_node"))
+    edges = edges.join(numbered("src"), "src").join(numbered("dst"), "dst").select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"), "weight")
+    edges = stored(edges, "links")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")) \
-                 .checkpoint(eager=True)
-    flags = nodes.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("has_out")), "node", "left") \
-                 .select("node", F.col("has_out").isNull().alias("dangling")).checkpoint(eager=True)
+                 .repartition(GRAPH_PARTS, "src").sortWithinPartitions("src").checkpoint(eager=True)
+    flags = names.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("has_out")), "node", "left") \
+                 .select("node", F.col("has_out").isNull().alias("dangling")) \
+                 .repartition(GRAPH_PARTS, "node").sortWithinPartitions("node").checkpoint(eager=True)
     ranks = flags.select("node", F.lit(1.0 / n).alias("rank"), "dangling").checkpoint(eager=True)
     dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
@@ -259,14 +269,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
             break
     else:
         raise RuntimeError(f"ranks still change by {delta} after {max_iter} iterations")
-    return ranks.join(out_w.withColumnRenamed("src", "node"), "node", "left").select(
-        F.col("node").alias("artist"), "rank", F.coalesce("out_weight", F.lit(0)).cast("bigint").alias("out_weight"))
+    return ranks.join(names, "node").join(out_w.withColumnRenamed("src", "node"), "node", "left").select(
+        "artist", "rank", F.coalesce("out_weight", F.lit(0)).cast("bigint").alias("out_weight"))
 
 
 def artist_transition_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of artists in the graph of listeners moving between artists in sessions."""
     nodes, edges = artist_edges(spark, data_dir)
-    return pagerank(nodes.checkpoint(eager=True), edges.checkpoint(eager=True))
+    return pagerank(stored(nodes, "artists"), stored(edges, "transitions"))
 
 
 # ---- forecast -----------------------------------------------------------------------

@@ -119,6 +119,29 @@ def test_recommendations_beat_popularity(spark, sf):
     assert ours >= theirs, (ours, theirs)
 
 
+def test_an_iteration_of_the_artist_graph_leaves_its_links_in_place(spark, monkeypatch, capsys):
+    plans, checkpoint = [], type(spark.range(1)).checkpoint
+
+    def noted(df, *args, **kwargs):
+        if df.columns == ["node", "rank", "dangling"]:
+            df.explain()
+            plans.append(capsys.readouterr().out)
+        return checkpoint(df, *args, **kwargs)
+
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", noted)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for a large graph
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 2), ("c", "a", 1), ("a", "c", 1)], "src string, dst string, weight long")
+    try:
+        ranks = learning.pagerank(edges.select(F.col("src").alias("node")).distinct(), edges)
+        assert abs(sum(r["rank"] for r in ranks.collect()) - 1) < 1e-9
+    finally:
+        spark.conf.set(threshold, before)
+    # Only the sums for each node move.
+    assert len(plans) > 3 and all(p.count("Exchange hashpartitioning") <= 1 for p in plans[1:]), plans[1]
+
+
 def test_ranks_are_joined_in_blocks(spark):
     rows = spark.range(1, 50).select("id", *learning.first_ranks(F.col("id"))).groupBy("id").count().collect()
     assert {r.id: r["count"] for r in rows} == {n: -(-n // learning.RANKS) for n in range(1, 50)}
