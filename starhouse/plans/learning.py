@@ -19,11 +19,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starhouse.functions.columns import epoch_millis, hour_of, is_play, upper_key
 from starhouse.operators.relational import top_k_per_key, with_positions
 from starhouse.operators.sequences import previous_values, running_count, time_bucket
 from starhouse.plans.reports import events, pairs, title_transitions
+from starhouse.plans.warehouse import Warehouse
+from starhouse.schemas import TableSpec
 from starhouse.session import stored
 from starhouse.sources import tables
 
@@ -211,8 +214,9 @@ def listener_taste_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- artist graph -------------------------------------------------------------------
 
 DAMPING = 0.85
-#: Parts of the artist graph.
-GRAPH_PARTS = 32
+#: Links of the artist graph with the share of the source's rank that each passes on.
+LINKS = TableSpec("artist_links", T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType()),
+                                                T.StructField("p", T.DoubleType())]), bucket_by=("src",), sort_by=("src",))
 
 
 def artist_edges(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -237,8 +241,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     ranks with ``checkpoint()``, which keeps every plan one step deep and recoverable,
     and runs one aggregate for its change and the next dangling mass.
 
-    Links are dealt into ``GRAPH_PARTS`` parts by their source once and stay there; an iteration
-    sends at most one number per part and node, however many links there are."""
+    Links are stored in buckets by their source once and are read in place; an iteration sends
+    ranks to them, and at most one sum per bucket and node from there."""
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("artist"), F.lit(0.0).alias("rank"), F.lit(0).cast("bigint").alias("out_weight"))
@@ -247,11 +251,12 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = DAMPING, tol:
     edges = edges.join(numbered("src"), "src").join(numbered("dst"), "dst").select(F.col("src_node").alias("src"), F.col("dst_node").alias("dst"), "weight")
     edges = stored(edges, "links")
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
-    links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p")) \
-                 .repartition(GRAPH_PARTS, "src").sortWithinPartitions("src").checkpoint(eager=True)
+    links = edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_weight")).alias("p"))
+    wh = Warehouse.open(names.sparkSession)
+    wh.append(links, LINKS)
+    links = wh.read(LINKS)
     flags = names.join(out_w.select(F.col("src").alias("node"), F.lit(False).alias("has_out")), "node", "left") \
-                 .select("node", F.col("has_out").isNull().alias("dangling")) \
-                 .repartition(GRAPH_PARTS, "node").sortWithinPartitions("node").checkpoint(eager=True)
+                 .select("node", F.col("has_out").isNull().alias("dangling")).checkpoint(eager=True)
     ranks = flags.select("node", F.lit(1.0 / n).alias("rank"), "dangling").checkpoint(eager=True)
     dangling = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_iter):
